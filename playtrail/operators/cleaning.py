@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from playtrail.functions import calendar_columns, parse_event_time, raw_row_key, read_number
 from playtrail.functions.rowkey import ROW_KEY
+from playtrail.functions.sql_snippets import RAW_COLS_SQL, parse_time_sql, read_number_sql
 from playtrail.schemas import RAW_COLUMNS, SILVER_COLUMNS
 
 UNKNOWN = "unknown"
@@ -173,3 +174,40 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 def silver_only(df: DataFrame) -> DataFrame:
     """The visible Silver columns, in order."""
     return df.select(*SILVER_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the cleaning outcomes over Bronze.
+
+QUALITY_COUNTS_SQL = f"""
+WITH g AS (SELECT {RAW_COLS_SQL}, count(*) AS copies FROM activity_bronze GROUP BY ALL),
+c AS (SELECT copies, {parse_time_sql('"timestamp"')} AS ts, {read_number_sql('watch_time')} AS w FROM g)
+SELECT CAST(sum(copies) AS BIGINT) AS input_rows,
+       CAST(sum(copies - 1) AS BIGINT) AS duplicate_rows,
+       count(*) FILTER (WHERE ts IS NULL) AS unparseable_rows,
+       count(*) FILTER (WHERE ts IS NOT NULL AND w < 0) AS negative_rows,
+       count(*) FILTER (WHERE ts IS NOT NULL AND NOT coalesce(w < 0, false)) AS clean_rows
+FROM c
+"""
+
+SILVER_FROM_BRONZE_SQL = f"""
+WITH g AS (SELECT DISTINCT {RAW_COLS_SQL} FROM activity_bronze),
+p AS (SELECT *, {parse_time_sql('"timestamp"')} AS ts, {read_number_sql('watch_time')} AS w FROM g)
+SELECT user_id, event_type,
+       CASE WHEN device IS NULL OR device = '' THEN 'unknown' ELSE device END AS device,
+       CASE WHEN region IS NULL OR region = '' THEN 'unknown' ELSE region END AS region,
+       CASE WHEN w IS NULL OR isnan(w) THEN 0.0 ELSE w END AS watch_time,
+       content_id, CAST(ts AS DATE) AS activity_date, CAST(hour(ts) AS INTEGER) AS hour,
+       CAST(dayofweek(ts) + 1 AS INTEGER) AS day_of_week, dayname(ts) AS day_name,
+       dayofweek(ts) IN (0, 6) AS is_weekend, ts AS event_ts
+FROM p WHERE ts IS NOT NULL AND NOT coalesce(w < 0, false)
+"""
+
+REJECTED_ROWS_SQL = f"""
+WITH g AS (SELECT {RAW_COLS_SQL}, count(*) AS copies FROM activity_bronze GROUP BY ALL),
+c AS (SELECT *, {parse_time_sql('"timestamp"')} AS ts, {read_number_sql('watch_time')} AS w FROM g)
+SELECT {RAW_COLS_SQL}, 'duplicate' AS reason, CAST(copies - 1 AS BIGINT) AS rows FROM c WHERE copies > 1
+UNION ALL
+SELECT {RAW_COLS_SQL}, 'unparseable_timestamp', CAST(1 AS BIGINT) FROM c WHERE ts IS NULL
+UNION ALL
+SELECT {RAW_COLS_SQL}, 'negative_watch_time', CAST(1 AS BIGINT) FROM c WHERE ts IS NOT NULL AND w < 0
+"""

@@ -157,3 +157,40 @@ GOLD_METRICS = {
     "gold_region_engagement": region_engagement,
     "gold_device_distribution": device_distribution,
 }
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the exact metrics.
+
+DAILY_ACTIVE_USERS_SQL = """
+SELECT activity_date, count(DISTINCT user_id) AS unique_users, count(*) AS total_events
+FROM activity_silver GROUP BY activity_date ORDER BY activity_date
+"""
+
+CONTENT_WATCH_TIME_SQL = """
+SELECT content_id, sum(watch_time) AS total_watch_time, avg(watch_time) AS avg_watch_time,
+       count(*) AS play_count, count(DISTINCT user_id) AS unique_viewers
+FROM activity_silver WHERE event_type = 'play'
+GROUP BY content_id ORDER BY total_watch_time DESC, content_id NULLS LAST
+"""
+
+REGION_ENGAGEMENT_SQL = """
+SELECT activity_date, region, count(DISTINCT user_id) AS unique_users, count(*) AS total_events,
+       sum(watch_time) AS total_watch_time
+FROM activity_silver GROUP BY activity_date, region ORDER BY activity_date, region
+"""
+
+DEVICE_DISTRIBUTION_SQL = """
+SELECT device, count(*) AS total_events, count(DISTINCT user_id) AS unique_users,
+       sum(watch_time) AS total_watch_time, avg(watch_time) AS avg_watch_time
+FROM activity_silver GROUP BY device ORDER BY total_events DESC, device
+"""
+
+PEAK_HOURS_SQL = """
+SELECT hour, count(*) AS events, count(DISTINCT user_id) AS users
+FROM activity_silver GROUP BY hour ORDER BY hour
+"""
+
+WEEKEND_ENGAGEMENT_SQL = """
+SELECT is_weekend, count(*) AS events, avg(watch_time) AS avg_watch
+FROM activity_silver GROUP BY is_weekend
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrail.functions import TIME_LAYOUTS, calendar_columns, layout_index, parse_event_time, read_number
+from playtrail.functions.sql_snippets import RAW_COLS_SQL, layout_index_sql, parse_time_sql, read_number_sql
 from playtrail.schemas import RAW_COLUMNS
 
 # Known category values of Silver, compared exactly.
@@ -262,3 +263,110 @@ def late_events(bronze: DataFrame) -> DataFrame:
         )
         .orderBy("ingestion_ts")
     )
+
+
+# Reference SQL (DuckDB) for the profiles.
+
+TIMESTAMP_FORMAT_PROFILE_SQL = f"""
+WITH c AS (SELECT {layout_index_sql('"timestamp"')} AS i FROM activity_feed),
+n AS (SELECT count(*) AS total FROM activity_feed),
+l AS (SELECT * FROM (VALUES (0, 'yyyy-MM-dd HH:mm:ss'), (1, 'dd/MM/yyyy HH:mm:ss'),
+      (2, 'yyyy-MM-dd''T''HH:mm:ss'), (3, 'MM-dd-yyyy HH:mm:ss'), (-1, 'none')) AS t(i, layout))
+SELECT l.layout, CAST(count(c.i) AS BIGINT) AS rows, CAST(count(c.i) AS DOUBLE) / n.total AS share
+FROM l CROSS JOIN n LEFT JOIN (SELECT coalesce(i, -1) AS i FROM c) c ON c.i = l.i
+GROUP BY l.layout, n.total
+"""
+
+FEED_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*) FILTER (WHERE {q} IS NULL) AS null_rows,
+       count(*) FILTER (WHERE {q} = '') AS empty_rows,
+       count(*) FILTER (WHERE {q} <> '' AND regexp_matches({q}, '^[ \t\r\n]|[ \t\r\n]$')) AS padded_rows,
+       count(DISTINCT {q}) AS distinct_values, CAST(max(length({q})) AS INTEGER) AS max_length
+FROM activity_feed"""
+    for c, q in [(c, f'"{c}"') for c in RAW_COLUMNS]
+)
+
+WATCH_TIME_PROFILE_SQL = f"""
+WITH c AS (
+  SELECT CASE WHEN watch_time IS NULL THEN 'null'
+              WHEN trim(watch_time, ' \t\r\n') = '' THEN 'empty'
+              WHEN {read_number_sql('watch_time')} IS NULL THEN 'not_numeric'
+              WHEN isnan({read_number_sql('watch_time')}) THEN 'nan'
+              WHEN isinf({read_number_sql('watch_time')}) THEN 'infinite'
+              WHEN {read_number_sql('watch_time')} < 0 THEN 'negative'
+              WHEN {read_number_sql('watch_time')} = 0 THEN 'zero'
+              ELSE 'positive' END AS class
+  FROM activity_bronze),
+k AS (SELECT * FROM (VALUES ('null'), ('empty'), ('not_numeric'), ('nan'), ('infinite'), ('negative'),
+      ('zero'), ('positive')) AS t(class))
+SELECT k.class, CAST(count(c.class) AS BIGINT) AS rows FROM k LEFT JOIN c ON c.class = k.class GROUP BY k.class
+"""
+
+SILVER_REPEATS_SQL = """
+SELECT user_id, event_type, device, region, watch_time, content_id, event_ts, count(*) AS copies
+FROM activity_silver GROUP BY ALL HAVING count(*) > 1
+"""
+
+DUPLICATE_GROUPS_SQL = f"""
+SELECT {RAW_COLS_SQL}, count(*) AS copies, count(DISTINCT _ingestion_ts) AS batches,
+       count(DISTINCT _source_file) AS files
+FROM activity_bronze GROUP BY ALL HAVING count(*) > 1
+"""
+
+INGESTION_BATCHES_SQL = f"""
+WITH d AS (SELECT _ingestion_ts, _source_file, {RAW_COLS_SQL}, count(*) AS n FROM activity_bronze GROUP BY ALL)
+SELECT _ingestion_ts AS ingestion_ts, _source_file AS source_file, CAST(sum(n) AS BIGINT) AS rows,
+       count(*) AS distinct_rows, min(CAST({parse_time_sql('"timestamp"')} AS DATE)) AS first_event_date,
+       max(CAST({parse_time_sql('"timestamp"')} AS DATE)) AS last_event_date
+FROM d GROUP BY ALL ORDER BY ingestion_ts, source_file
+"""
+
+LATE_EVENTS_SQL = f"""
+WITH p AS (SELECT _ingestion_ts, {parse_time_sql('"timestamp"')} AS ts FROM activity_bronze),
+r AS (SELECT _ingestion_ts, count(*) AS rows, CAST(_ingestion_ts AS TIMESTAMP) AS start
+      FROM p WHERE ts IS NOT NULL GROUP BY _ingestion_ts),
+w AS (SELECT *, lag(start) OVER (ORDER BY start, _ingestion_ts) AS prev FROM r)
+SELECT w._ingestion_ts AS ingestion_ts, CAST(w.rows AS BIGINT) AS rows,
+       CAST(count(p.ts) FILTER (WHERE p.ts < w.prev) AS BIGINT) AS late_rows,
+       min(CAST(p.ts AS DATE)) FILTER (WHERE p.ts < w.prev) AS oldest_event_date
+FROM w JOIN p ON p._ingestion_ts = w._ingestion_ts AND p.ts IS NOT NULL
+GROUP BY w._ingestion_ts, w.rows ORDER BY ingestion_ts
+"""
+
+UNKNOWN_CATEGORY_VALUES_SQL = """
+WITH v AS (
+  SELECT 'event_type' AS column_name, event_type AS value FROM activity_silver
+  WHERE event_type IS NULL OR event_type NOT IN ('play','pause','stop','skip','search','like','share','comment','login','logout')
+  UNION ALL
+  SELECT 'device', device FROM activity_silver
+  WHERE device IS NULL OR device NOT IN ('mobile','desktop','tablet','smart_tv','unknown')
+  UNION ALL
+  SELECT 'region', region FROM activity_silver
+  WHERE region IS NULL OR region NOT IN ('NA','EU','APAC','LATAM','MEA','unknown'))
+SELECT column_name, value, count(*) AS rows,
+  coalesce(CASE column_name
+    WHEN 'event_type' THEN lower(trim(value, ' \t\r\n')) IN ('play','pause','stop','skip','search','like','share','comment','login','logout')
+    WHEN 'device' THEN lower(trim(value, ' \t\r\n')) IN ('mobile','desktop','tablet','smart_tv','unknown')
+    ELSE lower(trim(value, ' \t\r\n')) IN ('na','eu','apac','latam','mea','unknown') END, false) AS near_known
+FROM v GROUP BY column_name, value
+"""
+
+SILVER_INTEGRITY_CHECK_SQL = """
+WITH s AS (SELECT *, timezone('UTC', event_ts) AS t FROM activity_silver),
+a AS (SELECT
+  count(*) FILTER (WHERE activity_date IS DISTINCT FROM CAST(t AS DATE)) AS c_activity_date,
+  count(*) FILTER (WHERE hour IS DISTINCT FROM hour(t)) AS c_hour,
+  count(*) FILTER (WHERE day_of_week IS DISTINCT FROM dayofweek(t) + 1) AS c_day_of_week,
+  count(*) FILTER (WHERE day_name IS DISTINCT FROM dayname(t)) AS c_day_name,
+  count(*) FILTER (WHERE is_weekend IS DISTINCT FROM (dayofweek(t) IN (0, 6))) AS c_is_weekend,
+  count(*) FILTER (WHERE watch_time IS NULL OR isnan(watch_time) OR watch_time < 0) AS c_watch_time,
+  count(*) FILTER (WHERE device IS NULL OR device = '') AS c_device,
+  count(*) FILTER (WHERE region IS NULL OR region = '') AS c_region,
+  count(*) FILTER (WHERE t IS NULL OR microsecond(t) % 1000000 <> 0) AS c_event_ts
+FROM s)
+SELECT 'activity_date' AS "check", c_activity_date AS violations FROM a
+UNION ALL SELECT 'hour', c_hour FROM a UNION ALL SELECT 'day_of_week', c_day_of_week FROM a
+UNION ALL SELECT 'day_name', c_day_name FROM a UNION ALL SELECT 'is_weekend', c_is_weekend FROM a
+UNION ALL SELECT 'watch_time', c_watch_time FROM a UNION ALL SELECT 'device', c_device FROM a
+UNION ALL SELECT 'region', c_region FROM a UNION ALL SELECT 'event_ts', c_event_ts FROM a
+"""

@@ -127,6 +127,11 @@ def quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.quality_counts(_bronze(spark, tables_dir))
 
 
+def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected raw rows of stored Bronze with their reasons (no writes)."""
+    return cleaning.rejected_rows(_bronze(spark, tables_dir))
+
+
 def cleaned_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows as cleaning makes them from stored Bronze (no writes)."""
     return cleaning.clean(_bronze(spark, tables_dir))

@@ -42,6 +42,7 @@ def local_session(app: str = "playtrail", cores: int | str = "*", shuffle_partit
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
@@ -50,3 +51,18 @@ def local_session(app: str = "playtrail", cores: int | str = "*", shuffle_partit
     )
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def run_concurrently(jobs, max_workers: int = 4) -> None:
+    """Run independent Spark jobs from driver threads so their stages overlap.
+
+    Spark schedules jobs from several threads at once; small jobs then share
+    the cluster instead of running one after another.  The first error is
+    raised after all jobs finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = [pool.submit(j) for j in jobs]
+    for f in futures:
+        f.result()

@@ -185,3 +185,44 @@ def table_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reconcile_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse_rules.reconcile_layers(_bronze(spark, tables_dir))
+
+
+# Test-data synthesis over the stored tables.
+
+
+def inject_defects(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Stored Silver turned into a dirty raw feed with known defect rates.
+
+    Each row's draws hash its file and row position, so repeated rows get
+    independent defects and the result never depends on the partitioning.
+    """
+    from pyspark.sql import functions as F
+
+    from playtrail.operators import synth
+    from playtrail.sources.tables import table_path
+
+    silver = spark.read.parquet(table_path(tables_dir, "activity_silver"))
+    identity = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    return synth.inject_defects(silver, seed=seed, identity=identity)
+
+
+def inject_duplicates(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """The feed plus about 1% exact copies; also written as header CSV.
+
+    The returned frame is the deterministic result itself: a CSV round trip
+    cannot tell empty text from NULL, so reading the files back would not
+    return the rows that were copied.
+    """
+    from pyspark.sql import functions as F
+
+    from playtrail.operators import synth
+    from playtrail.schemas import RAW_COLUMNS
+    from playtrail.session import new_work_dir
+    from playtrail.sources.feed import write_feed_csv
+    from playtrail.sources.tables import table_path
+
+    feed = spark.read.parquet(table_path(tables_dir, "activity_feed"))
+    identity = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    out = synth.inject_duplicates(feed, seed=seed, identity=identity).select(*RAW_COLUMNS)
+    write_feed_csv(out, new_work_dir(spark, "inject_duplicates"))
+    return out

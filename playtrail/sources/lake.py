@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from playtrail.schemas import (
     BRONZE_SCHEMA,
@@ -91,7 +91,7 @@ class Lake:
             (self.silver, STORED_SILVER_SCHEMA, "activity_date"),
             (self.marks, LOAD_MARK_SCHEMA, None),
             (self.run_log, RUN_LOG_SCHEMA, None),
-            (self.bronze_stream, BRONZE_SCHEMA.add("_batch", "bigint"), "_batch"),
+            (self.bronze_stream, StructType(BRONZE_SCHEMA.fields + [StructField("_batch", LongType())]), "_batch"),
         ]
         empty += [
             (self.gold(t), GOLD_SCHEMAS[t], "activity_date" if t in DAILY_GOLD_TABLES else None)
@@ -120,7 +120,8 @@ def read_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
     """All Bronze: the full-ingest folder and the streaming-ingest folder."""
     batch = read_or_empty(spark, lake.bronze, BRONZE_SCHEMA)
     stream = read_or_empty(spark, lake.bronze_stream, BRONZE_SCHEMA)
-    return batch.unionByName(stream)
+    cols = [f.name for f in BRONZE_SCHEMA.fields]
+    return batch.select(*cols).unionByName(stream.select(*cols))
 
 
 def read_silver(spark: SparkSession, lake: Lake, with_key: bool = False) -> DataFrame:

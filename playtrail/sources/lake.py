@@ -30,7 +30,7 @@ from playtrail.schemas import (
     SILVER_COLUMNS,
     STORED_SILVER_SCHEMA,
 )
-from playtrail.session import use_utc
+from playtrail.session import run_concurrently, use_utc
 
 GOLD_SCHEMAS = {
     "gold_dau": "activity_date date, unique_users bigint, total_events bigint",
@@ -97,11 +97,14 @@ class Lake:
             (self.gold(t), GOLD_SCHEMAS[t], "activity_date" if t in DAILY_GOLD_TABLES else None)
             for t in GOLD_SCHEMAS
         ]
-        for path, schema, part in empty:
+
+        def make(path, schema, part):
             w = spark.createDataFrame([], schema).write.mode("overwrite")
             if part:
                 w = w.partitionBy(part)
             w.parquet(path)
+
+        run_concurrently([lambda a=a: make(*a) for a in empty], max_workers=8)
         return self
 
 

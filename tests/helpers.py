@@ -81,3 +81,14 @@ def assert_same_rows(got, want, ordered=False):
         want = sorted(want, key=_rounded_key)
     bad = [(g, w) for g, w in zip(got, want) if not rows_equal(g, w)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
+
+
+def explain(df, mode="formatted"):
+    """The plan text ``DataFrame.explain`` prints."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()

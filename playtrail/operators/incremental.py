@@ -68,3 +68,16 @@ def archive_counts(archive: DataFrame, runs: list[str] | None = None) -> DataFra
         .agg(F.count(F.lit(1)).alias("rows"))
         .orderBy("ingestion_ts")
     )
+
+
+# Reference SQL (DuckDB) for the delta of an incremental load.
+
+MARK_IN_FORCE_SQL = """
+SELECT coalesce((SELECT last_ingestion_ts FROM load_mark
+                 ORDER BY updated_at DESC NULLS LAST, last_ingestion_ts DESC NULLS LAST LIMIT 1),
+                '1970-01-01T00:00:00')
+"""
+
+ROWS_SINCE_MARK_SQL = f"""
+SELECT * FROM activity_bronze WHERE _ingestion_ts > ({MARK_IN_FORCE_SQL})
+"""

@@ -120,6 +120,11 @@ def silver_date_range(
     )
 
 
+SILVER_DATE_RANGE_SQL = """
+SELECT * FROM activity_silver WHERE activity_date BETWEEN DATE '2026-07-01' AND DATE '2026-07-07'
+"""
+
+
 # Cleaning outcomes over Bronze.
 
 

@@ -1,6 +1,6 @@
-"""DuckDB expressions mirroring the column functions, used by reference SQL.
+"""DuckDB expressions mirroring the column functions, for equivalent DuckDB SQL.
 
-Reference SQL states what a query returns in a second engine.  DuckDB's
+Equivalent SQL states what a query returns in a second engine.  DuckDB's
 parsers are more lenient than Spark's, so these snippets add the strictness
 the cleaning rules need: a layout must match the whole text with two-digit
 fields, and numbers may carry a trailing ``d``/``f`` as in Spark.

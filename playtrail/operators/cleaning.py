@@ -176,7 +176,7 @@ def silver_only(df: DataFrame) -> DataFrame:
     return df.select(*SILVER_COLUMNS)
 
 
-# Reference SQL (DuckDB) for the cleaning outcomes over Bronze.
+# Equivalent DuckDB SQL for the cleaning outcomes over Bronze.
 
 QUALITY_COUNTS_SQL = f"""
 WITH g AS (SELECT {RAW_COLS_SQL}, count(*) AS copies FROM activity_bronze GROUP BY ALL),

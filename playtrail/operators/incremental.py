@@ -70,7 +70,7 @@ def archive_counts(archive: DataFrame, runs: list[str] | None = None) -> DataFra
     )
 
 
-# Reference SQL (DuckDB) for the delta of an incremental load.
+# Equivalent DuckDB SQL for the delta of an incremental load.
 
 MARK_IN_FORCE_SQL = """
 SELECT coalesce((SELECT last_ingestion_ts FROM load_mark

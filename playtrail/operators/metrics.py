@@ -159,7 +159,7 @@ GOLD_METRICS = {
 }
 
 
-# Reference SQL (DuckDB, tables as views under their names) for the exact metrics.
+# Equivalent DuckDB SQL (tables as views under their names) for the exact metrics.
 
 DAILY_ACTIVE_USERS_SQL = """
 SELECT activity_date, count(DISTINCT user_id) AS unique_users, count(*) AS total_events

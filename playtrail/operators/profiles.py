@@ -265,7 +265,7 @@ def late_events(bronze: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the profiles.
+# Equivalent DuckDB SQL for the profiles.
 
 TIMESTAMP_FORMAT_PROFILE_SQL = f"""
 WITH c AS (SELECT {layout_index_sql('"timestamp"')} AS i FROM activity_feed),

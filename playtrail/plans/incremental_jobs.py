@@ -54,10 +54,12 @@ def advance_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive the delta twice over (a replay) and report rows per archived run."""
+    """Archive the delta, then archive it again as a replay would, and report rows per
+    archived run: the second write replaces each run's partition instead of adding to it."""
     lake = new_lake(spark, "archive_delta")
     delta = rows_since_mark(spark, tables_dir)
     incremental.archive_delta(delta, lake)
+    incremental.archive_delta(delta, lake)
     runs = [r[0] for r in delta.select("_ingestion_ts").distinct().collect()]
     return inc.archive_counts(incremental.read_archive(spark, lake), runs)
 

@@ -93,10 +93,6 @@ class Lake:
             (self.run_log, RUN_LOG_SCHEMA, None),
             (self.bronze_stream, StructType(BRONZE_SCHEMA.fields + [StructField("_batch", LongType())]), "_batch"),
         ]
-        empty += [
-            (self.gold(t), GOLD_SCHEMAS[t], "activity_date" if t in DAILY_GOLD_TABLES else None)
-            for t in GOLD_SCHEMAS
-        ]
 
         def make(path, schema, part):
             w = spark.createDataFrame([], schema).write.mode("overwrite")

@@ -1,4 +1,4 @@
-"""Comparison helpers: a Spark result against DuckDB reference SQL or expected rows."""
+"""Comparison helpers: a Spark result against equivalent DuckDB SQL or expected rows."""
 
 from __future__ import annotations
 

@@ -48,7 +48,15 @@ GOLD_SCHEMAS = {
 
 @dataclass(frozen=True)
 class Lake:
+    """A lake rooted at ``root``.
+
+    ``silver_partitions`` is Silver's directory layout: by date (default) or,
+    for example, by date and region.  Date filters prune partitions with
+    either layout, and incremental refreshes replace whole date folders.
+    """
+
     root: str
+    silver_partitions: tuple[str, ...] = ("activity_date",)
 
     @property
     def bronze(self) -> str:
@@ -88,7 +96,7 @@ class Lake:
         empty = [
             (self.bronze, BRONZE_SCHEMA, None),
             (self.archive, BRONZE_SCHEMA, "_ingestion_ts"),
-            (self.silver, STORED_SILVER_SCHEMA, "activity_date"),
+            (self.silver, STORED_SILVER_SCHEMA, self.silver_partitions),
             (self.marks, LOAD_MARK_SCHEMA, None),
             (self.run_log, RUN_LOG_SCHEMA, None),
             (self.bronze_stream, StructType(BRONZE_SCHEMA.fields + [StructField("_batch", LongType())]), "_batch"),
@@ -97,7 +105,7 @@ class Lake:
         def make(path, schema, part):
             w = spark.createDataFrame([], schema).write.mode("overwrite")
             if part:
-                w = w.partitionBy(part)
+                w = w.partitionBy(*([part] if isinstance(part, str) else part))
             w.parquet(path)
 
         run_concurrently([lambda a=a: make(*a) for a in empty], max_workers=8)
@@ -142,10 +150,10 @@ def write_silver(df: DataFrame, lake: Lake, mode: str = "overwrite", only_writte
     """
     (
         df.select(*SILVER_COLUMNS, "_row_key")
-        .hint("rebalance", "activity_date")
+        .hint("rebalance", *lake.silver_partitions)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic" if only_written_dates else "static")
-        .partitionBy("activity_date")
+        .partitionBy(*lake.silver_partitions)
         .parquet(lake.silver)
     )
 
@@ -178,3 +186,21 @@ def read_marks(spark: SparkSession, lake: Lake) -> DataFrame:
 def read_run_log(spark: SparkSession, lake: Lake) -> DataFrame:
     return read_or_empty(spark, lake.run_log, RUN_LOG_SCHEMA)
 
+
+
+def register_views(spark: SparkSession, lake: Lake, prefix: str = "") -> list[str]:
+    """Expose every layer of the lake as a temporary view for ad-hoc SQL.
+
+    Views: ``bronze``, ``silver`` (visible columns), the four Gold tables,
+    ``load_mark`` and ``pipeline_runs``; returns their names.
+    """
+    frames = {
+        "bronze": read_bronze(spark, lake),
+        "silver": read_silver(spark, lake),
+        "load_mark": read_marks(spark, lake),
+        "pipeline_runs": read_run_log(spark, lake),
+    }
+    frames.update({t: read_gold(spark, lake, t) for t in GOLD_SCHEMAS})
+    for name, df in frames.items():
+        df.createOrReplaceTempView(prefix + name)
+    return [prefix + n for n in frames]

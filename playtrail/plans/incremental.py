@@ -266,3 +266,25 @@ def backfill_dates(spark: SparkSession, bronze: DataFrame, lake: Lake, from_date
     lk.write_gold(metrics.daily_active_users(silver), lake, "gold_dau", only_written_dates=True)
     lk.write_gold(metrics.region_engagement(silver), lake, "gold_region_engagement", only_written_dates=True)
     return lk.read_gold(spark, lake, "gold_dau").where(F.col("activity_date").between(lo, hi))
+
+
+def compact_silver(spark: SparkSession, lake: Lake, dates: list | None = None) -> int:
+    """Rewrite Silver date partitions that appends have split into many small files.
+
+    The rows of the chosen dates (all dates by default) are checkpointed to
+    the shared checkpoint folder first, so the rewrite never overwrites the
+    files it reads; a dynamic partition overwrite then replaces exactly those
+    dates, rebalanced into few files each.  Rows are unchanged.  Returns the
+    number of rows rewritten.
+    """
+    use_utc(spark)
+    silver = lk.read_silver(spark, lake, with_key=True)
+    if dates is not None:
+        if not dates:
+            return 0
+        silver = silver.where(F.col("activity_date").isin(dates))
+    snapshot = silver.checkpoint(eager=True)
+    rows = snapshot.count()
+    if rows:
+        lk.write_silver(snapshot, lake, only_written_dates=True)
+    return rows

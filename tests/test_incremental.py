@@ -153,3 +153,18 @@ def test_touched_dates_include_repeats(spark):
     bronze = bronze_of(spark, [B1, B2])
     got = sorted(tuple(r) for r in inc.touched_dates(inc.rows_since_mark(bronze, RUNS[0])).collect())
     assert got == [(dt.date(2024, 1, 2), 1), (dt.date(2024, 1, 5), 2), (dt.date(2024, 1, 6), 1)]
+
+
+def test_compaction_keeps_rows_and_cuts_files(spark):
+    import os
+
+    lake = new_lake(spark)
+    batches = [B1, B2, B3, B4]
+    for i in range(len(batches)):
+        incremental.incremental_refresh(spark, bronze_of(spark, batches[: i + 1]), lake)
+    before = spark_rows(lk.read_silver(spark, lake, with_key=True))
+    files_before = sum(len([f for f in fs if f.endswith(".parquet")]) for _, _, fs in os.walk(lake.silver))
+    assert incremental.compact_silver(spark, lake) == len(before)
+    files_after = sum(len([f for f in fs if f.endswith(".parquet")]) for _, _, fs in os.walk(lake.silver))
+    assert_same_rows(spark_rows(lk.read_silver(spark, lake, with_key=True)), before)
+    assert files_after <= files_before

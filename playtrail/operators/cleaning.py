@@ -178,19 +178,10 @@ def silver_only(df: DataFrame) -> DataFrame:
 
 # Equivalent DuckDB SQL for the cleaning outcomes over Bronze.
 
-QUALITY_COUNTS_SQL = f"""
-WITH g AS (SELECT {RAW_COLS_SQL}, count(*) AS copies FROM activity_bronze GROUP BY ALL),
-c AS (SELECT copies, {parse_time_sql('"timestamp"')} AS ts, {read_number_sql('watch_time')} AS w FROM g)
-SELECT CAST(sum(copies) AS BIGINT) AS input_rows,
-       CAST(sum(copies - 1) AS BIGINT) AS duplicate_rows,
-       count(*) FILTER (WHERE ts IS NULL) AS unparseable_rows,
-       count(*) FILTER (WHERE ts IS NOT NULL AND w < 0) AS negative_rows,
-       count(*) FILTER (WHERE ts IS NOT NULL AND NOT coalesce(w < 0, false)) AS clean_rows
-FROM c
-"""
-
-SILVER_FROM_BRONZE_SQL = f"""
-WITH g AS (SELECT DISTINCT {RAW_COLS_SQL} FROM activity_bronze),
+def cleaned_sql(source: str) -> str:
+    """DuckDB SELECT of the Silver rows that cleaning makes from raw relation ``source``."""
+    return f"""
+WITH g AS (SELECT DISTINCT {RAW_COLS_SQL} FROM {source}),
 p AS (SELECT *, {parse_time_sql('"timestamp"')} AS ts, {read_number_sql('watch_time')} AS w FROM g)
 SELECT user_id, event_type,
        CASE WHEN device IS NULL OR device = '' THEN 'unknown' ELSE device END AS device,
@@ -202,6 +193,25 @@ SELECT user_id, event_type,
 FROM p WHERE ts IS NOT NULL AND NOT coalesce(w < 0, false)
 """
 
+
+def quality_counts_sql(source: str) -> str:
+    """DuckDB SELECT of the one-row cleaning counts over raw relation ``source``."""
+    return f"""
+WITH g AS (SELECT {RAW_COLS_SQL}, count(*) AS copies FROM {source} GROUP BY ALL),
+c AS (SELECT copies, {parse_time_sql('"timestamp"')} AS ts, {read_number_sql('watch_time')} AS w FROM g)
+SELECT CAST(sum(copies) AS BIGINT) AS input_rows,
+       CAST(sum(copies - 1) AS BIGINT) AS duplicate_rows,
+       count(*) FILTER (WHERE ts IS NULL) AS unparseable_rows,
+       count(*) FILTER (WHERE ts IS NOT NULL AND w < 0) AS negative_rows,
+       count(*) FILTER (WHERE ts IS NOT NULL AND NOT coalesce(w < 0, false)) AS clean_rows
+FROM c
+"""
+
+
+QUALITY_COUNTS_SQL = quality_counts_sql("activity_bronze")
+
+SILVER_FROM_BRONZE_SQL = cleaned_sql("activity_bronze")
+
 REJECTED_ROWS_SQL = f"""
 WITH g AS (SELECT {RAW_COLS_SQL}, count(*) AS copies FROM activity_bronze GROUP BY ALL),
 c AS (SELECT *, {parse_time_sql('"timestamp"')} AS ts, {read_number_sql('watch_time')} AS w FROM g)

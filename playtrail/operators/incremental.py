@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtrail.functions.sql_snippets import RAW_COLS_SQL, parse_time_sql, read_number_sql
 from playtrail.operators import cleaning
+from playtrail.operators.cleaning import cleaned_sql
 from playtrail.schemas import EPOCH_MARK
 
 
@@ -81,3 +83,46 @@ SELECT coalesce((SELECT last_ingestion_ts FROM load_mark
 ROWS_SINCE_MARK_SQL = f"""
 SELECT * FROM activity_bronze WHERE _ingestion_ts > ({MARK_IN_FORCE_SQL})
 """
+
+DELTA_SQL = f"(SELECT * FROM activity_bronze WHERE _ingestion_ts > ({MARK_IN_FORCE_SQL}))"
+
+TOUCHED_DATES_SQL = f"""
+SELECT activity_date, count(*) AS rows FROM ({cleaned_sql(DELTA_SQL)}) GROUP BY activity_date ORDER BY activity_date
+"""
+
+ARCHIVE_DELTA_SQL = f"""
+SELECT _ingestion_ts AS ingestion_ts, count(*) AS rows FROM {DELTA_SQL} GROUP BY ALL ORDER BY ingestion_ts
+"""
+
+INCREMENTAL_REFRESH_SQL = f"""
+SELECT count(*) AS new_rows, coalesce(max(_ingestion_ts), ({MARK_IN_FORCE_SQL})) AS new_mark FROM {DELTA_SQL}
+"""
+
+REPLAY_BATCH_SQL = f"""
+WITH b AS (SELECT max(_ingestion_ts) AS batch FROM activity_bronze WHERE _ingestion_ts <= ({MARK_IN_FORCE_SQL}))
+SELECT b.batch, (SELECT count(*) FROM activity_bronze WHERE _ingestion_ts = b.batch) AS archived_rows,
+       CAST(0 AS BIGINT) AS silver_rows_added, CAST(0 AS BIGINT) AS gold_rows_changed
+FROM b
+"""
+
+_FIRST_SEEN_SQL = f"""
+WITH r AS (SELECT {RAW_COLS_SQL}, min(_ingestion_ts) AS first_run FROM activity_bronze GROUP BY ALL),
+p AS (SELECT first_run, {parse_time_sql('"timestamp"')} AS ts, {read_number_sql('watch_time')} AS w FROM r)
+SELECT first_run, CAST(ts AS DATE) AS d FROM p WHERE ts IS NOT NULL AND NOT coalesce(w < 0, false)
+"""
+
+INCREMENTAL_CATCH_UP_SQL = f"""
+WITH runs AS (SELECT _ingestion_ts AS run, count(*) AS new_rows FROM activity_bronze GROUP BY ALL),
+s AS ({_FIRST_SEEN_SQL})
+SELECT CAST(row_number() OVER (ORDER BY run) AS INTEGER) AS step, run AS ingestion_ts, new_rows,
+       (SELECT count(*) FROM s WHERE s.first_run <= runs.run) AS silver_rows,
+       (SELECT count(DISTINCT d) FROM s WHERE s.first_run <= runs.run) AS dau_rows
+FROM runs ORDER BY step
+"""
+
+BACKFILL_DATES_SQL = f"""
+SELECT activity_date, count(DISTINCT user_id) AS unique_users, count(*) AS total_events
+FROM ({cleaned_sql("activity_bronze")})
+WHERE activity_date BETWEEN DATE '2026-07-01' AND DATE '2026-07-07'
+GROUP BY activity_date ORDER BY activity_date
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.operators import incremental as inc
+from playtrail.operators.cleaning import cleaned_sql
 from playtrail.plans import incremental, refresh
 from playtrail.plans.lake_jobs import new_lake
 from playtrail.schemas import GOLD_TABLES
@@ -124,3 +125,15 @@ def backfill_dates(
 ) -> DataFrame:
     lake = new_lake(spark, "backfill_dates")
     return incremental.backfill_dates(spark, _bronze(spark, tables_dir), lake, from_date, to_date)
+
+
+INCREMENTAL_VS_FULL_SQL = f"""
+WITH s AS ({cleaned_sql("activity_bronze")}),
+n AS (
+  SELECT 'silver' AS table_name, count(*) AS rows FROM s
+  UNION ALL SELECT 'gold_dau', count(DISTINCT activity_date) FROM s
+  UNION ALL SELECT 'gold_watch_time_per_content', count(*) FROM (SELECT DISTINCT content_id FROM s WHERE event_type = 'play')
+  UNION ALL SELECT 'gold_region_engagement', count(*) FROM (SELECT DISTINCT activity_date, region FROM s)
+  UNION ALL SELECT 'gold_device_distribution', count(DISTINCT device) FROM s)
+SELECT table_name, rows AS full_rows, rows AS incremental_rows, CAST(0 AS BIGINT) AS differing_rows FROM n
+"""

@@ -78,3 +78,12 @@ def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaning.rejected_rows(read_table(spark, tables_dir, "activity_bronze")).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
+
+
+GOLD_BUILD_SQL = """
+SELECT 'gold_dau' AS table_name, count(DISTINCT activity_date) AS rows FROM activity_silver
+UNION ALL SELECT 'gold_watch_time_per_content', count(*) FROM (
+  SELECT DISTINCT content_id FROM activity_silver WHERE event_type = 'play')
+UNION ALL SELECT 'gold_region_engagement', count(*) FROM (SELECT DISTINCT activity_date, region FROM activity_silver)
+UNION ALL SELECT 'gold_device_distribution', count(DISTINCT device) FROM activity_silver
+"""

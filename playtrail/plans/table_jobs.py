@@ -231,3 +231,56 @@ def inject_duplicates(spark: SparkSession, tables_dir: str, seed: int = 42) -> D
     out = synth.inject_duplicates(feed, seed=seed, identity=identity).select(*RAW_COLUMNS)
     write_feed_csv(out, new_work_dir(spark, "inject_duplicates"))
     return out
+
+
+def _gold_long_sql() -> str:
+    """The four Gold metrics over Silver as (table_name, row id, column_name, value text) rows."""
+    metrics_sql = {
+        "gold_dau": "SELECT activity_date, count(DISTINCT user_id) AS unique_users, count(*) AS total_events "
+        "FROM activity_silver GROUP BY ALL",
+        "gold_watch_time_per_content": "SELECT content_id, sum(watch_time) AS total_watch_time, "
+        "avg(watch_time) AS avg_watch_time, count(*) AS play_count, count(DISTINCT user_id) AS unique_viewers "
+        "FROM activity_silver WHERE event_type = 'play' GROUP BY ALL",
+        "gold_region_engagement": "SELECT activity_date, region, count(DISTINCT user_id) AS unique_users, "
+        "count(*) AS total_events, sum(watch_time) AS total_watch_time FROM activity_silver GROUP BY ALL",
+        "gold_device_distribution": "SELECT device, count(*) AS total_events, count(DISTINCT user_id) AS unique_users, "
+        "sum(watch_time) AS total_watch_time, avg(watch_time) AS avg_watch_time FROM activity_silver GROUP BY ALL",
+        "pipeline_runs": "SELECT * FROM run_log",
+    }
+    parts = []
+    for name, sql in metrics_sql.items():
+        parts.append(
+            f"SELECT '{name}' AS table_name, rid, name AS column_name, value FROM ("
+            f"WITH z AS (SELECT row_number() OVER () AS rid, CAST(COLUMNS(*) AS VARCHAR) FROM ({sql})) "
+            "FROM z UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(* EXCLUDE (rid)))))"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+TABLE_CONTRACT_SQL = f"""
+WITH long AS ({_gold_long_sql()}),
+rules AS (SELECT DISTINCT * FROM column_rules),
+nn AS (
+  SELECT r.table_name, 'not_null' AS rule, r.column_name, count(l.rid) FILTER (WHERE l.value IS NULL) AS violations
+  FROM rules r LEFT JOIN long l ON l.table_name = r.table_name AND l.column_name = r.column_name
+  WHERE r.not_null GROUP BY ALL),
+ml AS (
+  SELECT r.table_name, 'max_length' AS rule, r.column_name,
+         count(l.rid) FILTER (WHERE length(l.value) > r.max_length) AS violations
+  FROM rules r LEFT JOIN long l ON l.table_name = r.table_name AND l.column_name = r.column_name
+  WHERE r.max_length IS NOT NULL GROUP BY ALL),
+keys AS (
+  SELECT l.table_name, l.rid,
+         string_agg(coalesce('v' || l.value, 'n'), chr(1) ORDER BY r.key_position) AS k
+  FROM rules r JOIN long l ON l.table_name = r.table_name AND l.column_name = r.column_name
+  WHERE r.key_position IS NOT NULL GROUP BY ALL),
+kc AS (SELECT table_name, k, count(*) AS n FROM keys GROUP BY ALL),
+pk AS (
+  SELECT r.table_name, 'primary_key' AS rule,
+         string_agg(r.column_name, ',' ORDER BY r.key_position) AS column_name,
+         coalesce((SELECT sum(n) FROM kc WHERE kc.table_name = r.table_name AND n > 1), 0) AS violations
+  FROM rules r WHERE r.key_position IS NOT NULL GROUP BY r.table_name)
+SELECT table_name, rule, column_name, CAST(violations AS BIGINT) AS violations FROM nn
+UNION ALL SELECT table_name, rule, column_name, CAST(violations AS BIGINT) FROM ml
+UNION ALL SELECT table_name, rule, column_name, CAST(violations AS BIGINT) FROM pk
+"""

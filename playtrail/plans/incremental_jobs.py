@@ -43,7 +43,7 @@ def touched_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def advance_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The new mark after loading the delta, appended to a fresh checkpoint history."""
-    lake = new_lake(spark, "advance_mark")
+    lake = new_lake(spark, "advance_mark", create=False)
     mark = _mark(spark, tables_dir)
     n, top = inc.delta_summary(inc.rows_since_mark(_bronze(spark, tables_dir), mark))
     new_mark = top if n else mark
@@ -57,7 +57,7 @@ def advance_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive the delta, then archive it again as a replay would, and report rows per
     archived run: the second write replaces each run's partition instead of adding to it."""
-    lake = new_lake(spark, "archive_delta")
+    lake = new_lake(spark, "archive_delta", create=False)
     delta = rows_since_mark(spark, tables_dir)
     incremental.archive_delta(delta, lake)
     incremental.archive_delta(delta, lake)
@@ -66,7 +66,7 @@ def archive_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _lake_at_mark(spark, tables_dir, name):
-    lake = new_lake(spark, name)
+    lake = new_lake(spark, name, create=False)
     bronze = _bronze(spark, tables_dir)
     marks = read_table(spark, tables_dir, "load_mark")
     mark = inc.mark_in_force(marks)
@@ -105,7 +105,7 @@ def incremental_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_vs_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build Silver and Gold in full and run by run; count differing rows per table."""
     bronze = _bronze(spark, tables_dir)
-    full = new_lake(spark, "full_build")
+    full = new_lake(spark, "full_build", create=False)
     refresh.silver_build(spark, bronze, full)
     refresh.gold_build(spark, lk.read_silver(spark, full), full)
     step = new_lake(spark, "step_build")
@@ -123,7 +123,7 @@ def incremental_vs_full(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backfill_dates(
     spark: SparkSession, tables_dir: str, from_date: dt.date = BACKFILL_FROM, to_date: dt.date = BACKFILL_TO
 ) -> DataFrame:
-    lake = new_lake(spark, "backfill_dates")
+    lake = new_lake(spark, "backfill_dates", create=False)
     return incremental.backfill_dates(spark, _bronze(spark, tables_dir), lake, from_date, to_date)
 
 

@@ -18,20 +18,23 @@ from playtrail.sources.tables import read_table
 from playtrail.sources.warehouse import ParquetWarehouse
 
 
-def new_lake(spark: SparkSession, name: str) -> Lake:
-    return Lake(new_work_dir(spark, name)).create(spark)
+def new_lake(spark: SparkSession, name: str, create: bool = True) -> Lake:
+    """A lake in a new folder; ``create`` lays down empty state tables for jobs
+    that read a layer before they first write it."""
+    lake = Lake(new_work_dir(spark, name))
+    return lake.create(spark) if create else lake
 
 
 def silver_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean stored Bronze into a new Silver; returns Silver as written."""
-    lake = new_lake(spark, "silver_build")
+    lake = new_lake(spark, "silver_build", create=False)
     refresh.silver_build(spark, read_table(spark, tables_dir, "activity_bronze"), lake)
     return lk.read_silver(spark, lake)
 
 
 def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the four Gold tables from stored Silver; returns rows per table."""
-    lake = new_lake(spark, "gold_build")
+    lake = new_lake(spark, "gold_build", create=False)
     counts = refresh.gold_build(spark, read_table(spark, tables_dir, "activity_silver"), lake)
     return spark.createDataFrame(list(counts.items()), "table_name string, rows bigint")
 
@@ -43,7 +46,7 @@ def _gold_from_silver(spark: SparkSession, tables_dir: str) -> dict[str, DataFra
 
 def warehouse_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish Gold built from stored Silver to a Parquet warehouse; per-table load report."""
-    lake = new_lake(spark, "warehouse_publish")
+    lake = new_lake(spark, "warehouse_publish", create=False)
     results = refresh.warehouse_publish(
         spark,
         _gold_from_silver(spark, tables_dir),
@@ -58,7 +61,7 @@ def warehouse_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish Gold and the run log, quarantining rows that break the warehouse rules."""
-    lake = new_lake(spark, "publish_validated")
+    lake = new_lake(spark, "publish_validated", create=False)
     tables = _gold_from_silver(spark, tables_dir)
     tables["pipeline_runs"] = read_table(spark, tables_dir, "run_log")
     results = refresh.publish_validated(
@@ -73,7 +76,7 @@ def publish_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the raw rows cleaning leaves out, with reasons, to a quarantine table; return it."""
-    lake = new_lake(spark, "rejected_rows")
+    lake = new_lake(spark, "rejected_rows", create=False)
     path = lake.quarantine("cleaning")
     cleaning.rejected_rows(read_table(spark, tables_dir, "activity_bronze")).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

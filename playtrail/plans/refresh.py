@@ -148,11 +148,24 @@ def warehouse_publish(
     ``failed`` and keeps its previous rows; the others still load.
     """
     rules = warehouse_rules.load_rules(column_rules)
+    checked: dict[str, tuple[int, int] | Exception] = {}
+
+    def check(name: str, df: DataFrame) -> None:
+        try:
+            checked[name] = _violations(df, rules.get(name, warehouse_rules.TableRules()))
+        except Exception as e:
+            checked[name] = e
+
+    # Validation jobs are independent and run concurrently; loads stay sequential.
+    run_concurrently([lambda n=n, d=d: check(n, d) for n, d in gold.items()])
     out: list[PublishResult] = []
     for name, df in gold.items():
         offered = 0
         try:
-            offered, bad = _violations(df, rules.get(name, warehouse_rules.TableRules()))
+            result = checked[name]
+            if isinstance(result, Exception):
+                raise result
+            offered, bad = result
             if bad:
                 raise ValueError(f"{bad} rows break the column rules of {name}")
             warehouse.replace(name, df)

@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtrail.session import reliable_checkpoint
+
 from playtrail.operators import cleaning, metrics
 
 RULE_NOT_NULL = "not_null"
@@ -124,7 +126,7 @@ def reconcile_layers(bronze: DataFrame) -> DataFrame:
     each metric.  Silver is cut from its lineage with a reliable checkpoint
     so the metrics do not repeat the cleaning.
     """
-    silver = cleaning.clean(bronze).checkpoint(eager=True)
+    silver = reliable_checkpoint(cleaning.clean(bronze))
     q = cleaning.quality_counts(bronze)
     silver_rows = silver.agg(F.count(F.lit(1)).alias("v"))
     parts = [

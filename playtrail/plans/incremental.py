@@ -34,7 +34,7 @@ from playtrail.operators import cleaning, metrics
 from playtrail.operators.incremental import delta_summary, mark_in_force, rows_since_mark, rows_up_to
 from playtrail.plans import refresh
 from playtrail.schemas import BRONZE_SCHEMA, DAILY_GOLD_TABLES, GOLD_TABLES, SILVER_COLUMNS
-from playtrail.session import run_concurrently, use_utc
+from playtrail.session import reliable_checkpoint, run_concurrently, use_utc
 from playtrail.sources import lake as lk
 from playtrail.sources.feed import Clock, utc_now
 from playtrail.sources.lake import Lake
@@ -192,7 +192,7 @@ def replay_batch(spark: SparkSession, bronze: DataFrame, lake: Lake, batch: str)
     rounded to 1e-6, so a different summation order is not a change.
     """
     use_utc(spark)
-    before = {t: _rounded(lk.read_gold(spark, lake, t)).checkpoint(eager=True) for t in GOLD_TABLES}
+    before = {t: reliable_checkpoint(_rounded(lk.read_gold(spark, lake, t))) for t in GOLD_TABLES}
     delta = bronze.where(F.col("_ingestion_ts") == F.lit(batch))
     result = apply_batch(spark, delta, lake)
     changed = 0
@@ -283,7 +283,7 @@ def compact_silver(spark: SparkSession, lake: Lake, dates: list | None = None) -
         if not dates:
             return 0
         silver = silver.where(F.col("activity_date").isin(dates))
-    snapshot = silver.checkpoint(eager=True)
+    snapshot = reliable_checkpoint(silver)
     rows = snapshot.count()
     if rows:
         lk.write_silver(snapshot, lake, only_written_dates=True)

@@ -20,7 +20,7 @@ from playtrail.schemas import GOLD_TABLES, RAW_COLUMNS, RUN_LOG_SCHEMA
 from playtrail.sources import lake as lk
 from playtrail.sources.feed import Clock, add_lineage, iso_text, read_feed_csv, utc_now
 from playtrail.sources.lake import Lake
-from playtrail.session import run_concurrently, use_utc
+from playtrail.session import reliable_checkpoint, run_concurrently, use_utc
 
 log = logging.getLogger(__name__)
 
@@ -188,7 +188,7 @@ def publish_validated(
     rules = warehouse_rules.load_rules(column_rules)
     out = []
     for name, df in tables.items():
-        flagged = warehouse_rules.broken_rule(df, rules.get(name, warehouse_rules.TableRules())).checkpoint(eager=True)
+        flagged = reliable_checkpoint(warehouse_rules.broken_rule(df, rules.get(name, warehouse_rules.TableRules())))
         good, good_obs = _count(flagged.where(F.col("_broken_rule").isNull()).drop("_broken_rule"), f"good_{name}")
         bad_rows = flagged.where(F.col("_broken_rule").isNotNull())
         bad, bad_obs = _count(

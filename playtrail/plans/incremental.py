@@ -145,6 +145,7 @@ def incremental_refresh(
     clock: Clock = utc_now,
     hook: StageHook = _no_hook,
     mark: str | None = None,
+    known: tuple[int, str] | None = None,
 ) -> IncrementalResult:
     """Process Bronze rows ingested after the mark in force.
 
@@ -152,7 +153,8 @@ def incremental_refresh(
     mark is appended to the lake's history only after Gold is written.  With
     no new rows nothing is written.  ``upper`` caps the batch at one
     ingestion time (inclusive), as when catching up run by run; ``mark``
-    passes the mark in force when the caller already knows it.
+    passes the mark in force when the caller already knows it, and ``known``
+    the delta's (rows, greatest ingestion time) when already counted.
     """
     use_utc(spark)
     if mark is None:
@@ -161,7 +163,7 @@ def incremental_refresh(
     delta = rows_since_mark(bronze, mark)
     if upper is not None:
         delta = rows_up_to(delta, upper)
-    n, top = delta_summary(delta)
+    n, top = known if known is not None else delta_summary(delta)
     if n == 0:
         return IncrementalResult(0, mark)
     delta = rows_up_to(delta, top)  # pin the batch: later arrivals wait for the next run
@@ -220,6 +222,13 @@ def ingestion_runs(bronze: DataFrame, after: str | None = None) -> list[str]:
     return [r[0] for r in df.orderBy("_ingestion_ts").collect()]
 
 
+def run_sizes(bronze: DataFrame, after: str | None = None) -> list[tuple[str, int]]:
+    """(ingestion time, rows) of each run after ``after``, in text order, in one aggregation."""
+    df = bronze if after is None else bronze.where(F.col("_ingestion_ts") > F.lit(after))
+    counted = df.groupBy("_ingestion_ts").agg(F.count(F.lit(1)).alias("n")).orderBy("_ingestion_ts")
+    return [(r[0], int(r[1])) for r in counted.collect()]
+
+
 @dataclasses.dataclass
 class CatchUpStep:
     step: int
@@ -234,12 +243,18 @@ def catch_up(spark: SparkSession, bronze: DataFrame, lake: Lake, clock: Clock =
     use_utc(spark)
     steps: list[CatchUpStep] = []
     mark = mark_in_force(lk.read_marks(spark, lake))
-    silver_rows = lk.read_silver(spark, lake).count()
-    for i, run in enumerate(ingestion_runs(bronze, after=mark), start=1):
-        res = incremental_refresh(spark, bronze, lake, upper=run, clock=clock, mark=mark)
+    silver = lk.read_silver(spark, lake)
+    silver_rows = silver.count()
+    # Every date with Silver rows has one daily Gold row, and each run's touched
+    # dates gain Silver rows, so the daily row count follows from the dates.
+    dates = {r[0] for r in silver.select("activity_date").distinct().collect()}
+    runs = run_sizes(bronze, after=mark)
+    for i, (run, rows) in enumerate(runs, start=1):
+        res = incremental_refresh(spark, bronze, lake, upper=run, clock=clock, mark=mark, known=(rows, run))
         mark = res.new_mark
         silver_rows += res.silver_added
-        steps.append(CatchUpStep(i, run, res.new_rows, silver_rows, lk.read_gold(spark, lake, "gold_dau").count()))
+        dates.update(res.touched)
+        steps.append(CatchUpStep(i, run, res.new_rows, silver_rows, len(dates)))
     return steps
 
 

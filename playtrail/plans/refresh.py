@@ -96,12 +96,30 @@ def _silver_counts(obs: Observation) -> SilverCounts:
     return SilverCounts(int(m["input_rows"]), dup, int(m["unparseable_rows"]), int(m["negative_rows"]), clean)
 
 
-def silver_build(spark: SparkSession, bronze: DataFrame, lake: Lake) -> SilverCounts:
-    """Clean all of ``bronze`` into Silver, replacing it; returns the cleaning counts."""
+SILVER_COUNTS_SCHEMA = (
+    "built_at string, input_rows bigint, duplicate_rows bigint, unparseable_rows bigint, "
+    "negative_rows bigint, clean_rows bigint"
+)
+
+
+def silver_build(spark: SparkSession, bronze: DataFrame, lake: Lake, clock: Clock = utc_now) -> SilverCounts:
+    """Clean all of ``bronze`` into Silver, replacing it.
+
+    The cleaning counts, observed during the write, are appended to the
+    lake's ``state/silver_counts`` table with the build time and returned.
+    """
     use_utc(spark)
     silver, obs = observed_cleaning(bronze)
     lk.write_silver(silver, lake)
-    return _silver_counts(obs)
+    counts = _silver_counts(obs)
+    spark.createDataFrame([(iso_text(clock()), *dataclasses.astuple(counts))], SILVER_COUNTS_SCHEMA).write.mode(
+        "append"
+    ).parquet(silver_counts_path(lake))
+    return counts
+
+
+def silver_counts_path(lake: Lake) -> str:
+    return f"{lake.root}/state/silver_counts"
 
 
 # Gold.
@@ -272,7 +290,7 @@ def full_refresh(
         finish("bronze", t0, bronze_rows)
 
         t0 = time.time()
-        silver_counts = silver_build(spark, lk.read_bronze(spark, lake), lake)
+        silver_counts = silver_build(spark, lk.read_bronze(spark, lake), lake, clock)
         table_rows["silver"] = silver_counts.clean_rows
         finish("silver", t0, silver_counts.clean_rows)
 

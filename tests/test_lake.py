@@ -63,6 +63,8 @@ def test_silver_and_gold_builds_match_operators(spark, sf01):
     counts = refresh.silver_build(spark, bronze, lake)
     q = cleaning.quality_counts(bronze).first()
     assert (counts.input_rows, counts.duplicate_rows, counts.unparseable_rows, counts.negative_rows, counts.clean_rows) == tuple(q)
+    recorded = spark.read.parquet(refresh.silver_counts_path(lake)).drop("built_at").collect()
+    assert [tuple(r) for r in recorded] == [tuple(q)]
     stored = lk.read_silver(spark, lake)
     assert_same_rows(spark_rows(stored), spark_rows(cleaning.clean(bronze)))
     gold = refresh.gold_build(spark, stored, lake)

@@ -268,13 +268,11 @@ def late_events(bronze: DataFrame) -> DataFrame:
 # Equivalent DuckDB SQL for the profiles.
 
 TIMESTAMP_FORMAT_PROFILE_SQL = f"""
-WITH c AS (SELECT {layout_index_sql('"timestamp"')} AS i FROM activity_feed),
-n AS (SELECT count(*) AS total FROM activity_feed),
+WITH c AS (SELECT coalesce({layout_index_sql('"timestamp"')}, -1) AS i FROM activity_feed),
 l AS (SELECT * FROM (VALUES (0, 'yyyy-MM-dd HH:mm:ss'), (1, 'dd/MM/yyyy HH:mm:ss'),
-      (2, 'yyyy-MM-dd''T''HH:mm:ss'), (3, 'MM-dd-yyyy HH:mm:ss'), (-1, 'none')) AS t(i, layout))
-SELECT l.layout, CAST(count(c.i) AS BIGINT) AS rows, CAST(count(c.i) AS DOUBLE) / n.total AS share
-FROM l CROSS JOIN n LEFT JOIN (SELECT coalesce(i, -1) AS i FROM c) c ON c.i = l.i
-GROUP BY l.layout, n.total
+      (2, 'yyyy-MM-dd''T''HH:mm:ss'), (3, 'MM-dd-yyyy HH:mm:ss'), (-1, 'none')) AS t(i, layout)),
+k AS (SELECT l.layout, count(c.i) AS rows FROM l LEFT JOIN c ON c.i = l.i GROUP BY l.layout)
+SELECT layout, CAST(rows AS BIGINT) AS rows, CAST(rows AS DOUBLE) / sum(rows) OVER () AS share FROM k
 """
 
 FEED_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(

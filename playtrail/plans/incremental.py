@@ -83,15 +83,15 @@ def refresh_gold(spark: SparkSession, lake: Lake, dates: list) -> None:
     day_rows = silver.where(F.col("activity_date").isin(dates))
     jobs = []
     if dates:
-        jobs.append(lambda: lk.write_gold(metrics.daily_active_users(day_rows), lake, "gold_dau", only_written_dates=True))
+        jobs.append(lambda: lk.write_gold(metrics.daily_active_users(day_rows, sort=False), lake, "gold_dau", only_written_dates=True))
         jobs.append(
             lambda: lk.write_gold(
-                metrics.region_engagement(day_rows), lake, "gold_region_engagement", only_written_dates=True
+                metrics.region_engagement(day_rows, sort=False), lake, "gold_region_engagement", only_written_dates=True
             )
         )
     for name in GOLD_TABLES:
         if name not in DAILY_GOLD_TABLES:
-            jobs.append(lambda name=name: lk.write_gold(metrics.GOLD_METRICS[name](silver), lake, name))
+            jobs.append(lambda name=name: lk.write_gold(metrics.GOLD_METRICS[name](silver, sort=False), lake, name))
     run_concurrently(jobs)
 
 
@@ -278,8 +278,10 @@ def backfill_dates(spark: SparkSession, bronze: DataFrame, lake: Lake, from_date
     rebuilt = cleaning.clean(bronze.where(in_range), keep_row_key=True)
     lk.write_silver(rebuilt, lake, only_written_dates=True)
     silver = lk.read_silver(spark, lake).where(F.col("activity_date").between(lo, hi))
-    lk.write_gold(metrics.daily_active_users(silver), lake, "gold_dau", only_written_dates=True)
-    lk.write_gold(metrics.region_engagement(silver), lake, "gold_region_engagement", only_written_dates=True)
+    lk.write_gold(metrics.daily_active_users(silver, sort=False), lake, "gold_dau", only_written_dates=True)
+    lk.write_gold(
+        metrics.region_engagement(silver, sort=False), lake, "gold_region_engagement", only_written_dates=True
+    )
     return lk.read_gold(spark, lake, "gold_dau").where(F.col("activity_date").between(lo, hi))
 
 

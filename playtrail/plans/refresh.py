@@ -126,16 +126,20 @@ def silver_counts_path(lake: Lake) -> str:
 
 
 def gold_frames(silver: DataFrame) -> dict[str, DataFrame]:
-    """The four Gold metrics over ``silver``, each sorted as its metric states."""
-    return {name: fn(silver) for name, fn in metrics.GOLD_METRICS.items()}
+    """The four Gold metrics over ``silver``, unsorted (the Gold writer applies each order)."""
+    return {name: fn(silver, sort=False) for name, fn in metrics.GOLD_METRICS.items()}
 
 
 def gold_build(spark: SparkSession, silver: DataFrame, lake: Lake) -> dict[str, int]:
     """Build and save the four Gold tables, replacing them; returns rows per table."""
     use_utc(spark)
-    observed = {name: _count(df, f"gold_{name}") for name, df in gold_frames(silver).items()}
-    run_concurrently([lambda name=name, df=df: lk.write_gold(df, lake, name) for name, (df, _) in observed.items()])
-    return {name: int(obs.get["rows"]) for name, (_, obs) in observed.items()}
+    counts: dict[str, int] = {}
+
+    def build(name: str, df: DataFrame) -> None:
+        counts[name] = lk.write_gold(df, lake, name)
+
+    run_concurrently([lambda n=n, d=d: build(n, d) for n, d in gold_frames(silver).items()])
+    return {name: counts[name] for name in metrics.GOLD_METRICS}
 
 
 # Warehouse.

@@ -18,7 +18,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -164,19 +165,48 @@ def read_gold(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
     return df.select(*[c.split()[0] for c in schema.split(", ")])
 
 
-def write_gold(df: DataFrame, lake: Lake, table: str, only_written_dates: bool = False) -> None:
-    """Save one Gold table.
+def _gold_order(table: str) -> list:
+    """Each Gold table's stated order."""
+    return {
+        "gold_dau": [F.col("activity_date")],
+        "gold_region_engagement": [F.col("activity_date"), F.col("region")],
+        "gold_watch_time_per_content": [F.desc("total_watch_time"), F.asc_nulls_last("content_id")],
+        "gold_device_distribution": [F.desc("total_events"), F.col("device")],
+    }[table]
+
+
+def write_gold(df: DataFrame, lake: Lake, table: str, only_written_dates: bool = False) -> int:
+    """Save one Gold table in its stated order.
 
     Daily tables are partitioned by date so that a refresh can replace single
     dates: with ``only_written_dates`` the overwrite is a dynamic partition
-    overwrite that keeps every date not present in ``df``.
+    overwrite that keeps every date not present in ``df``.  A date holds a
+    bounded number of Gold rows (one per region at most), so daily rows are
+    hash-partitioned by date and sorted within each task -- one file per date
+    and no sampling pass; the all-time tables get a global sort.
+
+    Returns the rows written, observed above the sort: a global sort samples
+    its input in a separate pass, which would count rows observed below it
+    twice.
     """
-    w = df.write.mode("overwrite")
+    order = _gold_order(table)
+    obs = Observation(f"gold_rows_{table}")
     if table in DAILY_GOLD_TABLES:
-        w = w.partitionBy("activity_date").option(
-            "partitionOverwriteMode", "dynamic" if only_written_dates else "static"
+        sorted_df = df.repartition("activity_date").sortWithinPartitions(*order)
+        w = (
+            sorted_df.observe(obs, F.count(F.lit(1)).alias("rows"))
+            .write.mode("overwrite")
+            .partitionBy("activity_date")
+            .option("partitionOverwriteMode", "dynamic" if only_written_dates else "static")
         )
+    else:
+        w = df.orderBy(*order).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
     w.parquet(lake.gold(table))
+    try:
+        return int(obs.get["rows"])
+    except Exception:
+        # An empty input can be planned without the observing node; nothing was written.
+        return 0
 
 
 def read_marks(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -168,3 +168,23 @@ def test_compaction_keeps_rows_and_cuts_files(spark):
     files_after = sum(len([f for f in fs if f.endswith(".parquet")]) for _, _, fs in os.walk(lake.silver))
     assert_same_rows(spark_rows(lk.read_silver(spark, lake, with_key=True)), before)
     assert files_after <= files_before
+
+
+def test_advance_mark_query_appends_the_greatest_new_time(spark, sf01):
+    from playtrail.plans import incremental_jobs
+
+    bronze = spark.read.parquet(f"{sf01}/activity_bronze.parquet")
+    mark = inc.mark_in_force(spark.read.parquet(f"{sf01}/load_mark.parquet"))
+    want = bronze.where(F.col("_ingestion_ts") > mark).agg(F.max("_ingestion_ts")).first()[0]
+    row = incremental_jobs.advance_mark(spark, sf01).first()
+    assert row.last_ingestion_ts == want
+    assert row.updated_at > want
+
+
+def test_reconcile_layers_holds(spark, odd):
+    from playtrail.plans import table_jobs
+
+    rows = {r.check: r for r in table_jobs.reconcile_layers(spark, odd).collect()}
+    assert set(rows) == {"rows_accounted", "dau_events", "region_events", "device_events", "hour_events", "weekend_events"}
+    assert all(r.holds for r in rows.values())
+    assert rows["dau_events"].expected == table_jobs.cleaned_bronze(spark, odd).count()

@@ -48,7 +48,6 @@ def _no_hook(stage: str) -> None:
 
 @dataclasses.dataclass
 class BatchResult:
-    delta_rows: int
     touched: list
     silver_added: int
 
@@ -133,7 +132,7 @@ def apply_batch(
     hook("silver")
     refresh_gold(spark, lake, touched)
     hook("gold")
-    return BatchResult(-1, touched, added)
+    return BatchResult(touched, added)
 
 
 def incremental_refresh(

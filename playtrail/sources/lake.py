@@ -180,27 +180,19 @@ def write_gold(df: DataFrame, lake: Lake, table: str, only_written_dates: bool =
 
     Daily tables are partitioned by date so that a refresh can replace single
     dates: with ``only_written_dates`` the overwrite is a dynamic partition
-    overwrite that keeps every date not present in ``df``.  A date holds a
-    bounded number of Gold rows (one per region at most), so daily rows are
-    hash-partitioned by date and sorted within each task -- one file per date
-    and no sampling pass; the all-time tables get a global sort.
+    overwrite that keeps every date not present in ``df``.  The global sort
+    range-partitions the rows, so each date lands in one or two files.
 
     Returns the rows written, observed above the sort: a global sort samples
     its input in a separate pass, which would count rows observed below it
     twice.
     """
-    order = _gold_order(table)
     obs = Observation(f"gold_rows_{table}")
+    w = df.orderBy(*_gold_order(table)).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
     if table in DAILY_GOLD_TABLES:
-        sorted_df = df.repartition("activity_date").sortWithinPartitions(*order)
-        w = (
-            sorted_df.observe(obs, F.count(F.lit(1)).alias("rows"))
-            .write.mode("overwrite")
-            .partitionBy("activity_date")
-            .option("partitionOverwriteMode", "dynamic" if only_written_dates else "static")
+        w = w.partitionBy("activity_date").option(
+            "partitionOverwriteMode", "dynamic" if only_written_dates else "static"
         )
-    else:
-        w = df.orderBy(*order).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
     w.parquet(lake.gold(table))
     try:
         return int(obs.get["rows"])

@@ -83,6 +83,7 @@ def test_no_new_rows_writes_nothing(spark):
 
 def test_mark_is_exclusive_and_newest_record_wins(spark):
     bronze = bronze_of(spark, [B1, B2])
+    # Made-up checkpoint records: the newest one is not the greatest mark.
     marks = spark.createDataFrame(
         [(RUNS[1], "2024-01-01T00:00:00"), (RUNS[0], "2024-01-09T00:00:00"), (None, "2023-01-01T00:00:00")],
         "last_ingestion_ts string, updated_at string",

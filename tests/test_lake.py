@@ -87,6 +87,7 @@ def test_warehouse_failed_table_keeps_previous_rows(spark, sf01):
     d = new_dir()
     wh = ParquetWarehouse(d)
     rules = read_table(spark, sf01, "column_rules")
+    # Made-up Gold rows; the second table repeats its key.
     good = spark.createDataFrame([(dt.date(2024, 1, 1), 1, 1)], "activity_date date, unique_users bigint, total_events bigint")
     bad = spark.createDataFrame(
         [(dt.date(2024, 1, 1), 1, 1), (dt.date(2024, 1, 1), 2, 2)],
@@ -120,6 +121,7 @@ def test_table_contract_counts_keys_and_lengths(spark, sf01):
     from playtrail.operators.warehouse_rules import table_contract
 
     rules = read_table(spark, sf01, "column_rules")
+    # Made-up Gold rows with a missing count and repeated keys.
     dau = spark.createDataFrame(
         [(dt.date(2024, 1, 1), 1, None), (dt.date(2024, 1, 1), 2, 2), (None, 1, 1), (None, 1, 1)],
         "activity_date date, unique_users bigint, total_events bigint",

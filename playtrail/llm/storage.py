@@ -1,0 +1,18 @@
+"""Intermediate tables in the shared folder that all executors see."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from playtrail.session import new_work_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the session's checkpoint folder and read it back.
+
+    This cuts the lineage: later steps survive the loss of executors without
+    working anything out again, and every reader sees the same rows.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -168,6 +168,21 @@ def linked_within(cells: DataFrame, value: str, similar: Callable[[list[bytes]],
     return dealt.mapInArrow(run, "a long, b long")
 
 
+def likely(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
+    """The rows whose ``column`` may be among that of ``members``, found without moving any row.
+
+    The values' lowest 25 bits mark places in a bit table of at most 2**19
+    64-bit words, so what is broadcast has a fixed bound.  A few other rows pass
+    as well, and the join that follows drops them.
+    """
+    word = lambda value: F.shiftright(value.bitwiseAND(F.lit((1 << 25) - 1)), 6).cast("int")
+    bit = lambda value: value.bitwiseAND(F.lit(63)).cast("int")
+    marks = members.select(word(F.col(column)).alias("word"), F.expr(f"shiftleft(1L, cast({column} & 63 as int))").alias("mark"))
+    table = marks.groupBy("word").agg(F.bit_or("mark").alias("marks"))
+    found = rows.join(F.broadcast(table), word(rows[column]) == table["word"])
+    return found.where(F.getbit("marks", bit(rows[column])) == 1).select(rows["*"])
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", bucket_docs: int = 4000, family_shingles: int = 4_000_000) -> DataFrame:
     """Group documents that are near duplicates.
 
@@ -193,6 +208,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", bu
     members = stored(families.join(rows.select("node", "id", "text_hash", "n"), "node"), "families")
     cells = in_blocks(members, "component", F.col("n"), family_shingles)
     texts = slim.select(F.col("id").alias("text_id"), "text_hash", F.col("text").cast("binary").alias("text"))
+    texts = likely(texts, "text_hash", members)
     full = cells.join(texts, (cells["text_hash"] == texts["text_hash"]) & cells["id"].eqNullSafe(texts["text_id"]))
     groups = connected_components(linked_within(full.select("cell", "node", "text"), "text", similar_texts))
 

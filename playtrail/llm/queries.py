@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrail.llm import decontamination, language_id, mixing, near_duplicates, quality_rules, secret_scan, url_rules
+from playtrail.llm import decontamination, language_id, language_model, mixing, near_duplicates, quality_rules, secret_scan, url_rules
 from playtrail.sources.tables import read_table
 
 URL_RULES = [
@@ -67,3 +67,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     held_out = lambda key: F.crc32(F.col(key).cast("string")) % 5 == 0
     return language_id.identify(docs, ~held_out("doc_id")).select("row.doc_id", held_out("row.doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under a language model of all documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    return language_model.score(docs, docs)

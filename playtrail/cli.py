@@ -91,6 +91,10 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"playtrail-{args.command}").getOrCreate()
     apply_settings(spark, cluster_settings())
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        # Intermediate tables go beside the lake, which all executors reach.
+        spark.conf.set("spark.checkpoint.dir", f"{args.lake.rstrip('/')}/_work")
+        spark.sparkContext.setCheckpointDir(f"{args.lake.rstrip('/')}/_work")
 
     from playtrail.plans import incremental, refresh
     from playtrail.sources.lake import Lake, read_bronze

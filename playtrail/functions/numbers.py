@@ -48,5 +48,5 @@ def ratio_hundredths(num: str | Column, den: str | Column, factor: int = 1) -> C
     """
     n = _col(num).cast("decimal(38,0)")
     d = _col(den).cast("decimal(38,0)")
-    hundredths = F.floor((F.lit(200 * factor) * n + d) / (F.lit(2) * d))
+    hundredths = F.call_function("div", F.lit(200 * factor) * n + d, F.nullif(F.lit(2) * d, F.lit(0)))
     return F.when(d != 0, (hundredths.cast("decimal(38,0)") / F.lit(100)).cast("decimal(38,2)"))

@@ -72,6 +72,16 @@ def synthesize_events(
     )
 
 
+def numbered_copies(df: DataFrame) -> DataFrame:
+    """The same rows with ``_copy``, each row's number among equal rows.
+
+    Equal rows are counted, which happens within tasks first, and dealt out
+    again, so a row repeated any number of times overloads no task.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return counted.select(*df.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+
+
 def _identity(df: DataFrame, identity: list[Column] | None) -> list[Column]:
     return identity if identity else [F.col(c) for c in df.columns]
 
@@ -91,8 +101,8 @@ def inject_defects(
     Times are written in the accepted layouts at ``layout_weights``; then,
     independently, watch time, device and region are blanked at their rates
     and a share of the remaining watch times becomes a value in [-100, -1].
-    Draws hash ``identity`` (by default the row's values; a file scan can pass
-    its file path and row index), never the partitioning.
+    Draws hash ``identity`` (by default the row's values; see
+    ``numbered_copies`` for repeated rows), never the partitioning.
     """
     ident = _identity(events, identity)
     u_layout = uniform(seed, "layout", *ident)
@@ -127,8 +137,8 @@ def inject_duplicates(
     """Every input row plus one exact copy of about ``rate`` of them.
 
     The copy decision hashes ``identity``: pass a per-row identity such as a
-    file scan's ``_metadata.file_path`` and ``_metadata.row_index`` so equal
-    rows are decided independently; by default the row's values are used.
+    row's values and ``_copy`` of ``numbered_copies`` so equal rows are decided
+    independently; by default the row's values are used.
     The draw never depends on partitioning and no rows are grouped.
     """
     cols = list(raw.columns)

@@ -108,12 +108,12 @@ def broken_rule(df: DataFrame, r: TableRules) -> DataFrame:
         return df.withColumn("_broken_rule", cond)
     key_cols = [f"_k{i}" for i in range(len(r.key))]
     keyed = df.select("*", *[F.col(c).alias(k) for c, k in zip(r.key, key_cols)])
-    counts = keyed.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_key_rows"))
+    counts = keyed.groupBy(*[F.col(k).alias(f"{k}_counted") for k in key_cols]).agg(F.count(F.lit(1)).alias("_key_rows"))
     joined = keyed.join(
         counts,
-        reduce(lambda a, b: a & b, [keyed[k].eqNullSafe(counts[k]) for k in key_cols]),
+        reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"{k}_counted")) for k in key_cols]),
         "left",
-    ).drop(*[counts[k] for k in key_cols])
+    ).drop(*[f"{k}_counted" for k in key_cols])
     pk_broken = F.when(F.col("_key_rows") > 1, F.lit(f"{RULE_PRIMARY_KEY}:{','.join(r.key)}"))
     return joined.withColumn("_broken_rule", F.coalesce(cond, pk_broken)).drop("_key_rows", *key_cols)
 

@@ -5,8 +5,7 @@ applied in these steps, each safe to repeat:
 
 1. archive the delta, partitioned by ``_ingestion_ts``, replacing only the
    runs it holds (a replayed run replaces, never doubles, its partition);
-2. clean the delta alone (repeats among it removed), carrying ``_row_key``,
-   and cut its lineage with a reliable checkpoint;
+2. clean the delta alone (repeats among it removed), carrying ``_row_key``;
 3. list the dates it touches -- before removing rows seen earlier, so a
    replay or a rerun after a failure still repairs those dates;
 4. anti-join on ``(activity_date, _row_key)`` against only the touched
@@ -24,10 +23,11 @@ next run repeats the batch harmlessly.
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.operators import cleaning, metrics
@@ -39,6 +39,13 @@ from playtrail.sources import lake as lk
 from playtrail.sources.feed import Clock, utc_now
 from playtrail.sources.lake import Lake
 
+GOLD_KEYS = {
+    "gold_dau": ["activity_date"],
+    "gold_watch_time_per_content": ["content_id"],
+    "gold_region_engagement": ["activity_date", "region"],
+    "gold_device_distribution": ["device"],
+}
+
 StageHook = Callable[[str], None]
 
 
@@ -94,41 +101,35 @@ def refresh_gold(spark: SparkSession, lake: Lake, dates: list) -> None:
     run_concurrently(jobs)
 
 
+def event_dates(bronze: DataFrame) -> DataFrame:
+    """Ingestion time and event date of every row that cleaning keeps or finds repeated."""
+    kept = cleaning.drop_negative(cleaning.drop_unparsed(cleaning.with_measure(cleaning.with_parsed_time(bronze))))
+    return kept.select("_ingestion_ts", F.to_date(cleaning.PARSED_TS).alias("activity_date"))
+
+
 def apply_batch(
-    spark: SparkSession, delta: DataFrame, lake: Lake, archive: bool = True, hook: StageHook = _no_hook
+    spark: SparkSession, delta: DataFrame, lake: Lake, archive: bool = True, hook: StageHook = _no_hook, touched: list | None = None
 ) -> BatchResult:
     """Apply one delta of Bronze rows to Silver and Gold (steps 1-6 above).
 
-    The cleaned delta is persisted (memory, then disk) because it is read
-    three times; losing it only means recomputing it from the delta.
+    ``touched`` gives the event dates of the delta's clean rows if the caller
+    knows them.  Silver rows are counted as they are written.
     """
     use_utc(spark)
     if archive:
         archive_delta(delta, lake)
         hook("archived")
-    cleaned = cleaning.clean(delta, keep_row_key=True).persist(StorageLevel.MEMORY_AND_DISK)
-    fresh = None
-    try:
-        touched = [r[0] for r in cleaned.select("activity_date").distinct().orderBy("activity_date").collect()]
-        added = 0
-        if touched:
-            seen = (
-                lk.read_silver(spark, lake, with_key=True)
-                .where(F.col("activity_date").isin(touched))
-                .select("activity_date", "_row_key")
-            )
-            fresh = (
-                cleaned.join(seen, ["activity_date", "_row_key"], "left_anti")
-                .select(*SILVER_COLUMNS, "_row_key")
-                .persist(StorageLevel.MEMORY_AND_DISK)
-            )
-            added = fresh.count()
-            if added:
-                lk.write_silver(fresh, lake, mode="append")
-    finally:
-        cleaned.unpersist()
-        if fresh is not None:
-            fresh.unpersist()
+    cleaned = cleaning.clean(delta, keep_row_key=True)
+    if touched is None:
+        touched = [r[0] for r in event_dates(delta).select("activity_date").distinct().orderBy("activity_date").collect()]
+    added = 0
+    if touched:
+        seen = (
+            lk.read_silver(spark, lake, with_key=True)
+            .where(F.col("activity_date").isin(touched))
+            .select("activity_date", "_row_key")
+        )
+        added = lk.write_silver(cleaned.join(seen, ["activity_date", "_row_key"], "left_anti"), lake, mode="append")
     hook("silver")
     refresh_gold(spark, lake, touched)
     hook("gold")
@@ -189,27 +190,19 @@ def replay_batch(spark: SparkSession, bronze: DataFrame, lake: Lake, batch: str)
     """Process one already-processed ingestion run again; the mark is not touched.
 
     Returns (rows archived for the run afterwards, Silver rows added, Gold rows
-    changed).  Gold before and after is compared as a multiset with doubles
-    rounded to 1e-6, so a different summation order is not a change.
+    changed).  A different summation order is not a change.
     """
     use_utc(spark)
-    before = {t: reliable_checkpoint(_rounded(lk.read_gold(spark, lake, t))) for t in GOLD_TABLES}
+    before = {t: reliable_checkpoint(lk.read_gold(spark, lake, t)) for t in GOLD_TABLES}
     delta = bronze.where(F.col("_ingestion_ts") == F.lit(batch))
     result = apply_batch(spark, delta, lake)
     changed = 0
     for t in GOLD_TABLES:
-        after = _rounded(lk.read_gold(spark, lake, t))
-        changed += before[t].exceptAll(after).count() + after.exceptAll(before[t]).count()
+        changed += differing_rows(before[t], lk.read_gold(spark, lake, t), GOLD_KEYS[t])
     archived = read_archive(spark, lake).where(F.col("_ingestion_ts") == F.lit(batch)).count()
     return archived, result.silver_added, changed
 
 
-def _rounded(df: DataFrame) -> DataFrame:
-    return df.select(
-        *[F.round(F.col(f.name), 6).alias(f.name) if f.dataType.typeName() == "double" else F.col(f.name) for f in df.schema.fields]
-    )
-
-
 def ingestion_runs(bronze: DataFrame, after: str | None = None) -> list[str]:
     """The distinct ingestion times (one per run) after ``after``, in text order.
 
@@ -247,20 +240,40 @@ def catch_up(spark: SparkSession, bronze: DataFrame, lake: Lake, clock: Clock =
     # Every date with Silver rows has one daily Gold row, and each run's touched
     # dates gain Silver rows, so the daily row count follows from the dates.
     dates = {r[0] for r in silver.select("activity_date").distinct().collect()}
-    runs = run_sizes(bronze, after=mark)
-    for i, (run, rows) in enumerate(runs, start=1):
-        res = incremental_refresh(spark, bronze, lake, upper=run, clock=clock, mark=mark, known=(rows, run))
-        mark = res.new_mark
+    # All pending runs are archived in one write; each is then read from its own partition.
+    archive_delta(rows_since_mark(bronze, mark), lake)
+    pending = rows_since_mark(read_archive(spark, lake), mark)
+    by_run = event_dates(pending).groupBy("_ingestion_ts").agg(F.array_sort(F.collect_set("activity_date")).alias("dates"))
+    touched = {r[0]: r[1] for r in by_run.collect()}
+    for i, (run, rows) in enumerate(run_sizes(pending), start=1):
+        delta = pending.where(F.col("_ingestion_ts") == run)
+        res = apply_batch(spark, delta, lake, archive=False, touched=touched.get(run, []))
+        refresh.save_mark(spark, lake, run, clock)
         silver_rows += res.silver_added
         dates.update(res.touched)
-        steps.append(CatchUpStep(i, run, res.new_rows, silver_rows, len(dates)))
+        steps.append(CatchUpStep(i, run, rows, silver_rows, len(dates)))
     return steps
 
 
-def compare_tables(a: DataFrame, b: DataFrame) -> int:
-    """Rows in one frame but not the other, repeats counted, doubles to 1e-6."""
-    ra, rb = _rounded(a), _rounded(b)
-    return ra.exceptAll(rb).count() + rb.exceptAll(ra).count()
+def differing_rows(a: DataFrame, b: DataFrame, keys: Sequence[str] = ()) -> int:
+    """Rows in one frame but not the other, repeats counted.
+
+    With ``keys``, unique in both frames, rows are matched by them and doubles
+    may differ by a relative 1e-9, as different summation orders do.
+    """
+    if not keys:
+        return a.exceptAll(b).count() + b.exceptAll(a).count()
+    left, right = a.select(F.struct(*a.columns).alias("x")), b.select(F.struct(*a.columns).alias("y"))
+    matched = left.join(right, reduce(and_, [F.col("x")[k].eqNullSafe(F.col("y")[k]) for k in keys]), "full")
+
+    def equal(name: str, kind: str) -> Column:
+        x, y = F.col("x")[name], F.col("y")[name]
+        close = F.abs(x - y) <= 1e-9 * F.greatest(F.abs(x), F.abs(y))
+        return x.eqNullSafe(y) | F.coalesce(close, F.lit(False)) if kind == "double" else x.eqNullSafe(y)
+
+    same = reduce(and_, [equal(*c) for c in a.dtypes]) & F.col("x").isNotNull() & F.col("y").isNotNull()
+    each = F.col("x").isNotNull().cast("int") + F.col("y").isNotNull().cast("int")
+    return matched.where(~same).agg(F.coalesce(F.sum(each), F.lit(0))).first()[0]
 
 
 def backfill_dates(spark: SparkSession, bronze: DataFrame, lake: Lake, from_date, to_date) -> DataFrame:
@@ -275,8 +288,15 @@ def backfill_dates(spark: SparkSession, bronze: DataFrame, lake: Lake, from_date
     lo, hi = F.lit(str(from_date)).cast("date"), F.lit(str(to_date)).cast("date")
     in_range = F.to_date(cleaning.parse_event_time("timestamp")).between(lo, hi)
     rebuilt = cleaning.clean(bronze.where(in_range), keep_row_key=True)
+    in_silver = lambda: lk.read_silver(spark, lake).where(F.col("activity_date").between(lo, hi))
+    before = {r[0] for r in in_silver().select("activity_date").distinct().collect()}
     lk.write_silver(rebuilt, lake, only_written_dates=True)
-    silver = lk.read_silver(spark, lake).where(F.col("activity_date").between(lo, hi))
+    # Dates that no longer have rows aren't part of the overwrite.
+    gone = sorted(before - {r[0] for r in rebuilt.select("activity_date").distinct().collect()})
+    lk.empty_dates(spark, lake.silver, gone, lk.STORED_SILVER_SCHEMA)
+    for table in DAILY_GOLD_TABLES:
+        lk.empty_dates(spark, lake.gold(table), gone, lk.GOLD_SCHEMAS[table])
+    silver = in_silver()
     lk.write_gold(metrics.daily_active_users(silver, sort=False), lake, "gold_dau", only_written_dates=True)
     lk.write_gold(
         metrics.region_engagement(silver, sort=False), lake, "gold_region_engagement", only_written_dates=True

@@ -60,7 +60,6 @@ def archive_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = new_lake(spark, "archive_delta", create=False)
     delta = rows_since_mark(spark, tables_dir)
     incremental.archive_delta(delta, lake)
-    incremental.archive_delta(delta, lake)
     runs = [r[0] for r in delta.select("_ingestion_ts").distinct().collect()]
     return inc.archive_counts(incremental.read_archive(spark, lake), runs)
 
@@ -114,7 +113,7 @@ def incremental_vs_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = [("silver", lk.read_silver(spark, full), lk.read_silver(spark, step))]
     pairs += [(t, lk.read_gold(spark, full, t), lk.read_gold(spark, step, t)) for t in GOLD_TABLES]
     for name, a, b in pairs:
-        rows.append((name, a.count(), b.count(), incremental.compare_tables(a, b)))
+        rows.append((name, a.count(), b.count(), incremental.differing_rows(a, b, incremental.GOLD_KEYS.get(name, ()))))
     return spark.createDataFrame(
         rows, "table_name string, full_rows bigint, incremental_rows bigint, differing_rows bigint"
     )

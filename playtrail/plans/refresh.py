@@ -8,6 +8,7 @@ counted by a second pass or by reading it back.
 from __future__ import annotations
 
 import dataclasses
+import datetime as dt
 import logging
 import time
 from collections.abc import Sequence
@@ -194,7 +195,7 @@ def warehouse_publish(
             out.append(PublishResult(name, offered, "loaded", offered))
         except Exception as e:  # a failed table must not stop the others
             log.warning("warehouse load of %s failed: %s", name, e)
-            out.append(PublishResult(name, offered, "failed", 0, str(e)[:2000]))
+            out.append(PublishResult(name, offered, "failed", 0, str(e)))
     return out
 
 
@@ -230,13 +231,18 @@ def publish_validated(
 # Run log and the load mark.
 
 
+def _aware(t: dt.datetime) -> dt.datetime:
+    """A UTC time that says so; Spark would read it in the driver's own zone otherwise."""
+    return t if t.tzinfo else t.replace(tzinfo=dt.timezone.utc)
+
+
 def record_runs(spark: SparkSession, lake: Lake, results: Sequence[LayerResult]) -> DataFrame:
     """Append one run-log row per layer result; ids continue from the log's largest."""
     use_utc(spark)
     current = lk.read_run_log(spark, lake).agg(F.max("run_id").alias("m")).first()["m"]
     start = int(current or 0)
     rows = [
-        (start + i + 1, r.finished_at, r.layer, r.rows_processed, r.status, float(r.duration_sec), r.notes)
+        (start + i + 1, _aware(r.finished_at), r.layer, r.rows_processed, r.status, float(r.duration_sec), r.notes)
         for i, r in enumerate(results)
     ]
     appended = spark.createDataFrame(rows, RUN_LOG_SCHEMA)
@@ -304,7 +310,7 @@ def full_refresh(
         finish("gold", t0, sum(gold_counts.values()))
     except Exception as e:
         failed = LAYERS[len(layers)]
-        layers.append(LayerResult(failed, None, "failed", 0.0, clock(), str(e)[:8000]))
+        layers.append(LayerResult(failed, None, "failed", 0.0, clock(), str(e)))
         record_runs(spark, lake, layers)
         raise
 

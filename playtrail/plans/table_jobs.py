@@ -198,17 +198,16 @@ def reconcile_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def inject_defects(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Stored Silver turned into a dirty raw feed with known defect rates.
 
-    Each row's draws hash its file and row position, so repeated rows get
-    independent defects and the result never depends on the partitioning.
+    Each row's draws hash its values and its number among equal rows, so
+    repeated rows get independent defects and the result depends neither on
+    files nor on partitions.
     """
     from pyspark.sql import functions as F
 
     from playtrail.operators import synth
-    from playtrail.sources.tables import table_path
 
-    silver = spark.read.parquet(table_path(tables_dir, "activity_silver"))
-    identity = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
-    return synth.inject_defects(silver, seed=seed, identity=identity)
+    silver = synth.numbered_copies(read_table(spark, tables_dir, "activity_silver"))
+    return synth.inject_defects(silver, seed=seed, identity=[F.col(c) for c in silver.columns])
 
 
 def inject_duplicates(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
@@ -224,11 +223,9 @@ def inject_duplicates(spark: SparkSession, tables_dir: str, seed: int = 42) -> D
     from playtrail.schemas import RAW_COLUMNS
     from playtrail.session import new_work_dir
     from playtrail.sources.feed import write_feed_csv
-    from playtrail.sources.tables import table_path
 
-    feed = spark.read.parquet(table_path(tables_dir, "activity_feed"))
-    identity = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
-    out = synth.inject_duplicates(feed, seed=seed, identity=identity).select(*RAW_COLUMNS)
+    feed = synth.numbered_copies(read_table(spark, tables_dir, "activity_feed").select(*RAW_COLUMNS))
+    out = synth.inject_duplicates(feed, seed=seed, identity=[F.col(c) for c in feed.columns]).select(*RAW_COLUMNS)
     write_feed_csv(out, new_work_dir(spark, "inject_duplicates"))
     return out
 

@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,19 +50,38 @@ def csv_reader(spark: SparkSession):
     )
 
 
+def feed_headers(spark: SparkSession, files: Sequence[str]) -> dict[str, tuple[str, ...]]:
+    """The header of every CSV file; empty for files without lines.  Only first lines are read."""
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        return dict(zip(files, pool.map(lambda f: tuple(csv_reader(spark).csv(f).columns), files)))
+
+
 def read_feed_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read a header CSV feed (a file, a folder or a glob) with every column as text.
 
-    Empty fields arrive as NULL.  Raises ``MissingColumnsError`` when the
-    header lacks one of the seven raw columns.
+    Each file's columns bind by its own header, so files may order them
+    differently.  Empty fields arrive as NULL.  Raises ``MissingColumnsError``
+    when any file's header lacks one of the seven raw columns.
     """
     use_utc(spark)
     paths = [paths] if isinstance(paths, str) else list(paths)
-    df = csv_reader(spark).csv(paths)
-    missing = [c for c in RAW_COLUMNS if c not in df.columns]
-    if missing:
-        raise MissingColumnsError(f"feed header lacks {missing}")
-    extra = [c for c in df.columns if c not in RAW_COLUMNS]
+    files = [unquote(f) for f in spark.read.text(paths).inputFiles()]
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file, header in feed_headers(spark, files).items():
+        missing = [c for c in RAW_COLUMNS if c not in header]
+        if header and missing:
+            raise MissingColumnsError(f"the header of {file} lacks {missing}")
+        if header:
+            by_header.setdefault(header, []).append(file)
+    feed = spark.createDataFrame([], RAW_SCHEMA).withColumn("_source_file", F.lit(None).cast("string"))
+    groups = [_read_group(spark, header, group) for header, group in by_header.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), groups or [feed])
+
+
+def _read_group(spark: SparkSession, header: tuple[str, ...], files: list[str]) -> DataFrame:
+    """Files that share one header."""
+    df = csv_reader(spark).schema(", ".join(f"`{c}` string" for c in header)).csv(files)
+    extra = [F.col(f"`{c}`") for c in header if c not in RAW_COLUMNS]
     raw = [F.nullif(F.col(c), F.lit("")).alias(c) for c in RAW_COLUMNS]
     return df.select(*raw, *extra, F.col("_metadata.file_path").alias("_source_file"))
 

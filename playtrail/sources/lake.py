@@ -93,7 +93,7 @@ class Lake:
         return f"{self.root}/_checkpoints/{name}"
 
     def create(self, spark: SparkSession) -> "Lake":
-        """Lay down empty tables for a new lake, so every layer can be read at once."""
+        """Lay down the tables that are absent, empty, so every layer can be read at once.  Existing ones stay as they are."""
         empty = [
             (self.bronze, BRONZE_SCHEMA, None),
             (self.archive, BRONZE_SCHEMA, "_ingestion_ts"),
@@ -104,7 +104,7 @@ class Lake:
         ]
 
         def make(path, schema, part):
-            w = spark.createDataFrame([], schema).write.mode("overwrite")
+            w = spark.createDataFrame([], schema).write.mode("ignore")
             if part:
                 w = w.partitionBy(*([part] if isinstance(part, str) else part))
             w.parquet(path)
@@ -139,7 +139,7 @@ def read_silver(spark: SparkSession, lake: Lake, with_key: bool = False) -> Data
     return df.select(*cols)
 
 
-def write_silver(df: DataFrame, lake: Lake, mode: str = "overwrite", only_written_dates: bool = False) -> None:
+def write_silver(df: DataFrame, lake: Lake, mode: str = "overwrite", only_written_dates: bool = False) -> int:
     """Write Silver partitioned by date.
 
     ``rebalance`` by date lets adaptive execution size the write tasks: a
@@ -148,15 +148,32 @@ def write_silver(df: DataFrame, lake: Lake, mode: str = "overwrite", only_writte
     date without a single straggler.  With ``only_written_dates`` an
     overwrite replaces only the dates present in ``df`` (dynamic partition
     overwrite); otherwise it replaces the whole table.
+
+    Returns the rows written, observed in the writing stage itself.
     """
+    obs = Observation("silver_rows")
     (
         df.select(*SILVER_COLUMNS, "_row_key")
         .hint("rebalance", *lake.silver_partitions)
+        .observe(obs, F.count(F.lit(1)).alias("rows"))
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic" if only_written_dates else "static")
         .partitionBy(*lake.silver_partitions)
         .parquet(lake.silver)
     )
+    return rows_observed(obs)
+
+
+def rows_observed(obs: Observation) -> int:
+    """The observed ``rows``; an input known to be empty is planned without the observing node, and has none."""
+    return int(obs.get.get("rows", 0))
+
+
+def empty_dates(spark: SparkSession, path: str, dates: list, schema: str | StructType) -> None:
+    """Leave the given date partitions of a table without rows."""
+    columns = [c for c in spark.createDataFrame([], schema).columns if c != "activity_date"]
+    for day in dates:
+        spark.createDataFrame([], schema).select(*columns).write.mode("overwrite").parquet(f"{path}/activity_date={day}")
 
 
 def read_gold(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
@@ -194,11 +211,7 @@ def write_gold(df: DataFrame, lake: Lake, table: str, only_written_dates: bool =
             "partitionOverwriteMode", "dynamic" if only_written_dates else "static"
         )
     w.parquet(lake.gold(table))
-    try:
-        return int(obs.get["rows"])
-    except Exception:
-        # An empty input can be planned without the observing node; nothing was written.
-        return 0
+    return rows_observed(obs)
 
 
 def read_marks(spark: SparkSession, lake: Lake) -> DataFrame:

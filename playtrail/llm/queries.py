@@ -38,7 +38,8 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rule and verdict for every page's url."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
-    return url_rules.judge_urls(read_table(spark, tables_dir, "pages"), rules).select("row.page_id", "host", "path", "rule", "verdict")
+    urls = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    return url_rules.judge_urls(urls, rules).select("row.page_id", "host", "path", "rule", "verdict")
 
 
 def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:

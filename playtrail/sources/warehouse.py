@@ -38,7 +38,7 @@ class ParquetWarehouse:
         rows.write.mode("overwrite").option("partitionOverwriteMode", how).partitionBy("_load").parquet(self.table_path(table))
 
     def read(self, spark: SparkSession, table: str, schema: str) -> DataFrame:
-        return read_or_empty(spark, self.table_path(table), schema)
+        return read_or_empty(spark, self.table_path(table), schema).drop("_load")
 
 
 @dataclass

@@ -2,7 +2,10 @@
 
     python -m playtrail.cli full-refresh --landing 's3a://b/landing/*.csv' --lake s3a://b/lake \\
         --rules s3a://b/ref/column_rules.parquet [--jdbc-url jdbc:postgresql://h/db --jdbc-user u]
-    python -m playtrail.cli incremental --lake s3a://b/lake
+    python -m playtrail.cli silver --lake s3a://b/lake
+    python -m playtrail.cli gold --lake s3a://b/lake
+    python -m playtrail.cli publish --lake s3a://b/lake --rules ... --jdbc-url ...
+    python -m playtrail.cli incremental --lake s3a://b/lake [--rules ... --jdbc-url ... to publish, too]
     python -m playtrail.cli catch-up --lake s3a://b/lake
     python -m playtrail.cli ingest --landing 's3a://b/landing/*' --lake s3a://b/lake [--to-gold]
     python -m playtrail.cli compact --lake s3a://b/lake [--date 2026-07-01 ...]
@@ -54,6 +57,14 @@ def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def _warehouse_options(parser: argparse.ArgumentParser, required: bool) -> None:
+    parser.add_argument("--rules", required=required, help="Parquet table of warehouse column rules")
+    parser.add_argument("--warehouse-dir")
+    parser.add_argument("--jdbc-url")
+    parser.add_argument("--jdbc-user")
+    parser.add_argument("--jdbc-password-env", default="PLAYTRAIL_JDBC_PASSWORD")
+
+
 def _warehouse(args):
     from playtrail.sources.warehouse import JdbcWarehouse, ParquetWarehouse
 
@@ -71,13 +82,15 @@ def main(argv: list[str] | None = None) -> None:
     full = sub.add_parser("full-refresh", help="rebuild Bronze, Silver, Gold from the feed and publish")
     full.add_argument("--landing", required=True, nargs="+")
     full.add_argument("--lake", required=True)
-    full.add_argument("--rules", required=True, help="Parquet table of warehouse column rules")
-    full.add_argument("--warehouse-dir")
-    full.add_argument("--jdbc-url")
-    full.add_argument("--jdbc-user")
-    full.add_argument("--jdbc-password-env", default="PLAYTRAIL_JDBC_PASSWORD")
+    _warehouse_options(full, required=True)
+    for layer, what in (("silver", "clean stored Bronze into Silver"), ("gold", "build the Gold tables from stored Silver")):
+        sub.add_parser(layer, help=what).add_argument("--lake", required=True)
+    pub = sub.add_parser("publish", help="replace the warehouse's rows with the stored Gold tables")
+    pub.add_argument("--lake", required=True)
+    _warehouse_options(pub, required=True)
     inc = sub.add_parser("incremental", help="load Bronze rows after the saved mark")
     inc.add_argument("--lake", required=True)
+    _warehouse_options(inc, required=False)
     cat = sub.add_parser("catch-up", help="load remaining ingestion runs one at a time")
     cat.add_argument("--lake", required=True)
     ing = sub.add_parser("ingest", help="stream newly landed feed files into Bronze, then stop")
@@ -88,6 +101,9 @@ def main(argv: list[str] | None = None) -> None:
     comp.add_argument("--lake", required=True)
     comp.add_argument("--date", action="append", default=None)
     args = parser.parse_args(argv)
+    publishes = args.command == "publish" or (args.command == "incremental" and bool(args.rules or args.warehouse_dir or args.jdbc_url))
+    if publishes and not (args.rules and (args.warehouse_dir or args.jdbc_url)):
+        parser.error("publishing needs --rules, and --warehouse-dir or --jdbc-url")
 
     spark = SparkSession.builder.appName(f"playtrail-{args.command}").getOrCreate()
     apply_settings(spark, cluster_settings())
@@ -97,13 +113,24 @@ def main(argv: list[str] | None = None) -> None:
         spark.sparkContext.setCheckpointDir(f"{args.lake.rstrip('/')}/_work")
 
     from playtrail.plans import incremental, refresh
-    from playtrail.sources.lake import Lake, read_bronze
+    from playtrail.schemas import GOLD_TABLES
+    from playtrail.sources.lake import Lake, read_bronze, read_gold, read_silver
 
     lake = Lake(args.lake)
     if args.command == "full-refresh":
         rules = spark.read.parquet(args.rules)
         report = refresh.full_refresh(spark, args.landing, lake, rules, _warehouse(args))
         out = [{"layer": r.layer, "rows_processed": r.rows_processed, "status": r.status} for r in report.layers]
+    elif args.command == "silver":
+        out = vars(refresh.silver_build(spark, read_bronze(spark, lake), lake))
+    elif args.command == "gold":
+        out = refresh.gold_build(spark, read_silver(spark, lake), lake)
+    elif args.command == "publish":
+        gold = {t: read_gold(spark, lake, t) for t in GOLD_TABLES}
+        out = [vars(r) for r in refresh.warehouse_publish(spark, gold, spark.read.parquet(args.rules), _warehouse(args))]
+    elif publishes:
+        rules = spark.read.parquet(args.rules)
+        out = [vars(r) for r in incremental.refresh_and_publish(spark, read_bronze(spark, lake), lake, rules, _warehouse(args))]
     elif args.command == "incremental":
         res = incremental.incremental_refresh(spark, read_bronze(spark, lake), lake)
         out = {"new_rows": res.new_rows, "new_mark": res.new_mark}

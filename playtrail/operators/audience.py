@@ -1,4 +1,4 @@
-"""How many users stay: rolling active users and weekly retention, over Silver."""
+"""How many users stay, and for how long: rolling active users, weekly retention and sessions, over Silver."""
 
 from __future__ import annotations
 
@@ -49,6 +49,22 @@ def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sized.withColumn("retention_pct", ratio_hundredths("active_users", "cohort_users", 100)).orderBy("cohort_week", "weeks_since")
 
 
+def user_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each user's visits: events at most ``gap_minutes`` after the one before belong to the same session.
+
+    Events are added up per user, time and title first, so copies don't reach the sort.
+    """
+    silver = read_table(spark, tables_dir, "activity_silver").where("user_id is not null")
+    moments = silver.groupBy("user_id", "event_ts", "content_id").agg(F.count("*").alias("n"), F.sum("watch_time").alias("watched"))
+    own = Window.partitionBy("user_id").orderBy("event_ts")
+    last_end = F.lag("event_ts").over(own) + F.make_dt_interval(mins=F.lit(gap_minutes))
+    begins = moments.withColumn("begin", F.when(last_end.isNull() | (F.col("event_ts") > last_end), F.col("event_ts")))
+    return begins.withColumn("session_start", F.max("begin").over(own)).groupBy("user_id", "session_start").agg(
+        F.max("event_ts").alias("session_end"), F.sum("n").alias("events"), F.sum("watched").alias("total_watch_time"),
+        F.count_distinct("content_id").alias("titles"),
+    )
+
+
 ROLLING_ACTIVE_USERS_SQL = """
 SELECT d.activity_date,
   count(DISTINCT s.user_id) FILTER (s.activity_date = d.activity_date) AS daily_users,
@@ -67,3 +83,12 @@ SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_since, c
   CAST(((20000 * count(*) + cohort_users) // (2 * cohort_users)) / 100.0 AS DECIMAL(38, 2)) AS retention_pct
 FROM w JOIN f USING (user_id) JOIN n USING (cohort_week) GROUP BY cohort_week, week, cohort_users
 """
+
+USER_SESSIONS_SQL = """
+WITH e AS (SELECT *, lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts) AS before FROM activity_silver WHERE user_id IS NOT NULL),
+s AS (SELECT *, count(*) FILTER (before IS NULL OR event_ts > before + INTERVAL 30 MINUTE)
+        OVER (PARTITION BY user_id ORDER BY event_ts RANGE UNBOUNDED PRECEDING) AS session FROM e)
+SELECT user_id, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*) AS events,
+  sum(watch_time) AS total_watch_time, count(DISTINCT content_id) AS titles
+FROM s GROUP BY user_id, session
+"""

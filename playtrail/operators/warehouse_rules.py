@@ -4,7 +4,7 @@ The rules table holds one row per declared warehouse column (NOT NULL, a
 maximum length in characters, a place in the primary key).  It is metadata
 whose size is the number of declared columns, so it is read on the driver to
 build the check expressions; the checks themselves run as one aggregation
-pass per table plus one grouped pass for the key.
+pass per table.
 """
 
 from __future__ import annotations
@@ -15,9 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtrail.session import reliable_checkpoint
-
 from playtrail.operators import cleaning, metrics
+from playtrail.session import stored
 
 RULE_NOT_NULL = "not_null"
 RULE_MAX_LENGTH = "max_length"
@@ -67,27 +66,18 @@ def table_contract(tables: dict[str, DataFrame], column_rules: DataFrame) -> Dat
         checks: list[tuple[str, str, Column]] = []
         checks += [(RULE_NOT_NULL, c, F.count_if(F.col(c).isNull())) for c in r.not_null]
         checks += [(RULE_MAX_LENGTH, c, F.count_if(_too_long(c, n))) for c, n in r.max_length.items()]
-        if checks:
-            wide = df.agg(*[agg.alias(f"c{i}") for i, (_, _, agg) in enumerate(checks)])
+        # Counted per key value first, so that one pass serves the row rules and the key.
+        keyed = df.groupBy(*r.key).agg(F.count(F.lit(1)).alias("n"), *[agg.alias(f"c{i}") for i, (_, _, agg) in enumerate(checks)])
+        found = [(rule, col, F.col(f"c{i}")) for i, (rule, col, _) in enumerate(checks)]
+        if r.key:
+            found.append((RULE_PRIMARY_KEY, ",".join(r.key), F.when(F.col("n") > 1, F.col("n"))))
+        if found:
+            totals = keyed.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(f"v{i}") for i, (_, _, n) in enumerate(found)])
             structs = [
-                F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"), F.col(f"c{i}").cast("bigint").alias("violations"))
-                for i, (rule, col, _) in enumerate(checks)
+                F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"), F.col(f"v{i}").alias("violations"))
+                for i, (rule, col, _) in enumerate(found)
             ]
-            parts.append(wide.select(F.lit(name).alias("table_name"), F.inline(F.array(*structs))))
-        if r.key:
-            dupes = (
-                df.groupBy(*r.key)
-                .agg(F.count(F.lit(1)).alias("n"))
-                .agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("bigint").alias("violations"))
-            )
-            parts.append(
-                dupes.select(
-                    F.lit(name).alias("table_name"),
-                    F.lit(RULE_PRIMARY_KEY).alias("rule"),
-                    F.lit(",".join(r.key)).alias("column_name"),
-                    "violations",
-                )
-            )
+            parts.append(totals.select(F.lit(name).alias("table_name"), F.inline(F.array(*structs))))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -123,10 +113,10 @@ def reconcile_layers(bronze: DataFrame) -> DataFrame:
 
     ``rows_accounted`` compares input rows with the four cleaning outcomes;
     the other checks compare Silver's row count with the events summed over
-    each metric.  Silver is cut from its lineage with a reliable checkpoint
-    so the metrics do not repeat the cleaning.
+    each metric.  Silver is stored once, so the metrics don't repeat the
+    cleaning and read only their own columns.
     """
-    silver = reliable_checkpoint(cleaning.clean(bronze))
+    silver = stored(cleaning.clean(bronze), "reconciled-silver")
     q = cleaning.quality_counts(bronze)
     silver_rows = silver.agg(F.count(F.lit(1)).alias("v"))
     parts = [

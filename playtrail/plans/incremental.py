@@ -23,6 +23,9 @@ next run repeats the batch harmlessly.
 from __future__ import annotations
 
 import dataclasses
+import datetime as dt
+import time
+import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
@@ -172,6 +175,28 @@ def incremental_refresh(
     return IncrementalResult(n, top, result.silver_added, result.touched)
 
 
+def refresh_and_publish(
+    spark: SparkSession, bronze: DataFrame, lake: Lake, column_rules: DataFrame, warehouse, marks: DataFrame | None = None, clock: Clock = utc_now
+) -> list[refresh.PublishResult]:
+    """Load new Bronze rows, then replace the warehouse's rows with the refreshed Gold tables.
+
+    The warehouse is published even without new rows, which makes good a table
+    whose load failed earlier.  A table that fails keeps its previous rows and
+    undoes neither the refresh nor its mark.  Both steps go to the run log.
+    """
+    begin = time.time()
+    try:
+        loaded = incremental_refresh(spark, bronze, lake, marks=marks, clock=clock)
+    except Exception as e:
+        refresh.record_runs(spark, lake, [refresh.LayerResult("incremental", None, "failed", time.time() - begin, clock(), str(e))])
+        raise
+    load = refresh.LayerResult("incremental", loaded.new_rows, "success", time.time() - begin, clock())
+    begin = time.time()
+    published = refresh.warehouse_publish(spark, {t: lk.read_gold(spark, lake, t) for t in GOLD_TABLES}, column_rules, warehouse)
+    refresh.record_runs(spark, lake, [load, refresh.publish_result(published, time.time() - begin, clock())])
+    return published
+
+
 def build_as_of(spark: SparkSession, bronze: DataFrame, lake: Lake, mark: str, archive: bool = True) -> None:
     """Build Silver and Gold (and the archive) from the Bronze rows at or before ``mark``.
 
@@ -285,6 +310,7 @@ def backfill_dates(spark: SparkSession, bronze: DataFrame, lake: Lake, from_date
     rebuilt ``gold_dau`` rows.
     """
     use_utc(spark)
+    lk.restore_interrupted(spark, lake)
     lo, hi = F.lit(str(from_date)).cast("date"), F.lit(str(to_date)).cast("date")
     in_range = F.to_date(cleaning.parse_event_time("timestamp")).between(lo, hi)
     rebuilt = cleaning.clean(bronze.where(in_range), keep_row_key=True)
@@ -304,23 +330,40 @@ def backfill_dates(spark: SparkSession, bronze: DataFrame, lake: Lake, from_date
     return lk.read_gold(spark, lake, "gold_dau").where(F.col("activity_date").between(lo, hi))
 
 
-def compact_silver(spark: SparkSession, lake: Lake, dates: list | None = None) -> int:
-    """Rewrite Silver date partitions that appends have split into many small files.
+def compact_silver(spark: SparkSession, lake: Lake, dates: list | None = None, max_files: int = 4) -> int:
+    """Rewrite Silver date partitions into at most ``max_files`` files each.
 
-    The rows of the chosen dates (all dates by default) are checkpointed to
-    the shared checkpoint folder first, so the rewrite never overwrites the
-    files it reads; a dynamic partition overwrite then replaces exactly those
-    dates, rebalanced into few files each.  Rows are unchanged.  Returns the
-    number of rows rewritten.
+    The rows of the chosen dates (all dates by default) are copied within the
+    lake first; a dynamic partition overwrite then replaces exactly those
+    dates.  If that breaks off, the next call adds what is missing from the
+    copy.  Rows are unchanged.  Returns the number of rows rewritten.
     """
     use_utc(spark)
+    lk.restore_interrupted(spark, lake)
     silver = lk.read_silver(spark, lake, with_key=True)
     if dates is not None:
-        if not dates:
-            return 0
         silver = silver.where(F.col("activity_date").isin(dates))
-    snapshot = reliable_checkpoint(silver)
-    rows = snapshot.count()
-    if rows:
-        lk.write_silver(snapshot, lake, only_written_dates=True)
+    if dates == [] or silver.isEmpty():
+        return 0
+    path = f"{lake.root}/compaction/{uuid.uuid4().hex}"
+    silver.write.parquet(path)
+    lk.log_copy(spark, lake, path, False)
+    rows = lk.write_silver(spark.read.schema(silver.schema).parquet(path), lake, only_written_dates=True, max_files=max_files)
+    lk.log_copy(spark, lake, path, True)
+    silver.limit(0).write.mode("overwrite").parquet(path)  # the copy is no longer needed
     return rows
+
+
+def files_per_date(spark: SparkSession, lake: Lake) -> dict:
+    """How many files hold each date's Silver rows; the most in any one folder, if a date has several."""
+    files = lk.read_silver(spark, lake).select(*lake.silver_partitions, F.input_file_name().alias("file"))
+    per_folder = files.groupBy(*lake.silver_partitions).agg(F.count_distinct("file").alias("files"))
+    return {r[0]: r[1] for r in per_folder.groupBy("activity_date").agg(F.max("files")).collect()}
+
+
+def compact_fragmented(spark: SparkSession, lake: Lake, max_files: int = 4) -> list[tuple[dt.date, int, int]]:
+    """Compact the dates held in more than ``max_files`` files; returns each with its files before and after."""
+    before = {day: n for day, n in files_per_date(spark, lake).items() if n > max_files}
+    compact_silver(spark, lake, sorted(before), max_files)
+    after = files_per_date(spark, lake) if before else {}
+    return [(day, before[day], after[day]) for day in sorted(before)]

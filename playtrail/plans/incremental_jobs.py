@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from playtrail.operators import incremental as inc
 from playtrail.operators.cleaning import cleaned_sql
 from playtrail.plans import incremental, refresh
-from playtrail.plans.lake_jobs import new_lake
+from playtrail.plans.lake_jobs import new_lake, publish_report
 from playtrail.schemas import GOLD_TABLES
 from playtrail.sources import lake as lk
 from playtrail.sources.feed import iso_text, utc_now
 from playtrail.sources.tables import read_table
+from playtrail.sources.warehouse import ParquetWarehouse
 
 BACKFILL_FROM = dt.date(2026, 7, 1)
 BACKFILL_TO = dt.date(2026, 7, 7)
@@ -55,8 +56,7 @@ def advance_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive the delta, then archive it again as a replay would, and report rows per
-    archived run: the second write replaces each run's partition instead of adding to it."""
+    """Archive the delta and report the rows of each archived run."""
     lake = new_lake(spark, "archive_delta", create=False)
     delta = rows_since_mark(spark, tables_dir)
     incremental.archive_delta(delta, lake)
@@ -80,6 +80,13 @@ def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([(res.new_rows, res.new_mark)], "new_rows bigint, new_mark string")
 
 
+def incremental_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From a lake built up to the saved mark, load the rest of Bronze and publish Gold."""
+    lake, bronze, marks, _ = _lake_at_mark(spark, tables_dir, "incremental_publish")
+    rules = read_table(spark, tables_dir, "column_rules")
+    return publish_report(spark, incremental.refresh_and_publish(spark, bronze, lake, rules, ParquetWarehouse(f"{lake.root}/warehouse"), marks))
+
+
 def replay_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the last run at or before the saved mark on a lake built up to the mark."""
     lake, bronze, _, mark = _lake_at_mark(spark, tables_dir, "replay_batch")

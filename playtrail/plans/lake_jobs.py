@@ -53,6 +53,11 @@ def warehouse_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "column_rules"),
         ParquetWarehouse(f"{lake.root}/warehouse"),
     )
+    return publish_report(spark, results)
+
+
+def publish_report(spark: SparkSession, results: list[refresh.PublishResult]) -> DataFrame:
+    """One row per published table."""
     return spark.createDataFrame(
         [(r.table_name, r.rows_offered, r.status, r.rows_loaded) for r in results],
         "table_name string, rows_offered bigint, status string, rows_loaded bigint",

@@ -110,6 +110,7 @@ def silver_build(spark: SparkSession, bronze: DataFrame, lake: Lake, clock: Cloc
     lake's ``state/silver_counts`` table with the build time and returned.
     """
     use_utc(spark)
+    lk.restore_interrupted(spark, lake)
     silver, obs = observed_cleaning(bronze)
     lk.write_silver(silver, lake)
     counts = _silver_counts(obs)
@@ -199,6 +200,13 @@ def warehouse_publish(
     return out
 
 
+def publish_result(published: Sequence[PublishResult], seconds: float, finished_at: dt.datetime) -> LayerResult:
+    """The run-log entry of a publish: a warning that names the tables that failed, if any."""
+    failed = [p.table_name for p in published if p.status != "loaded"]
+    notes = f"failed tables: {', '.join(failed)}" if failed else None
+    return LayerResult("warehouse", sum(p.rows_loaded for p in published), "warning" if failed else "success", seconds, finished_at, notes)
+
+
 def publish_validated(
     spark: SparkSession, tables: dict[str, DataFrame], column_rules: DataFrame, warehouse, quarantine_path: str
 ) -> list[tuple[str, int, int]]:
@@ -318,14 +326,7 @@ def full_refresh(
     if warehouse is not None:
         gold = {name: lk.read_gold(spark, lake, name) for name in GOLD_TABLES}
         publish = warehouse_publish(spark, gold, column_rules, warehouse)
-        failed = [p.table_name for p in publish if p.status != "loaded"]
-        finish(
-            "warehouse",
-            t0,
-            sum(p.rows_loaded for p in publish),
-            "warning" if failed else "success",
-            f"failed tables: {', '.join(failed)}" if failed else None,
-        )
+        layers.append(publish_result(publish, time.time() - t0, clock()))
     else:
         finish("warehouse", t0, 0, "warning", "no warehouse configured")
     run_rows = record_runs(spark, lake, layers)

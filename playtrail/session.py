@@ -50,6 +50,18 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/playtrail/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df, name: str):
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage: later steps survive the loss of executors without
+    working anything out again, and every reader sees the same rows and reads
+    only the columns it needs.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_session(app: str = "playtrail", cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session for tests and command-line runs."""
     spark = (

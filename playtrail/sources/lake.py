@@ -9,6 +9,7 @@ One root folder (any Hadoop file system URI) holds
                        hidden ``_row_key`` of the raw row it came from
 - ``gold/<table>/``    the four Gold tables; daily ones partitioned by date
 - ``state/load_mark/`` checkpoint history of the incremental load
+- ``state/compaction/`` copies that Silver rewrites can be completed from
 - ``run_log/``         one row per layer run
 - ``quarantine/``      rejected raw rows and rows refused by the warehouse
 """
@@ -20,7 +21,6 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from playtrail.schemas import (
@@ -139,7 +139,9 @@ def read_silver(spark: SparkSession, lake: Lake, with_key: bool = False) -> Data
     return df.select(*cols)
 
 
-def write_silver(df: DataFrame, lake: Lake, mode: str = "overwrite", only_written_dates: bool = False) -> int:
+def write_silver(
+    df: DataFrame, lake: Lake, mode: str = "overwrite", only_written_dates: bool = False, max_files: int | None = None
+) -> int:
     """Write Silver partitioned by date.
 
     ``rebalance`` by date lets adaptive execution size the write tasks: a
@@ -147,15 +149,20 @@ def write_silver(df: DataFrame, lake: Lake, mode: str = "overwrite", only_writte
     one, and small dates are merged, so the file count stays near one per
     date without a single straggler.  With ``only_written_dates`` an
     overwrite replaces only the dates present in ``df`` (dynamic partition
-    overwrite); otherwise it replaces the whole table.
+    overwrite); otherwise it replaces the whole table.  ``max_files`` bounds
+    the files per date instead: rows are dealt to that many tasks per date.
 
     Returns the rows written, observed in the writing stage itself.
     """
     obs = Observation("silver_rows")
+    rows = df.select(*SILVER_COLUMNS, "_row_key")
+    if max_files is None:
+        rows = rows.hint("rebalance", *lake.silver_partitions)
+    else:
+        share = F.pmod(F.spark_partition_id(), F.lit(max_files))
+        rows = rows.withColumn("_share", share).repartition(*lake.silver_partitions, "_share").drop("_share")
     (
-        df.select(*SILVER_COLUMNS, "_row_key")
-        .hint("rebalance", *lake.silver_partitions)
-        .observe(obs, F.count(F.lit(1)).alias("rows"))
+        rows.observe(obs, F.count(F.lit(1)).alias("rows"))
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic" if only_written_dates else "static")
         .partitionBy(*lake.silver_partitions)
@@ -164,6 +171,26 @@ def write_silver(df: DataFrame, lake: Lake, mode: str = "overwrite", only_writte
     return rows_observed(obs)
 
 
+COMPACTION_SCHEMA = "path string, done boolean"
+
+
+def log_copy(spark: SparkSession, lake: Lake, path: str, done: bool) -> None:
+    spark.createDataFrame([(path, done)], COMPACTION_SCHEMA).write.mode("append").parquet(f"{lake.root}/state/compaction")
+
+
+def restore_interrupted(spark: SparkSession, lake: Lake) -> None:
+    """Add the rows that a rewrite which broke off left out of Silver, from the copy it made first.
+
+    Jobs that replace Silver rows call this before they start, so that no old copy is left to restore afterwards.
+    """
+    log = read_or_empty(spark, f"{lake.root}/state/compaction", COMPACTION_SCHEMA)
+    for row in log.groupBy("path").agg(F.bool_or("done").alias("done")).where("not done").collect():
+        copy = spark.read.schema(STORED_SILVER_SCHEMA).parquet(row["path"])
+        there = read_silver(spark, lake, with_key=True).select("activity_date", "_row_key")
+        write_silver(copy.join(there, ["activity_date", "_row_key"], "left_anti"), lake, mode="append")
+        log_copy(spark, lake, row["path"], True)
+
+
 def rows_observed(obs: Observation) -> int:
     """The observed ``rows``; an input known to be empty is planned without the observing node, and has none."""
     return int(obs.get.get("rows", 0))

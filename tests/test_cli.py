@@ -3,11 +3,14 @@
 import json
 import tempfile
 
+import pytest
+
 from playtrail import cli
+from playtrail.schemas import BRONZE_SCHEMA
 from playtrail.sources import lake as lk
 from playtrail.sources.feed import write_feed_csv
 from playtrail.sources.lake import Lake
-from tests.rows import raw_df
+from tests.rows import GOLDEN, bronze_rows, raw_df
 
 
 def test_full_refresh_then_incremental_and_compact(spark, sf01, capsys):
@@ -26,6 +29,28 @@ def test_full_refresh_then_incremental_and_compact(spark, sf01, capsys):
     assert lk.read_silver(spark, Lake(f"{d}/lake")).count() == 7
 
 
+def test_single_layers_and_publishing(spark, sf01, capsys):
+    d = tempfile.mkdtemp(prefix="playtrail-cli-")
+    lake = Lake(f"{d}/lake")
+    spark.createDataFrame(bronze_rows(GOLDEN, "2024-01-09T00:00:00"), BRONZE_SCHEMA).write.parquet(lake.bronze)
+    to = ["--lake", lake.root, "--rules", f"{sf01}/column_rules.parquet", "--warehouse-dir", f"{d}/wh"]
+
+    def run(*args):
+        cli.main(list(args))
+        return json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+
+    assert run("silver", "--lake", lake.root)["clean_rows"] == 7
+    counts = run("gold", "--lake", lake.root)
+    published = run("publish", *to)
+    assert {r["table_name"]: r["rows_offered"] for r in published} == counts
+    # All of Bronze is new to the incremental load, which finds every row in Silver.
+    assert run("incremental", *to) == published == run("incremental", *to)
+    log = lk.read_run_log(spark, lake).orderBy("run_id").collect()
+    assert [(r["layer"], r["rows_processed"]) for r in log if r["layer"] == "incremental"] == [("incremental", len(GOLDEN)), ("incremental", 0)]
+    with pytest.raises(SystemExit):
+        cli.main(["incremental", "--lake", lake.root, "--warehouse-dir", f"{d}/wh"])
+
+
 def test_cluster_settings_size_partitions():
     s = cli.cluster_settings()
     assert s["spark.sql.adaptive.enabled"] == "true"

@@ -171,6 +171,27 @@ def test_compaction_keeps_rows_and_cuts_files(spark):
     assert files_after <= files_before
 
 
+def test_only_fragmented_dates_are_compacted_and_a_broken_rewrite_is_completed(spark):
+    lake = new_lake(spark)
+    rows = cleaning.clean(bronze_of(spark, [B1, B2]), keep_row_key=True)
+    old = dt.date(2024, 1, 2)
+    for i in range(5):
+        part = rows.withColumn("_row_key", F.concat("_row_key", F.lit(str(i))))
+        lk.write_silver(part if i == 0 else part.where(F.col("activity_date") != F.lit(old)), lake, mode="append")
+    before = spark_rows(lk.read_silver(spark, lake, with_key=True))
+    done = incremental.compact_fragmented(spark, lake)
+    assert [(day, n) for day, n, _ in done] == [(dt.date(2024, 1, 5), 5), (dt.date(2024, 1, 6), 5)]
+    assert all(n <= 4 for _, _, n in done)
+    assert incremental.compact_fragmented(spark, lake) == []
+    assert_same_rows(spark_rows(lk.read_silver(spark, lake, with_key=True)), before)
+    # As if a rewrite had copied the rows and then lost a date.
+    lk.read_silver(spark, lake, with_key=True).write.parquet(f"{lake.root}/copy")
+    lk.log_copy(spark, lake, f"{lake.root}/copy", False)
+    lk.empty_dates(spark, lake.silver, [old], lk.STORED_SILVER_SCHEMA)
+    assert incremental.compact_fragmented(spark, lake) == []
+    assert_same_rows(spark_rows(lk.read_silver(spark, lake, with_key=True)), before)
+
+
 def test_advance_mark_query_appends_the_greatest_new_time(spark, sf01):
     from playtrail.plans import incremental_jobs
 

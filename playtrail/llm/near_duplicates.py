@@ -1,7 +1,8 @@
 """Near-duplicate groups by min-max hashing.
 
-A document is the set of its two-word shingles, and two documents are linked if
-they share at least 80 % of their joint shingles.  The steps are:
+A document is the set of its shingles, runs of ``width`` words (five unless told
+otherwise), and two documents are linked if they share at least 80 % of their
+joint shingles.  A text with fewer words is one shingle.  The steps are:
 
 1. One hash evaluation per shingle and permutation gives two signature values,
    the minimum and the maximum.  Five values make a band.  Documents with equal
@@ -27,6 +28,7 @@ smallest id.  An empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -49,14 +51,18 @@ BAND_SEED = np.arange(1, BANDS + 1, dtype=np.uint64) * SECOND
 LEAST_ESTIMATE = 0.66
 
 
-def shingles(text: bytes | None) -> np.ndarray:
-    """The distinct two-word shingles of a text as sorted 64-bit hashes."""
+def shingles(text: bytes | None, width: int) -> np.ndarray:
+    """The distinct shingles of a text as sorted 64-bit hashes."""
     words = (text or b"").lower().split()
     if not words:
         return np.zeros(0, np.uint64)
     h = np.array([xxhash.xxh3_64_intdigest(w) for w in words], np.uint64)
-    pairs = h[:-1] * FIRST + (h[1:] ^ (h[1:] >> np.uint64(31))) * SECOND if len(h) > 1 else h * BAND_MIX[0]
-    return np.unique(pairs ^ (pairs >> np.uint64(29)))
+    turned = (h ^ (h >> np.uint64(31))) * SECOND
+    last = max(0, len(h) - width)
+    runs = h[: last + 1]
+    for i in range(1, min(width, len(h))):
+        runs = runs * FIRST + turned[i : last + 1 + i]
+    return np.unique(runs ^ (runs >> np.uint64(29)))
 
 
 def signature(values: np.ndarray) -> tuple[np.ndarray, bytes]:
@@ -71,8 +77,8 @@ def signature(values: np.ndarray) -> tuple[np.ndarray, bytes]:
     return (keys ^ (keys >> np.uint64(32))).view(np.int64), (both >> np.uint64(8)).astype(np.uint8).tobytes()
 
 
-def features(text: bytes | None) -> tuple:
-    values = shingles(text)
+def features(text: bytes | None, width: int) -> tuple:
+    values = shingles(text, width)
     if not len(values):
         return 0, None, None, None
     keys, sketch = signature(values)
@@ -100,9 +106,9 @@ def similar_sketches(sketches: list[bytes]) -> Iterator[tuple[int, int]]:
     return forest(len(table), lambda i, rest: (table[rest] == table[i]).sum(1) >= least)
 
 
-def similar_texts(texts: list[bytes]) -> Iterator[tuple[int, int]]:
+def similar_texts(texts: list[bytes], width: int) -> Iterator[tuple[int, int]]:
     """Pairs that share 80 % of their joint shingles, on full sets."""
-    sets = [shingles(t) for t in texts]
+    sets = [shingles(t, width) for t in texts]
     sizes = np.array([len(s) for s in sets])
     starts = np.r_[0, np.cumsum(sizes)]
     values, codes = np.unique(np.concatenate(sets), return_inverse=True)
@@ -183,7 +189,9 @@ def likely(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
     return found.where(F.getbit("marks", bit(rows[column])) == 1).select(rows["*"])
 
 
-def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", bucket_docs: int = 4000, family_shingles: int = 4_000_000) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, text: str = "text", key: str = "doc_id", width: int = 5, bucket_docs: int = 4000, family_shingles: int = 4_000_000
+) -> DataFrame:
     """Group documents that are near duplicates.
 
     Returns ``key``, ``text_hash`` (with the key it finds the document's row
@@ -193,7 +201,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", bu
     slim = docs.select(docs[key].cast("long").alias("id"), docs[text].cast("string").alias("text"))
     slim = slim.withColumn("text_hash", F.xxhash64("text"))
     rows = stored(
-        with_text_results(slim, "text", features, "n long, print binary, keys array<long>, sketch binary", ["id", "text_hash"])
+        with_text_results(slim, "text", partial(features, width=width), "n long, print binary, keys array<long>, sketch binary", ["id", "text_hash"])
         .select("row.*", "n", "print", "keys", "sketch").withColumn("node", F.monotonically_increasing_id()),
         "shingle-features",
     )
@@ -210,7 +218,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", bu
     texts = slim.select(F.col("id").alias("text_id"), "text_hash", F.col("text").cast("binary").alias("text"))
     texts = likely(texts, "text_hash", members)
     full = cells.join(texts, (cells["text_hash"] == texts["text_hash"]) & cells["id"].eqNullSafe(texts["text_id"]))
-    groups = connected_components(linked_within(full.select("cell", "node", "text"), "text", similar_texts))
+    groups = connected_components(linked_within(full.select("cell", "node", "text"), "text", partial(similar_texts, width=width)))
 
     labels = first.join(groups, "node", "left").select("print", F.coalesce("component", "node").alias("component"))
     labelled = rows.select("id", "text_hash", "n", "print", "node").join(labels, "print", "left").withColumn("component", F.coalesce("component", "node"))

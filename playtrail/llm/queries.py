@@ -53,8 +53,8 @@ def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The near-duplicate group of every document."""
-    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents")).select("doc_id", "n_shingles", "component_id", "kept")
+    """The near-duplicate group of every document, by shared word pairs."""
+    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"), width=2).select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

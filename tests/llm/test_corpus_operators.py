@@ -59,13 +59,13 @@ def test_benchmark_hit_query(spark, sf01):
         assert tuple(r)[1:] == (n_words, n_hit, len(found), digest, n_hit > 0)
 
 
-def shingle_set(text):
+def shingle_set(text, width):
     words = re.findall("[^\x20\x09-\x0d]+", lower_ascii(text))
-    return frozenset(zip(words, words[1:])) if len(words) > 1 else frozenset([tuple(words)] if words else [])
+    return frozenset(tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))) if words else frozenset()
 
 
-def groups_by_hand(docs):
-    sets = [shingle_set(t) for _, t in docs]
+def groups_by_hand(docs, width):
+    sets = [shingle_set(t, width) for _, t in docs]
     parent = list(range(len(docs)))
 
     def root(i):
@@ -88,7 +88,7 @@ def groups_by_hand(docs):
 def test_near_duplicate_query(spark, odd):
     docs = [(r.doc_id, r.text) for r in read_table(spark, odd, "documents").collect()]
     got = queries.near_duplicate_groups(spark, odd).collect()
-    assert sorted(tuple(r)[:3] for r in got) == sorted(groups_by_hand(docs))
+    assert sorted(tuple(r)[:3] for r in got) == sorted(groups_by_hand(docs, 2))
 
 
 def test_near_duplicates_of_a_large_family(spark):
@@ -103,9 +103,9 @@ def test_near_duplicates_of_a_large_family(spark):
         texts.append(" ".join(words))
     rows = list(enumerate(texts + texts[:40]))
     docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, node int")
-    want = sorted(groups_by_hand(rows))
-    for sizes in ({}, {"bucket_docs": 30, "family_shingles": 2000}):
-        got = near_duplicates.near_duplicates(docs, **sizes).collect()
+    for width, sizes in ((2, {}), (2, {"bucket_docs": 30, "family_shingles": 2000}), (5, {})):
+        want = sorted(groups_by_hand(rows, width))
+        got = near_duplicates.near_duplicates(docs, width=width, **sizes).collect()
         assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == want
         assert all(r.kept == (r.doc_id == r.component_id) for r in got)
     left = near_duplicates.without_near_duplicates(docs.unionByName(docs))

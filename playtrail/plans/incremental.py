@@ -27,6 +27,7 @@ import datetime as dt
 import time
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from operator import and_
 
@@ -85,10 +86,9 @@ def read_archive(spark: SparkSession, lake: Lake) -> DataFrame:
     return lk.read_or_empty(spark, lake.archive, BRONZE_SCHEMA)
 
 
-def refresh_gold(spark: SparkSession, lake: Lake, dates: list) -> None:
+def refresh_gold(silver: DataFrame, lake: Lake, dates: list) -> None:
     """Recompute the daily Gold rows of ``dates`` (replacing only those dates) and
     the all-time Gold tables, submitting the four independent jobs concurrently."""
-    silver = lk.read_silver(spark, lake)
     day_rows = silver.where(F.col("activity_date").isin(dates))
     jobs = []
     if dates:
@@ -110,31 +110,31 @@ def event_dates(bronze: DataFrame) -> DataFrame:
     return kept.select("_ingestion_ts", F.to_date(cleaning.PARSED_TS).alias("activity_date"))
 
 
-def apply_batch(
-    spark: SparkSession, delta: DataFrame, lake: Lake, archive: bool = True, hook: StageHook = _no_hook, touched: list | None = None
-) -> BatchResult:
-    """Apply one delta of Bronze rows to Silver and Gold (steps 1-6 above).
+def append_to_silver(spark: SparkSession, delta: DataFrame, lake: Lake, touched: list) -> int:
+    """Clean a delta and append what Silver lacks (step 4 above); returns the rows added, counted as they are written.
 
-    ``touched`` gives the event dates of the delta's clean rows if the caller
-    knows them.  Silver rows are counted as they are written.
+    ``touched`` lists the event dates of the delta's clean rows.
     """
-    use_utc(spark)
-    if archive:
-        archive_delta(delta, lake)
-        hook("archived")
+    if not touched:
+        return 0
+    seen = (
+        lk.read_silver(spark, lake, with_key=True)
+        .where(F.col("activity_date").isin(touched))
+        .select("activity_date", "_row_key")
+    )
     cleaned = cleaning.clean(delta, keep_row_key=True)
-    if touched is None:
-        touched = [r[0] for r in event_dates(delta).select("activity_date").distinct().orderBy("activity_date").collect()]
-    added = 0
-    if touched:
-        seen = (
-            lk.read_silver(spark, lake, with_key=True)
-            .where(F.col("activity_date").isin(touched))
-            .select("activity_date", "_row_key")
-        )
-        added = lk.write_silver(cleaned.join(seen, ["activity_date", "_row_key"], "left_anti"), lake, mode="append")
+    return lk.write_silver(cleaned.join(seen, ["activity_date", "_row_key"], "left_anti"), lake, mode="append")
+
+
+def apply_batch(spark: SparkSession, delta: DataFrame, lake: Lake, hook: StageHook = _no_hook) -> BatchResult:
+    """Apply one delta of Bronze rows to Silver and Gold (steps 1-6 above)."""
+    use_utc(spark)
+    archive_delta(delta, lake)
+    hook("archived")
+    touched = [r[0] for r in event_dates(delta).select("activity_date").distinct().orderBy("activity_date").collect()]
+    added = append_to_silver(spark, delta, lake, touched)
     hook("silver")
-    refresh_gold(spark, lake, touched)
+    refresh_gold(lk.read_silver(spark, lake), lake, touched)
     hook("gold")
     return BatchResult(touched, added)
 
@@ -256,7 +256,12 @@ class CatchUpStep:
 
 
 def catch_up(spark: SparkSession, bronze: DataFrame, lake: Lake, clock: Clock = utc_now) -> list[CatchUpStep]:
-    """Apply the incremental refresh one ingestion run at a time until none is left."""
+    """Apply the incremental refresh one ingestion run at a time until none is left.
+
+    While one run's Gold tables are written, the next run's rows are appended to
+    Silver.  Gold reads the Silver files listed before that, and each run's mark
+    is saved once its Gold is complete, so a failed catch-up goes on from there.
+    """
     use_utc(spark)
     steps: list[CatchUpStep] = []
     mark = mark_in_force(lk.read_marks(spark, lake))
@@ -270,13 +275,24 @@ def catch_up(spark: SparkSession, bronze: DataFrame, lake: Lake, clock: Clock =
     pending = rows_since_mark(read_archive(spark, lake), mark)
     by_run = event_dates(pending).groupBy("_ingestion_ts").agg(F.array_sort(F.collect_set("activity_date")).alias("dates"))
     touched = {r[0]: r[1] for r in by_run.collect()}
-    for i, (run, rows) in enumerate(run_sizes(pending), start=1):
-        delta = pending.where(F.col("_ingestion_ts") == run)
-        res = apply_batch(spark, delta, lake, archive=False, touched=touched.get(run, []))
+
+    def finish(silver: DataFrame, run: str) -> None:
+        refresh_gold(silver, lake, touched.get(run, []))
         refresh.save_mark(spark, lake, run, clock)
-        silver_rows += res.silver_added
-        dates.update(res.touched)
-        steps.append(CatchUpStep(i, run, rows, silver_rows, len(dates)))
+
+    with ThreadPoolExecutor(max_workers=1) as background:
+        finishing = None
+        for i, (run, rows) in enumerate(run_sizes(pending), start=1):
+            days = touched.get(run, [])
+            silver_rows += append_to_silver(spark, pending.where(F.col("_ingestion_ts") == run), lake, days)
+            dates.update(days)
+            silver = lk.read_silver(spark, lake)
+            if finishing:
+                finishing.result()
+            finishing = background.submit(finish, silver, run)
+            steps.append(CatchUpStep(i, run, rows, silver_rows, len(dates)))
+        if finishing:
+            finishing.result()
     return steps
 
 

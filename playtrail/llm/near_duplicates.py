@@ -121,7 +121,10 @@ def similar_texts(texts: list[bytes], width: int) -> Iterator[tuple[int, int]]:
         hit = np.zeros(len(rest), bool)
         if len(fit):
             mark[own] = 1
-            shared = np.array([mark[codes[starts[j] : starts[j + 1]]].sum() for j in rest[fit]])
+            if 8 * len(fit) < len(sets):
+                shared = np.array([mark[codes[starts[j] : starts[j + 1]]].sum() for j in rest[fit]])
+            else:  # For many others one pass over all sets is faster.
+                shared = np.add.reduceat(mark[codes], starts[:-1])[rest[fit]]
             mark[own] = 0
             hit[fit] = 100 * shared >= 80 * (sizes[i] + sizes[rest[fit]] - shared)
         return hit

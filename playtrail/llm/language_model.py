@@ -1,16 +1,15 @@
-"""Stupid-backoff language-model scores, worked out by joins.
+"""Stupid-backoff language-model scores over complete counts.
 
-The model counts words and word pairs over the whole corpus.  Words that make up
-at least one ``vocabulary``-th of all words keep their own identity, so there
-are at most that many; the rest count as one unknown word.  The score of a word
-after another is their pair's count over the first word's count.  For pairs seen
-fewer than ``least`` times it is 0.4 times the second word's share of the corpus.
+The model counts every word and every word pair of the whole corpus.  The score
+of a word after another is their pair's count over the first word's count.  For
+pairs that the corpus lacks it is 0.4 times the second word's share of the corpus.
 
-Word and pair counts are added up within each batch before they move.  Pairs that
-make up at least one ``frequent``-th of all pairs go to all workers, again a
-bounded number, and are scored where the document lies.  All other pairs are
-exploded, joined to the count table by hash and summed per document, and none of
-them can be frequent enough to overload a task.
+Words and pairs are known by 64-bit hashes.  Documents are packed into batches,
+and each batch lists its distinct hashes once, in order, cut into ranges.  All
+lists of one range meet in one task, which adds them up and answers each batch
+with the corpus counts in the order of its list; the batch is then scored in one
+go.  A frequent word thus costs one entry per batch, however often it occurs, and
+the number of ranges grows with the corpus, so that each fits into memory.
 
 Null texts and texts without words have no words and score 0.  Texts of one word
 have that word's share.  Repeated rows are scored each by itself.
@@ -18,99 +17,134 @@ have that word's share.  Repeated rows are scored each by itself.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from playtrail.llm.batches import with_text_results
 from playtrail.session import stored
 
 BACKOFF = 0.4
-#: Pairs are coded as first word * WIDTH + second word.
-WIDTH = 1 << 31
+#: A pair's hash is its first word's times this odd number plus the second word's.
+MIX = np.uint64(0x9E3779B97F4A7C15)
+#: The most words that a range of hashes holds on average.
+RANGE_WORDS = 2_000_000
 
 
 def words(text: bytes | None) -> list[bytes]:
     return (text or b"").lower().split()
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = Counter()
-            for t in batch.column(0):
-                n.update(words(t.as_py()))
-            yield pa.RecordBatch.from_arrays([pa.array(list(n), pa.binary()), pa.array(list(n.values()), pa.int64())], names=["word", "n"])
+def packed_numbers(numbers: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second ones and so on, which compresses well for small numbers."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
-    return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
+def unpacked_numbers(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
 
-def pair_codes(text: bytes | None, ids: dict[bytes, int]) -> np.ndarray:
-    codes = np.array([ids.get(w, 0) for w in words(text)], np.int64)
-    return codes[:-1] * WIDTH + codes[1:]
 
+def document_batches(docs: DataFrame, text: str, key: str, batch_bytes: int) -> DataFrame:
+    """Documents packed into rows of about ``batch_bytes`` of text: keys, word counts and all words."""
+    base = docs.select(F.col(key).alias("key"), docs[text].cast("string").cast("binary").alias("text"))
+    fields = [StructField("batch", LongType()), StructField("keys", ArrayType(base.schema["key"].dataType)), StructField("lengths", ArrayType(LongType()))]
+    schema = StructType(fields).add("size", "long").add("words", "binary")
 
-def pair_counts(texts: DataFrame, ids) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            codes = [pair_codes(t.as_py(), ids.value) for t in batch.column(0)]
-            pairs, n = np.unique(np.concatenate(codes), return_counts=True) if codes else (np.zeros(0, np.int64),) * 2
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n.astype(np.int64))], names=["pair", "n"])
-
-    return texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-
-
-def score(docs: DataFrame, corpus: DataFrame, text: str = "text", key: str = "doc_id", vocabulary: int = 50_000, frequent: int = 100_000, least: int = 2) -> DataFrame:
+            start, size, found = 0, 0, []
+            for i, t in enumerate(batch.column(1), 1):
+                found.append(words(t.as_py()))
+                size += sum(map(len, found[-1])) + len(found[-1])
+                if size < batch_bytes and i < len(batch):
+                    continue
+                joined = b" ".join(w for x in found for w in x)
+                keys = pa.ListArray.from_arrays(pa.array([0, i - start], pa.int32()), batch.column(0).slice(start, i - start))
+                columns = [pa.array([number]), keys, pa.array([[len(x) for x in found]], pa.list_(pa.int64())), pa.array([len(joined)])]
+                packed = pa.compress(joined, "zstd", asbytes=True) if joined else b""
+                yield pa.RecordBatch.from_arrays([*columns, pa.array([packed], pa.binary())], names=schema.names)
+                number, start, size, found = number + 1, i, 0, []
+
+    return base.mapInArrow(pack, schema)
+
+
+def hashes(size: int, packed: bytes, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of a batch: the hash of each word, the hash of each pair, and the places of the pairs' first words."""
+    found = pa.array(pa.decompress(packed, size, "zstd", asbytes=True).split() if size else [], pa.binary()).dictionary_encode()
+    distinct = np.frombuffer(b"".join(blake2b(w, digest_size=8).digest() for w in found.dictionary.to_pylist()), "<u8")
+    one = distinct[found.indices.to_numpy()]
+    last = np.zeros(len(one), bool)
+    last[np.cumsum(lengths)[lengths > 0] - 1] = True
+    first = np.flatnonzero(~last)
+    return one, one[first] * MIX + one[first + 1], first
+
+
+def hash_lists(batches: DataFrame, ranges: int) -> DataFrame:
+    """Each batch's distinct hashes in order, and how often each occurs there, by range."""
+
+    def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for b in rows for r in b.to_pylist()):
+            one, two, _ = hashes(row["size"], row["words"], np.array(row["lengths"], np.int64))
+            listed, n = np.unique(np.concatenate([one, two]), return_counts=True)
+            part = ((listed >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+            parts, starts = np.unique(part, return_index=True)
+            cuts = list(zip(starts, [*starts[1:], len(listed)]))
+            # Gaps between neighbours are smaller numbers than the hashes.
+            gaps = [packed_numbers(np.diff(listed[a:b], prepend=np.uint64(0))) for a, b in cuts]
+            columns = [pa.array([row["batch"]] * len(parts), pa.int64()), pa.array(parts), pa.array(gaps, pa.binary()), pa.array([packed_numbers(n[a:b]) for a, b in cuts], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["batch", "part", "gaps", "times"])
+
+    return batches.select("batch", "lengths", "size", "words").mapInArrow(run, "batch long, part long, gaps binary, times binary")
+
+
+def corpus_counts(lists: pa.Table) -> pa.Table:
+    """Add up all lists of one range, and answer those that have a batch."""
+    listed = [np.cumsum(unpacked_numbers(x), dtype=np.uint64) for x in lists["gaps"].to_pylist()]
+    times = [np.zeros(len(x)) if t is None else unpacked_numbers(t) for x, t in zip(listed, lists["times"].to_pylist())]
+    _, at = np.unique(np.concatenate(listed), return_inverse=True)
+    n = np.bincount(at, np.concatenate(times))[at]
+    ends = np.cumsum([len(x) for x in listed])
+    out = [(b, p, packed_numbers(n[e - len(x) : e])) for b, p, x, e in zip(lists["batch"].to_pylist(), lists["part"].to_pylist(), listed, ends) if b is not None]
+    batch, part, counts = zip(*out) if out else ((), (), ())
+    return pa.table({"batch": pa.array(batch, pa.int64()), "part": pa.array(part, pa.int64()), "counts": pa.array(counts, pa.binary())})
+
+
+def score(docs: DataFrame, corpus: DataFrame, text: str = "text", key: str = "doc_id", batch_bytes: int = 8_000_000, least: int = 2) -> DataFrame:
     """Score every document of ``docs`` under the counts of ``corpus``.
 
     Returns ``key``, ``n_words``, ``log_score`` (the sum of the natural logarithms
     of all words' scores) and ``mean_log_score`` (per word, NULL without words).
+    A word that the corpus lacks scores as if it had been seen once.
     """
-    share = docs.sparkSession.sparkContext.broadcast
-    texts = corpus.select(corpus[text].cast("string").cast("binary").alias("text"))
-    counted = stored(word_counts(texts), "word-counts")
-    total = counted.agg(F.sum("n")).first()[0] or 0
-    # At most `vocabulary` rows can hold that share each.
-    known = counted.where(F.col("n") * vocabulary >= total).orderBy("word").collect()
-    ids = share({bytes(r.word): i for i, r in enumerate(known, 1)})
-    seen = np.array([total - sum(r.n for r in known), *(r.n for r in known)], float)
-    # A word that the corpus lacks scores as if it had been seen once.
-    logs = share(np.log(np.maximum(seen, 1)))
+    batches = stored(document_batches(docs, text, key, batch_bytes), "document-batches")
+    counted = batches if corpus is docs else stored(document_batches(corpus, text, key, batch_bytes), "corpus-batches")
+    total = counted.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x))).first()[0] or 0
+    ranges = max(min(total // 1000, 1024), total // RANGE_WORDS) + 1
+    lists = hash_lists(batches, ranges)
+    if corpus is not docs:
+        none = lambda kind: F.lit(None).cast(kind)
+        lists = lists.withColumn("times", none("binary")).unionByName(hash_lists(counted, ranges).withColumn("batch", none("long")))
+    answers = lists.groupBy("part").applyInArrow(corpus_counts, "batch long, part long, counts binary")
     log_total, back = float(np.log(max(total, 1))), float(np.log(BACKOFF))
-
-    pairs = stored(pair_counts(texts, ids).where(F.col("n") >= least), "pair-counts")
-    often = pairs.where(F.col("n") * frequent >= total).orderBy("pair").collect()
-    common = share((np.array([r.pair for r in often], np.int64), np.log(np.array([r.n for r in often], float))))
-
-    def local(value: bytes | None) -> tuple:
-        """What can be scored here: the first word, all frequent pairs, and the others as if they backed off."""
-        codes, word_logs = pair_codes(value, ids.value), logs.value
-        found = words(value)
-        if not found:
-            return 0, 0.0, [], []
-        start = word_logs[ids.value.get(found[0], 0)] - log_total
-        distinct, times = np.unique(codes, return_counts=True)
-        table, table_logs = common.value
-        at = np.minimum(np.searchsorted(table, distinct), max(len(table) - 1, 0))
-        here = table[at] == distinct if len(table) else np.zeros(len(distinct), bool)
-        after = back + word_logs[distinct % WIDTH] - log_total
-        after[here] = table_logs[at[here]] - word_logs[distinct[here] // WIDTH]
-        return len(found), float(start + after @ times), distinct[~here].tolist(), times[~here].tolist()
-
-    fields = "n_words long, base double, pairs array<long>, times array<int>"
-    rows = stored(with_text_results(docs, text, local, fields, [key]).withColumn("id", F.monotonically_increasing_id()), "document-pairs")
-    asked = rows.select("id", F.explode(F.arrays_zip("pairs", "times")).alias("x")).select("id", F.col("x.pairs").alias("pair"), "x.times")
-    names = docs.sparkSession.createDataFrame([(i, float(x)) for i, x in enumerate(logs.value)], "word int, log double")
-    gain = pairs.select("pair", F.log("n").alias("log_n"), F.floor(F.col("pair") / WIDTH).cast("int").alias("first"), (F.col("pair") % WIDTH).cast("int").alias("second"))
-    gain = gain.join(F.broadcast(names.toDF("first", "log_first")), "first").join(F.broadcast(names.toDF("second", "log_second")), "second")
-    # How much better a pair scores than by backing off.
-    gain = gain.select("pair", (F.col("log_n") - F.col("log_first") - F.lit(back) - F.col("log_second") + log_total).alias("gain"))
-    gains = asked.join(gain, "pair").groupBy("id").agg(F.sum(F.col("times") * F.col("gain")).alias("gain"))
-    log_score = F.col("base") + F.coalesce("gain", F.lit(0.0))
-    return rows.join(gains, "id", "left").select(
-        F.col("row")[key].alias(key), "n_words", log_score.alias("log_score"), F.when(F.col("n_words") > 0, log_score / F.col("n_words")).alias("mean_log_score")
-    )
+    schema = StructType([StructField(key, docs.schema[key].dataType)]).add("n_words", "long").add("log_score", "double")
+
+    def finish(batch: pa.Table, counts: pa.Table) -> pa.Table:
+        lengths = batch["lengths"].combine_chunks().flatten().to_numpy()
+        one, two, first = hashes(batch["size"][0].as_py(), batch["words"][0].as_py(), lengths)
+        _, at = np.unique(np.concatenate([one, two]), return_inverse=True)
+        n = np.concatenate([np.zeros(0), *map(unpacked_numbers, counts.sort_by("part")["counts"].to_pylist())])[at]
+        log_n = np.log(np.maximum(n, 1))
+        logs = log_n[: len(one)] - log_total
+        seen = n[len(one) :] >= least
+        logs[first + 1] = np.where(seen, log_n[len(one) :] - log_n[first], back + logs[first + 1])
+        sums = np.bincount(np.repeat(np.arange(len(lengths)), lengths), logs, len(lengths))
+        return pa.table([batch["keys"].combine_chunks().flatten(), pa.array(lengths), pa.array(sums, pa.float64())], names=schema.names)
+
+    scored = batches.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(finish, schema)
+    return scored.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))

@@ -67,26 +67,27 @@ def test_tool_calls(spark):
     assert all(json.loads(r.message) for r in got)
 
 
-def scores_by_hand(texts, vocabulary, least=2):
-    split = [(t or "").encode().lower().split() for t in texts]
-    n = Counter(w for x in split for w in x)
-    total = sum(n.values())
-    known = {w for w, k in n.items() if k * vocabulary >= total}
-    split = [[w if w in known else b"" for w in x] for x in split]
-    one, two = Counter(w for x in split for w in x), Counter(p for x in split for p in zip(x, x[1:]))
-    out = []
+def scores_by_hand(texts, corpus, least=2):
+    split, counted = ([(t or "").encode().lower().split() for t in x] for x in (texts, corpus))
+    one, two = Counter(w for x in counted for w in x), Counter(p for x in counted for p in zip(x, x[1:]))
+    total, out = sum(one.values()), []
+    share = lambda w: max(one[w], 1) / total
     for x in split:
-        s = math.log(one[x[0]] / total) if x else 0.0
-        out.append(s + sum(math.log(two[a, b] / one[a] if two[a, b] >= least else 0.4 * one[b] / total) for a, b in zip(x, x[1:])))
+        s = math.log(share(x[0])) if x else 0.0
+        out.append(s + sum(math.log(two[a, b] / one[a] if two[a, b] >= least else 0.4 * share(b)) for a, b in zip(x, x[1:])))
     return out
 
 
-@pytest.mark.parametrize("frequent", [1, 30, 100_000])
-def test_language_model_scores(spark, frequent):
+@pytest.mark.parametrize("batch_bytes", [1, 30, 8_000_000])
+def test_language_model_scores(spark, batch_bytes):
+    """Made-up texts; the many words that occur once or twice each keep their own counts."""
     texts = [None, "", "a", "zzz", "a b a b c", "A b the c the c d", "the c the c the e", "q r s t u v", "a b"] * 2
+    texts += [" ".join(f"w{i * k % 5003}" for i in range(1, 30_000)) for k in (1, 7)] + ["once only here"]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, id int")
-    got = {r.doc_id: r for r in language_model.score(docs, docs, vocabulary=30, frequent=frequent).collect()}
-    for i, want in enumerate(scores_by_hand(texts, 30)):
-        assert got[i].log_score == pytest.approx(want, abs=1e-4)
+    for scored, corpus in ((docs, docs), (docs, docs.where("doc_id < 12"))):
+        got = {r.doc_id: r for r in language_model.score(scored, corpus, batch_bytes=batch_bytes).collect()}
+        assert len(got) == len(texts)
+        for i, want in enumerate(scores_by_hand(texts, texts if corpus is docs else texts[:12])):
+            assert got[i].log_score == pytest.approx(want, rel=1e-9)
     assert got[0].mean_log_score is None
     assert language_model.score(docs.limit(0), docs.limit(0)).count() == 0

@@ -115,7 +115,7 @@ def corpus_counts(lists: pa.Table) -> pa.Table:
     return pa.table({"batch": pa.array(batch, pa.int64()), "part": pa.array(part, pa.int64()), "counts": pa.array(counts, pa.binary())})
 
 
-def score(docs: DataFrame, corpus: DataFrame, text: str = "text", key: str = "doc_id", batch_bytes: int = 8_000_000, least: int = 2) -> DataFrame:
+def score(docs: DataFrame, corpus: DataFrame, text: str = "text", key: str = "doc_id", batch_bytes: int = 8_000_000) -> DataFrame:
     """Score every document of ``docs`` under the counts of ``corpus``.
 
     Returns ``key``, ``n_words``, ``log_score`` (the sum of the natural logarithms
@@ -141,7 +141,7 @@ def score(docs: DataFrame, corpus: DataFrame, text: str = "text", key: str = "do
         n = np.concatenate([np.zeros(0), *map(unpacked_numbers, counts.sort_by("part")["counts"].to_pylist())])[at]
         log_n = np.log(np.maximum(n, 1))
         logs = log_n[: len(one)] - log_total
-        seen = n[len(one) :] >= least
+        seen = n[len(one) :] > 0
         logs[first + 1] = np.where(seen, log_n[len(one) :] - log_n[first], back + logs[first + 1])
         sums = np.bincount(np.repeat(np.arange(len(lengths)), lengths), logs, len(lengths))
         return pa.table([batch["keys"].combine_chunks().flatten(), pa.array(lengths), pa.array(sums, pa.float64())], names=schema.names)

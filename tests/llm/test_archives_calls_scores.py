@@ -67,14 +67,14 @@ def test_tool_calls(spark):
     assert all(json.loads(r.message) for r in got)
 
 
-def scores_by_hand(texts, corpus, least=2):
+def scores_by_hand(texts, corpus):
     split, counted = ([(t or "").encode().lower().split() for t in x] for x in (texts, corpus))
     one, two = Counter(w for x in counted for w in x), Counter(p for x in counted for p in zip(x, x[1:]))
     total, out = sum(one.values()), []
     share = lambda w: max(one[w], 1) / total
     for x in split:
         s = math.log(share(x[0])) if x else 0.0
-        out.append(s + sum(math.log(two[a, b] / one[a] if two[a, b] >= least else 0.4 * share(b)) for a, b in zip(x, x[1:])))
+        out.append(s + sum(math.log(two[a, b] / one[a] if two[a, b] else 0.4 * share(b)) for a, b in zip(x, x[1:])))
     return out
 
 

@@ -9,9 +9,10 @@ spread over all tasks.  Arguments are checked against the tool's schema, and
 call and result become one line of canonical JSON (sorted keys, no spaces).
 
 Every call and every result comes out, and ``problem`` says what is wrong, the
-first that applies: ``no_call`` (a result alone), ``repeated_id`` (an earlier
-call has the identifier), ``cycle``, ``unknown_tool``, ``invalid_json``,
-``invalid_arguments``, ``no_result``.  Of several results the first counts.
+first that applies: ``no_call`` (a result alone), ``repeated_result`` (an earlier
+result answers the call), ``repeated_id`` (an earlier call has the identifier), ``cycle``, ``unknown_tool``, ``invalid_json``,
+``invalid_arguments``, ``no_result``.  Of several results the first goes with the
+call, and each other one is a row of its own.
 Calls that follow an unknown call begin a chain.  Null identifiers link nothing.
 """
 
@@ -71,16 +72,16 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -
 
     ``calls`` has ``conv_id``, ``turn``, ``call_id``, ``name``, ``arguments``
     (JSON text) and ``follows``; ``results`` has ``conv_id``, ``turn``,
-    ``call_id`` and ``result``.  Returns one row per call or lone result:
+    ``call_id`` and ``result``.  Returns one row per call, lone result or further result:
     ``conv_id``, ``level``, ``turn``, ``call_id``, ``problem`` and ``message``.
     """
     keys = ["conv_id", "call_id"]
     calls = stored(calls.select("conv_id", "turn", "call_id", "name", "arguments", "follows").withColumn("row", F.monotonically_increasing_id()), "tool-calls")
-    results = results.select("conv_id", "turn", "call_id", "result")
+    results = stored(results.select("conv_id", "turn", "call_id", "result").withColumn("row", F.monotonically_increasing_id()), "tool-results")
     own = calls.groupBy(*keys).agg(F.min(F.struct("turn", "row")).alias("first")).select(*keys, F.col("first.row").alias("row"))
     first = calls.join(own.select("row"), "row")
     named = first.where("conv_id is not null and call_id is not null")
-    answers = results.groupBy(*keys).agg(F.min(F.struct("turn", "result")).alias("answer"))
+    answers = results.groupBy(*keys).agg(F.min(F.struct("turn", "result", "row")).alias("answer"))
     linked = named.join(answers.hint("shuffle_hash"), keys, "left").join(levels(named), keys, "left").withColumn("repeated", F.lit(False))
     others = calls.join(named.select("row"), "row", "left_anti").select(
         *linked.columns[:2], *[F.lit(None).cast(t).alias(c) if c in ("answer", "level") else F.col("call_id").isNotNull().alias(c) if c == "repeated" else F.col(c) for c, t in linked.dtypes[2:]]
@@ -106,8 +107,11 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -
         "conv_id", "level", "turn", "call_id",
         finish("name", "call_id", "arguments", "repeated", "level", F.col("answer").isNotNull(), F.col("answer.result")).alias("done"),
     )
-    lone = results.join(named.select(*keys), keys, "left_anti").select(
-        "conv_id", F.lit(None).cast("long").alias("level"), "turn", "call_id",
-        F.struct(F.lit("no_call").alias("problem"), F.to_json(F.struct(F.col("call_id").alias("id"), "result"), {"ignoreNullFields": "false"}).alias("message")).alias("done"),
+    message = F.to_json(F.struct(F.col("call_id").alias("id"), "result"), {"ignoreNullFields": "false"})
+    alone = lambda rows, problem: rows.select(
+        "conv_id", F.lit(None).cast("long").alias("level"), "turn", "call_id", F.struct(F.lit(problem).alias("problem"), message.alias("message")).alias("done")
     )
-    return out.unionByName(lone).select("conv_id", "level", "turn", "call_id", "done.problem", "done.message")
+    lone = results.join(named.select(*keys), keys, "left_anti")
+    further = results.join(named.select(*keys), keys, "left_semi").join(answers.select("answer.row"), "row", "left_anti")
+    out = out.unionByName(alone(lone, "no_call")).unionByName(alone(further, "repeated_result"))
+    return out.select("conv_id", "level", "turn", "call_id", "done.problem", "done.message")

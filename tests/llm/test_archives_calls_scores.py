@@ -55,13 +55,14 @@ def test_tool_calls(spark):
         spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string, follows string"),
         spark.createDataFrame(results, "conv_id long, turn long, call_id string, result string"), schemas,
     ).collect()
-    assert len(got) == len(calls) + 2
-    chain = {r.call_id: r for r in got if r.conv_id == 1}
+    assert len(got) == len(calls) + 3
+    chain = {r.call_id: r for r in got if r.conv_id == 1 and r.problem != "repeated_result"}
+    assert [(r.turn, r.message) for r in got if r.problem == "repeated_result"] == [(60, '{"id":"c1","result":"late"}')]
     assert all(chain[f"c{i}"].level == i for i in range(40))
     assert chain["c1"].message == '{"arguments":{"a":"é","b":1.5},"id":"c1","name":"f","result":"r1"}'
     problems = Counter((r.conv_id, r.call_id, r.problem) for r in got if r.problem)
     assert problems == Counter({
-        (1, "c0", "no_result"): 1, (2, "x", "cycle"): 1, (2, "y", "cycle"): 1, (3, "r", "repeated_id"): 1, (4, "j", "invalid_json"): 1,
+        (1, "c0", "no_result"): 1, (1, "c1", "repeated_result"): 1, (2, "x", "cycle"): 1, (2, "y", "cycle"): 1, (3, "r", "repeated_id"): 1, (4, "j", "invalid_json"): 1,
         (4, "k", "unknown_tool"): 1, (4, "l", "invalid_arguments"): 1, (4, None, "no_result"): 1, (4, "n", "invalid_json"): 1, (9, "q", "no_call"): 1, (4, None, "no_call"): 1,
     })
     assert all(json.loads(r.message) for r in got)

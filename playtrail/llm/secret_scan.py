@@ -4,19 +4,21 @@
 and long hexadecimal runs.
 
 *Random tokens* are runs of 20 or more key characters.  Each gets the smallest
-encoding that holds all its characters (hexadecimal, base 32, lower-case
-letters and digits, base 64), and over that alphabet
+encoding that holds all its characters (hexadecimal, base 32, letters of one case
+with digits, base 64), and over that alphabet
 
 - the chi-squared statistic of its character counts,
 - the number of runs above and below the alphabet's middle,
 - the correlation of each character with the next.
 
-A token is a candidate if the three together don't contradict randomness.  How
-likely ordinary text of the same length would look as even gives its p-value;
-this falls with length, since short words say little.  The Benjamini-Hochberg
-rule then bounds the share of false finds among tokens of similar length, over
-the whole table.  It needs only counts by length class and p-value bin, of
-which there are at most a few thousand whatever the table's size.
+A token is a candidate if the three together don't contradict randomness.  Its
+p-value compares it with ordinary text, in which some letters are frequent and
+capitals, small letters and digits keep to themselves: it is the token's
+probability as such text over that as a random key.  Ordinary text reaches a
+value of p or less with probability p at most.  The Benjamini-Hochberg rule then
+bounds the share of false finds among tokens of one encoding and similar length,
+over the whole table.  It needs only counts by encoding, length class and p-value
+bin, of which there are at most some ten thousand whatever the table's size.
 
 Everything is built from Spark's own expressions, row by row.  Null text is
 read as empty, and empty text has no spans.  Repeated rows get equal results.
@@ -24,6 +26,8 @@ read as empty, and empty text has no spans.  Repeated rows get equal results.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,15 +38,19 @@ ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]+"
 TOKEN = r"[A-Za-z0-9+/_-]{20,}"
 
-#: Alphabets from narrow to wide, and how uneven ordinary text is over each: the
-#: alphabet's size times the sum of squared shares, less one.  For hexadecimal
-#: the ordinary text is decimal numbers, for the others words.
+#: Alphabets from narrow to wide.
 ENCODINGS = (
-    ("hex", "0123456789abcdef", r"^[0-9a-f]+$", 0.6),
-    ("base32", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", r"^[A-Z2-7]+$", 1.1),
-    ("base36", "0123456789abcdefghijklmnopqrstuvwxyz", r"^[0-9a-z]+$", 1.4),
-    ("base64", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_", r"", 3.2),
+    ("0123456789abcdef", r"^[0-9a-f]+$"),
+    ("0123456789ABCDEF", r"^[0-9A-F]+$"),
+    ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", r"^[A-Z2-7]+$"),
+    ("0123456789abcdefghijklmnopqrstuvwxyz", r"^[0-9a-z]+$"),
+    ("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", r"^[0-9A-Z]+$"),
+    ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_", r""),
 )
+#: Per mille of the letters a to z in ordinary text.
+LETTERS = (82, 15, 28, 43, 126, 22, 20, 61, 70, 2, 8, 40, 24, 67, 75, 19, 1, 60, 63, 91, 28, 10, 24, 2, 20, 1)
+#: How often a small letter, capital, digit or mark (columns) follows each of them (rows) in ordinary text.
+FOLLOWS = ((0.87, 0.03, 0.02, 0.08), (0.45, 0.45, 0.03, 0.07), (0.04, 0.03, 0.78, 0.15), (0.55, 0.20, 0.20, 0.05))
 KINDS = ("assign", "access", "hex", "random")
 #: The 0.999 quantile of chi-squared with three degrees of freedom.
 NOT_RANDOM = 16.27
@@ -92,10 +100,17 @@ def known_spans(text: Column) -> Column:
 
 
 def test_token(token: Column) -> Column:
-    """The battery for one token: a struct of ``odd`` (how far from random) and ``p`` (how likely for ordinary text)."""
+    """The battery for one token: ``encoding``, ``odd`` (how far from random) and ``p`` (how likely for ordinary text)."""
 
-    def battery(alphabet: str, uneven: float) -> Column:
+    def battery(encoding: int) -> Column:
+        alphabet = ENCODINGS[encoding][0]
         size = len(alphabet)
+        # Where an encoding has only capitals, they follow each other as small letters do.
+        kinds = [0 if c.islower() or c.isupper() and alphabet.isupper() else 1 if c.isupper() else 2 if c.isdigit() else 3 for c in alphabet]
+        shares = [LETTERS[ord(c.lower()) - 97] / sum(LETTERS) if c.isalpha() else 0.1 if c.isdigit() else 0.25 for c in alphabet]
+        logs = lambda shares: F.expr(f"array({', '.join(f'{math.log10(x)}D' for x in shares)})")
+        # The character after the last one stands for none before, which counts as a mark.
+        kind, share, step = F.expr(f"array({', '.join(map(str, [*kinds, 3]))})"), logs([x * size for x in shares]), logs([x for row in FOLLOWS for x in row])
         codes = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(alphabet), c) - 1)
 
         def tests(x: Column) -> Column:
@@ -119,25 +134,25 @@ def test_token(token: Column) -> Column:
                 F.zip_with(F.slice(x, 1, F.size(x) - 1), ahead, lambda a, b: (a - mid) * (b - mid)), F.lit(0.0), lambda a, b: a + b
             )
             serial = lag / spread / F.sqrt(n - 1)
-            shift = n * uneven
-            below = (chi - (size - 1) - shift) / F.sqrt(2 * (size - 1 + 2 * shift))
+            after = F.concat(F.array(F.lit(size)), F.slice(x, 1, F.size(x) - 1))
+            text = F.aggregate(F.zip_with(after, x, lambda a, b: F.get(share, b) + F.get(step, F.get(kind, a) * 4 + F.get(kind, b))), F.lit(0.0), lambda a, b: a + b)
             return F.struct(
+                F.lit(encoding).alias("encoding"),
                 (F.greatest(even, F.lit(0.0)) ** 2 + run_z**2 + serial**2).alias("odd"),
-                F.when(below < 0, F.exp(-below * below / 2) / 2).otherwise(1.0).alias("p"),
+                F.pow(F.lit(10.0), F.least(text, F.lit(0.0))).alias("p"),
             )
 
         return let(codes, tests)
 
-    *narrow, (_, widest, _, wide_uneven) = ENCODINGS
-    out = battery(widest, wide_uneven)
-    for _, alphabet, shape, uneven in reversed(narrow):
-        out = F.when(token.rlike(shape), battery(alphabet, uneven)).otherwise(out)
+    out = battery(len(ENCODINGS) - 1)
+    for encoding in reversed(range(len(ENCODINGS) - 1)):
+        out = F.when(token.rlike(ENCODINGS[encoding][1]), battery(encoding)).otherwise(out)
     return out
 
 
-def length_class(token: Column) -> Column:
-    """Tokens within a quarter of a doubling in length share a class."""
-    return F.floor(4 * F.log2(F.length(token))).cast("int")
+def token_class(token: Column, encoding: Column) -> Column:
+    """Tokens of one encoding within a quarter of a doubling in length share a class."""
+    return F.floor(4 * F.log2(F.length(token))).cast("int") * len(ENCODINGS) + encoding
 
 
 def p_bin(p: Column) -> Column:
@@ -146,11 +161,11 @@ def p_bin(p: Column) -> Column:
 
 
 def least_bins(texts: DataFrame, false_share: float) -> DataFrame:
-    """For each length class the lowest p-value bin that keeps false finds within ``false_share``."""
+    """For each class of tokens the lowest p-value bin that keeps false finds within ``false_share``."""
     tokens = texts.where(F.col("t").rlike(TOKEN)).select(F.explode(F.regexp_extract_all("t", F.lit(TOKEN), F.lit(0))).alias("token"))
-    tested = tokens.select(length_class(F.col("token")).alias("class"), test_token(F.col("token")).alias("test"))
+    tested = tokens.select("token", test_token(F.col("token")).alias("test"))
     bins = tested.select(
-        "class", F.when(F.col("test.odd") <= NOT_RANDOM, p_bin(F.col("test.p"))).otherwise(0).alias("bin")
+        token_class(F.col("token"), F.col("test.encoding")).alias("class"), F.when(F.col("test.odd") <= NOT_RANDOM, p_bin(F.col("test.p"))).otherwise(0).alias("bin")
     ).groupBy("class", "bin").agg(F.count("*").alias("n"))
     smaller = Window.partitionBy("class").orderBy(F.desc("bin"))
     all_bins = Window.partitionBy("class")
@@ -168,7 +183,7 @@ def find_secrets(docs: DataFrame, text: str = "text", false_share: float = 0.01)
     that overlap a known shape are left out.
     """
     texts = docs.select(packed(docs), F.coalesce(docs[text].cast("string"), F.lit("")).alias("t"))
-    # One row: at most a few dozen length classes, each with the bin from which its tokens count as found.
+    # One row: at most a few hundred classes, each with the bin from which its tokens count as found.
     limits = least_bins(texts.select("t"), false_share).agg(
         F.map_from_entries(F.collect_list(F.struct("class", "bin"))).alias("limits")
     )
@@ -179,7 +194,7 @@ def find_secrets(docs: DataFrame, text: str = "text", false_share: float = 0.01)
     least = F.create_map(*[F.lit(x) for item in sorted(limit.items()) for x in item])
 
     def found(span: Column) -> Column:
-        test = let(test_token(span["text"]), lambda x: (x["odd"] <= NOT_RANDOM) & (p_bin(x["p"]) >= F.try_element_at(least, length_class(span["text"]))))
+        test = let(test_token(span["text"]), lambda x: (x["odd"] <= NOT_RANDOM) & (p_bin(x["p"]) >= F.try_element_at(least, token_class(span["text"], x["encoding"]))))
         apart = ~F.exists(F.col("known"), lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
         return apart & F.coalesce(test, F.lit(False))
 

@@ -1,6 +1,7 @@
 """Quality rules, secret scan and url rules against plain Python versions."""
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -127,3 +128,20 @@ def test_url_rules(spark, odd):
             for url, *rest in got:
                 assert tuple(rest) == verdict_by_hand(url, rules), url
     assert {r.verdict for r in url_rules.judge_urls(rows, table.limit(0)).collect()} == {"allow"}
+
+
+@pytest.mark.parametrize("length", [20, 24, 32, 40])
+def test_few_random_keys_among_text(spark, length):
+    """Made-up keys of every encoding, one to a hundred long tokens of ordinary text, names and numbers."""
+    rng = random.Random(length)
+    ordinary = "the people of this region have often used simple tools for work and trade Since then many new houses were built near rivers".split()
+    glue = lambda mark: mark.join(rng.choice(ordinary) for _ in range(12))[:length]
+    plain = [glue(m) for m in ("", "-", "_", "/") for _ in range(1500)] + ["".join(rng.choices("0123456789", k=length)) for _ in range(1500)]
+    plain += [glue("").upper() for _ in range(1500)] + [(glue("-")[: length - 5] + "-2026") for _ in range(1000)]
+    keys = {a: ["".join(rng.choices(a, k=length)) for _ in range(15)] for a, _ in secret_scan.ENCODINGS}
+    docs = spark.createDataFrame([(t,) for t in [*plain, *(k for x in keys.values() for k in x)]], "text string")
+    rows = secret_scan.find_secrets(docs).where("size(spans) > 0").select("row.text", "spans").collect()
+    found, by_chance = {r.text for r in rows}, {r.text for r in rows if r.spans[0].rank == 3}
+    for alphabet, made in keys.items():
+        assert len(found & set(made)) >= 11, alphabet
+    assert len(by_chance & set(plain)) <= 3

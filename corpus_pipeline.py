@@ -6,7 +6,9 @@ the last table.  All stages but the last keep the columns of ``docs``.
 
 1. *quality*: drop bad lines, and documents that fail the quality rules.
 2. *near_duplicates*: keep one document of each near-duplicate group.
-3. *decontamination*: drop documents that hold ten words in a row of a benchmark item.
+3. *decontamination*: drop documents that hold ten words in a row of a benchmark item,
+   and replace whole items of three to nine words by ``[removed]``.  Items of one or two
+   words are everyday phrases and stay.
 4. *secrets*: replace credentials in the text by ``[secret]``.
 5. *mixture*: put the documents in the order of a mixture that lifts small
    sources, with their ``slot`` and ``position``.
@@ -39,7 +41,11 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def decontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     benchmark = read_table(spark, tables_dir, "benchmark")
-    return decontamination.find_items(docs, benchmark, whole_only=True).where("n_hit = 0").select("row.*")
+    clean = decontamination.find_items(docs, benchmark, whole_only=True).where("n_hit = 0").select("row.*")
+    n_words = F.size(F.regexp_extract_all(F.col("text").cast("string"), F.lit(decontamination.WORD.pattern), F.lit(0)))
+    found = decontamination.find_items(clean, benchmark.where(n_words.between(3, 9)))
+    # The mark is a word, so what stood around an item can't make up another one.
+    return with_text(found, docs.columns, replace_spans(F.col("row.text"), F.col("spans"), "[removed]"))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

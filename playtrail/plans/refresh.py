@@ -53,7 +53,7 @@ def bronze_ingest(spark: SparkSession, feed_paths: str | Sequence[str], lake: La
     bronze = add_lineage(read_feed_csv(spark, feed_paths), ingestion_ts)
     bronze, obs = _count(bronze, "bronze_rows")
     bronze.write.mode("overwrite").parquet(lake.bronze)
-    return int(obs.get["rows"]), ingestion_ts
+    return lk.rows_observed(obs), ingestion_ts
 
 
 # Silver.
@@ -214,25 +214,23 @@ def publish_validated(
 
     Quarantined rows keep their table name, the first rule they break and
     the row itself as JSON text.  The flagged rows are checkpointed once
-    (reliable checkpoint in the shared folder) and both writes read them.
+    (reliable checkpoint in the shared folder); both counts and both writes
+    read them.  Returns each table's name, rows published and rows quarantined.
     """
     rules = warehouse_rules.load_rules(column_rules)
     out = []
     for name, df in tables.items():
         flagged = reliable_checkpoint(warehouse_rules.broken_rule(df, rules.get(name, warehouse_rules.TableRules())))
-        good, good_obs = _count(flagged.where(F.col("_broken_rule").isNull()).drop("_broken_rule"), f"good_{name}")
-        bad_rows = flagged.where(F.col("_broken_rule").isNotNull())
-        bad, bad_obs = _count(
-            bad_rows.select(
+        broken = F.col("_broken_rule").isNotNull()
+        good, bad = flagged.agg(F.count_if(~broken), F.count_if(broken)).first()
+        if bad:
+            flagged.where(broken).select(
                 F.lit(name).alias("table_name"),
                 F.col("_broken_rule").alias("rule"),
                 F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row"),
-            ),
-            f"bad_{name}",
-        )
-        bad.write.mode("append").parquet(quarantine_path)
-        warehouse.replace(name, good)
-        out.append((name, int(good_obs.get["rows"]), int(bad_obs.get["rows"])))
+            ).write.mode("append").parquet(quarantine_path)
+        warehouse.replace(name, flagged.where(~broken).drop("_broken_rule"))
+        out.append((name, good, bad))
     return out
 
 

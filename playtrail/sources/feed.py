@@ -56,17 +56,40 @@ def feed_headers(spark: SparkSession, files: Sequence[str]) -> dict[str, tuple[s
         return dict(zip(files, pool.map(lambda f: tuple(csv_reader(spark).csv(f).columns), files)))
 
 
+def share_header(spark: SparkSession, header: Sequence[str], files: Sequence[str]) -> bool:
+    """Whether every file with lines begins with ``header``; one job opens all files and reads no further than a row of each."""
+    # A split costs as much as the largest one, so that no task gets a second file, which it wouldn't open.
+    one_each = spark.newSession()
+    one_each.conf.set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    rows = csv_reader(one_each).option("enforceSchema", False).schema(text_columns(header)).csv(list(files))
+    try:
+        rows.limit(1).write.format("noop").mode("overwrite").save()
+    except Exception as e:
+        if "CSV header" not in str(e):
+            raise
+        return False
+    return True
+
+
+def text_columns(header: Sequence[str]) -> str:
+    return ", ".join(f"`{c}` string" for c in header)
+
+
 def read_feed_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read a header CSV feed (a file, a folder or a glob) with every column as text.
 
     Each file's columns bind by its own header, so files may order them
-    differently.  Empty fields arrive as NULL.  Raises ``MissingColumnsError``
+    differently; single headers are looked at only if not all are equal.  Empty
+    fields arrive as NULL.  Raises ``MissingColumnsError``
     when any file's header lacks one of the seven raw columns.
     """
     use_utc(spark)
     paths = [paths] if isinstance(paths, str) else list(paths)
     files = [unquote(f) for f in spark.read.text(paths).inputFiles()]
     by_header: dict[tuple[str, ...], list[str]] = {}
+    common = tuple(csv_reader(spark).csv(files).columns) if files else ()
+    if common and set(RAW_COLUMNS) <= set(common) and share_header(spark, common, files):
+        return _read_group(spark, common, files)
     for file, header in feed_headers(spark, files).items():
         missing = [c for c in RAW_COLUMNS if c not in header]
         if header and missing:
@@ -80,7 +103,7 @@ def read_feed_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 def _read_group(spark: SparkSession, header: tuple[str, ...], files: list[str]) -> DataFrame:
     """Files that share one header."""
-    df = csv_reader(spark).schema(", ".join(f"`{c}` string" for c in header)).csv(files)
+    df = csv_reader(spark).schema(text_columns(header)).csv(files)
     extra = [F.col(f"`{c}`") for c in header if c not in RAW_COLUMNS]
     raw = [F.nullif(F.col(c), F.lit("")).alias(c) for c in RAW_COLUMNS]
     return df.select(*raw, *extra, F.col("_metadata.file_path").alias("_source_file"))

@@ -109,14 +109,22 @@ def test_publish_validated_quarantines(spark, sf01):
         [("c1", 1.0, 1.0, 1, 1), ("content_0000000000000001", 2.0, 2.0, 1, 1), (None, 3.0, 3.0, 1, 1)],
         "content_id string, total_watch_time double, avg_watch_time double, play_count bigint, unique_viewers bigint",
     )
-    out = refresh.publish_validated(
-        spark, {"gold_watch_time_per_content": content}, rules, ParquetWarehouse(d + "/wh"), d + "/q"
-    )
+    warehouse = ParquetWarehouse(d + "/wh")
+    out = refresh.publish_validated(spark, {"gold_watch_time_per_content": content}, rules, warehouse, d + "/q")
     assert out == [("gold_watch_time_per_content", 1, 2)]
     q = sorted(r.rule for r in spark.read.parquet(d + "/q").collect())
     assert q == ["max_length:content_id", "not_null:content_id"]
 
 
+def test_publish_validated_counts_every_row(spark, sf01):
+    d = new_dir()
+    dau = spark.range(93).select(F.date_add(F.lit("2024-01-01").cast("date"), F.col("id").cast("int")).alias("activity_date"), F.col("id").alias("unique_users"), F.col("id").alias("total_events"))
+    late = spark.createDataFrame([(dt.date(2025, 1, 1), 1, None)], lk.GOLD_SCHEMAS["gold_dau"])
+    warehouse, rules = ParquetWarehouse(d + "/wh"), read_table(spark, sf01, "column_rules")
+    assert refresh.publish_validated(spark, {"gold_dau": dau.union(late)}, rules, warehouse, d + "/q") == [("gold_dau", 93, 1)]
+    assert warehouse.read(spark, "gold_dau", lk.GOLD_SCHEMAS["gold_dau"]).count() == 93
+
+
 def test_table_contract_counts_keys_and_lengths(spark, sf01):
     from playtrail.operators.warehouse_rules import table_contract
 

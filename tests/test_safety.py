@@ -45,6 +45,25 @@ def test_each_file_binds_by_its_own_header(spark, tmp_path):
         read_feed_csv(spark, f"{tmp_path}/in dir")
 
 
+def test_many_files_take_no_job_each(spark, tmp_path):
+    for i in range(40):
+        land(tmp_path / "in", f"f{i}_")
+    (tmp_path / "in" / "nothing.csv").write_text("")
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = len(jobs())
+    got = read_feed_csv(spark, f"{tmp_path}/in")
+    assert len(jobs()) - before < 10 and got.count() == 40
+
+
+def test_stream_goes_on_after_files_without_rows(spark, tmp_path):
+    lake, landing = Lake(f"{tmp_path}/lake").create(spark), tmp_path / "in"
+    land(landing, "empty", lines=0)
+    stream_refresh(spark, str(landing), lake)
+    land(landing, "a", lines=2)
+    stream_refresh(spark, str(landing), lake)
+    assert lk.read_gold(spark, lake, "gold_dau").first().unique_users == 2
+
+
 def test_ingest_jobs_share_progress_and_reject_whole_files(spark, tmp_path):
     """A large file with a wrong header, alone in its batch, between good ones and read by either job."""
     lake, landing = Lake(f"{tmp_path}/lake").create(spark), tmp_path / "in"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrail.llm import decontamination, language_id, language_model, mixing, near_duplicates, quality_rules, secret_scan, url_rules
+from playtrail.llm import centroids, decontamination, language_id, language_model, mixing, near_duplicates, quality_rules, quality_votes, resampling, secret_scan, url_rules
 from playtrail.sources.tables import read_table
 
 URL_RULES = [
@@ -74,3 +74,21 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is under a language model of all documents."""
     docs = read_table(spark, tables_dir, "documents")
     return language_model.score(docs, docs)
+
+
+def target_resample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much every document resembles the benchmark's texts, and the twentieth of them that is drawn."""
+    docs, target = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    return resampling.resample(docs, target, carry=["doc_id"]).select("row.doc_id", "n_features", "weight", "score", "rank")
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding."""
+    return centroids.cluster(read_table(spark, tables_dir, "embeddings"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of every document, learned from the labels of four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = quality_votes.score_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -13,8 +13,8 @@ applied in these steps, each safe to repeat:
    time text, hence its date, so the partition filter loses nothing);
 5. recompute the daily Gold rows of the touched dates from those Silver
    partitions and replace just those dates (dynamic partition overwrite);
-6. recompute the all-time Gold tables (title and device) from all Silver,
-   since all-time distinct counts do not add up across batches.
+6. add the batch to the stored totals and users of every title and device, and
+   write the all-time Gold tables from them (see ``plans.viewers``).
 
 The mark is saved last, so a failure anywhere leaves it unchanged and the
 next run repeats the batch harmlessly.
@@ -36,9 +36,9 @@ from pyspark.sql import functions as F
 
 from playtrail.operators import cleaning, metrics
 from playtrail.operators.incremental import delta_summary, mark_in_force, rows_since_mark, rows_up_to
-from playtrail.plans import refresh
+from playtrail.plans import refresh, viewers
 from playtrail.schemas import BRONZE_SCHEMA, DAILY_GOLD_TABLES, GOLD_TABLES, SILVER_COLUMNS
-from playtrail.session import reliable_checkpoint, run_concurrently, use_utc
+from playtrail.session import reliable_checkpoint, run_concurrently, stored, use_utc
 from playtrail.sources import lake as lk
 from playtrail.sources.feed import Clock, utc_now
 from playtrail.sources.lake import Lake
@@ -87,21 +87,29 @@ def read_archive(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def refresh_gold(silver: DataFrame, lake: Lake, dates: list) -> None:
-    """Recompute the daily Gold rows of ``dates`` (replacing only those dates) and
-    the all-time Gold tables, submitting the four independent jobs concurrently."""
+    """Recompute the daily Gold rows of ``dates`` (replacing only those dates) and the
+    all-time Gold tables, all from Silver, submitting the four independent jobs concurrently."""
+    all_time = {name: fn(silver, sort=False) for name, fn in metrics.GOLD_METRICS.items() if name not in DAILY_GOLD_TABLES}
+    run_concurrently([*daily_jobs(silver, lake, dates), *[lambda n=n, df=df: lk.write_gold(df, lake, n) for n, df in all_time.items()]])
+
+
+def daily_jobs(silver: DataFrame, lake: Lake, dates: list) -> list[Callable[[], int]]:
+    """One job for each daily Gold table that recomputes the rows of ``dates``."""
     day_rows = silver.where(F.col("activity_date").isin(dates))
-    jobs = []
-    if dates:
-        jobs.append(lambda: lk.write_gold(metrics.daily_active_users(day_rows, sort=False), lake, "gold_dau", only_written_dates=True))
-        jobs.append(
-            lambda: lk.write_gold(
-                metrics.region_engagement(day_rows, sort=False), lake, "gold_region_engagement", only_written_dates=True
-            )
-        )
-    for name in GOLD_TABLES:
-        if name not in DAILY_GOLD_TABLES:
-            jobs.append(lambda name=name: lk.write_gold(metrics.GOLD_METRICS[name](silver, sort=False), lake, name))
-    run_concurrently(jobs)
+    return [
+        lambda name=name: lk.write_gold(metrics.GOLD_METRICS[name](day_rows, sort=False), lake, name, only_written_dates=True)
+        for name in (DAILY_GOLD_TABLES if dates else ())
+    ]
+
+
+def add_to_gold(spark: SparkSession, silver: DataFrame, lake: Lake, dates: list, load: str) -> None:
+    """Bring Gold up to date with one load, from the Silver partitions it touched and the stored totals (steps 5 and 6)."""
+
+    def all_time() -> None:
+        viewers.add_load(spark, lake, load, dates, silver)
+        run_concurrently([lambda n=n, df=df: lk.write_gold(df, lake, n) for n, df in viewers.all_time_gold(spark, lake).items()])
+
+    run_concurrently([all_time, *daily_jobs(silver, lake, dates)])
 
 
 def event_dates(bronze: DataFrame) -> DataFrame:
@@ -110,31 +118,36 @@ def event_dates(bronze: DataFrame) -> DataFrame:
     return kept.select("_ingestion_ts", F.to_date(cleaning.PARSED_TS).alias("activity_date"))
 
 
-def append_to_silver(spark: SparkSession, delta: DataFrame, lake: Lake, touched: list) -> int:
-    """Clean a delta and append what Silver lacks (step 4 above); returns the rows added, counted as they are written.
+def append_to_silver(spark: SparkSession, cleaned: DataFrame, lake: Lake, touched: list, load: str) -> int:
+    """Append the cleaned rows that Silver lacks (step 4 above); returns the rows added, counted as they are written.
 
-    ``touched`` lists the event dates of the delta's clean rows.
+    ``cleaned`` is stored, and ``touched`` lists its dates.  Silver's keys are first cut down to those that the
+    batch repeats, so that the keys of a small batch travel, and not Silver's.
     """
     if not touched:
         return 0
-    seen = (
-        lk.read_silver(spark, lake, with_key=True)
-        .where(F.col("activity_date").isin(touched))
-        .select("activity_date", "_row_key")
-    )
-    cleaned = cleaning.clean(delta, keep_row_key=True)
-    return lk.write_silver(cleaned.join(seen, ["activity_date", "_row_key"], "left_anti"), lake, mode="append")
+    keys = ["activity_date", "_row_key"]
+    seen = lk.read_stored_silver(spark, lake).where(F.col("activity_date").isin(touched)).select(*keys)
+    repeated = seen.join(cleaned.select(*keys), keys, "left_semi")
+    new = cleaned.join(repeated, keys, "left_anti").withColumn("_load", F.lit(load))
+    return lk.write_silver(new, lake, mode="append")
+
 
+def apply_batch(spark: SparkSession, delta: DataFrame, lake: Lake, load: str, hook: StageHook = _no_hook) -> BatchResult:
+    """Apply one delta of Bronze rows to Silver and Gold (steps 1-6 above).
 
-def apply_batch(spark: SparkSession, delta: DataFrame, lake: Lake, hook: StageHook = _no_hook) -> BatchResult:
-    """Apply one delta of Bronze rows to Silver and Gold (steps 1-6 above)."""
+    ``load`` names the batch: a repeated attempt has the same name.
+    """
     use_utc(spark)
+    lake = lk.pinned(spark, lake)
+    lk.restore_interrupted(spark, lake)
     archive_delta(delta, lake)
     hook("archived")
-    touched = [r[0] for r in event_dates(delta).select("activity_date").distinct().orderBy("activity_date").collect()]
-    added = append_to_silver(spark, delta, lake, touched)
+    cleaned = stored(cleaning.clean(delta, keep_row_key=True), "cleaned-delta")
+    touched = [r[0] for r in cleaned.select("activity_date").distinct().orderBy("activity_date").collect()]
+    added = append_to_silver(spark, cleaned, lake, touched, load)
     hook("silver")
-    refresh_gold(lk.read_silver(spark, lake), lake, touched)
+    add_to_gold(spark, lk.read_stored_silver(spark, lake), lake, touched, load)
     hook("gold")
     return BatchResult(touched, added)
 
@@ -170,7 +183,7 @@ def incremental_refresh(
     if n == 0:
         return IncrementalResult(0, mark)
     delta = rows_up_to(delta, top)  # pin the batch: later arrivals wait for the next run
-    result = apply_batch(spark, delta, lake, hook=hook)
+    result = apply_batch(spark, delta, lake, mark, hook)
     refresh.save_mark(spark, lake, top, clock)
     return IncrementalResult(n, top, result.silver_added, result.touched)
 
@@ -218,9 +231,10 @@ def replay_batch(spark: SparkSession, bronze: DataFrame, lake: Lake, batch: str)
     changed).  A different summation order is not a change.
     """
     use_utc(spark)
+    lake = lk.pinned(spark, lake)
     before = {t: reliable_checkpoint(lk.read_gold(spark, lake, t)) for t in GOLD_TABLES}
     delta = bronze.where(F.col("_ingestion_ts") == F.lit(batch))
-    result = apply_batch(spark, delta, lake)
+    result = apply_batch(spark, delta, lake, f"replay of {batch}")
     changed = 0
     for t in GOLD_TABLES:
         changed += differing_rows(before[t], lk.read_gold(spark, lake, t), GOLD_KEYS[t])
@@ -264,6 +278,8 @@ def catch_up(spark: SparkSession, bronze: DataFrame, lake: Lake, clock: Clock =
     """
     use_utc(spark)
     steps: list[CatchUpStep] = []
+    lake = lk.pinned(spark, lake)
+    lk.restore_interrupted(spark, lake)
     mark = mark_in_force(lk.read_marks(spark, lake))
     silver = lk.read_silver(spark, lake)
     silver_rows = silver.count()
@@ -276,20 +292,22 @@ def catch_up(spark: SparkSession, bronze: DataFrame, lake: Lake, clock: Clock =
     by_run = event_dates(pending).groupBy("_ingestion_ts").agg(F.array_sort(F.collect_set("activity_date")).alias("dates"))
     touched = {r[0]: r[1] for r in by_run.collect()}
 
-    def finish(silver: DataFrame, run: str) -> None:
-        refresh_gold(silver, lake, touched.get(run, []))
+    def finish(silver: DataFrame, run: str, load: str) -> None:
+        add_to_gold(spark, silver, lake, touched.get(run, []), load)
         refresh.save_mark(spark, lake, run, clock)
 
     with ThreadPoolExecutor(max_workers=1) as background:
         finishing = None
         for i, (run, rows) in enumerate(run_sizes(pending), start=1):
             days = touched.get(run, [])
-            silver_rows += append_to_silver(spark, pending.where(F.col("_ingestion_ts") == run), lake, days)
+            cleaned = cleaning.clean(pending.where(F.col("_ingestion_ts") == run), keep_row_key=True)
+            silver_rows += append_to_silver(spark, stored(cleaned, "cleaned-delta") if days else cleaned, lake, days, mark)
             dates.update(days)
-            silver = lk.read_silver(spark, lake)
+            silver = lk.read_stored_silver(spark, lake)
             if finishing:
                 finishing.result()
-            finishing = background.submit(finish, silver, run)
+            finishing = background.submit(finish, silver, run, mark)
+            mark = run
             steps.append(CatchUpStep(i, run, rows, silver_rows, len(dates)))
         if finishing:
             finishing.result()
@@ -326,7 +344,9 @@ def backfill_dates(spark: SparkSession, bronze: DataFrame, lake: Lake, from_date
     rebuilt ``gold_dau`` rows.
     """
     use_utc(spark)
+    lake = lk.pinned(spark, lake)
     lk.restore_interrupted(spark, lake)
+    viewers.drop(spark, lake)
     lo, hi = F.lit(str(from_date)).cast("date"), F.lit(str(to_date)).cast("date")
     in_range = F.to_date(cleaning.parse_event_time("timestamp")).between(lo, hi)
     rebuilt = cleaning.clean(bronze.where(in_range), keep_row_key=True)
@@ -355,8 +375,9 @@ def compact_silver(spark: SparkSession, lake: Lake, dates: list | None = None, m
     copy.  Rows are unchanged.  Returns the number of rows rewritten.
     """
     use_utc(spark)
+    lake = lk.pinned(spark, lake)
     lk.restore_interrupted(spark, lake)
-    silver = lk.read_silver(spark, lake, with_key=True)
+    silver = lk.read_stored_silver(spark, lake)
     if dates is not None:
         silver = silver.where(F.col("activity_date").isin(dates))
     if dates == [] or silver.isEmpty():

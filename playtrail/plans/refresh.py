@@ -11,12 +11,13 @@ import dataclasses
 import datetime as dt
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.operators import cleaning, metrics, warehouse_rules
+from playtrail.plans import viewers
 from playtrail.schemas import GOLD_TABLES, RAW_COLUMNS, RUN_LOG_SCHEMA
 from playtrail.sources import lake as lk
 from playtrail.sources.feed import Clock, add_lineage, iso_text, read_feed_csv, utc_now
@@ -52,7 +53,7 @@ def bronze_ingest(spark: SparkSession, feed_paths: str | Sequence[str], lake: La
     ingestion_ts = iso_text(clock())
     bronze = add_lineage(read_feed_csv(spark, feed_paths), ingestion_ts)
     bronze, obs = _count(bronze, "bronze_rows")
-    bronze.write.mode("overwrite").parquet(lake.bronze)
+    bronze.write.mode("overwrite").parquet(lk.pinned(spark, lake).bronze)
     return lk.rows_observed(obs), ingestion_ts
 
 
@@ -110,7 +111,9 @@ def silver_build(spark: SparkSession, bronze: DataFrame, lake: Lake, clock: Cloc
     lake's ``state/silver_counts`` table with the build time and returned.
     """
     use_utc(spark)
+    lake = lk.pinned(spark, lake)
     lk.restore_interrupted(spark, lake)
+    viewers.drop(spark, lake)
     silver, obs = observed_cleaning(bronze)
     lk.write_silver(silver, lake)
     counts = _silver_counts(obs)
@@ -132,18 +135,40 @@ def gold_frames(silver: DataFrame) -> dict[str, DataFrame]:
     return {name: fn(silver, sort=False) for name, fn in metrics.GOLD_METRICS.items()}
 
 
-def gold_build(spark: SparkSession, silver: DataFrame, lake: Lake) -> dict[str, int]:
-    """Build and save the four Gold tables, replacing them; returns rows per table."""
+def gold_build(spark: SparkSession, silver: DataFrame, lake: Lake, before_table: Callable[[str], None] | None = None) -> dict[str, int]:
+    """Build and save the four Gold tables, replacing them; returns rows per table.
+
+    ``before_table`` is called with each table's name before it is written.
+    """
     use_utc(spark)
     counts: dict[str, int] = {}
 
     def build(name: str, df: DataFrame) -> None:
+        if before_table:
+            before_table(name)
         counts[name] = lk.write_gold(df, lake, name)
 
     run_concurrently([lambda n=n, d=d: build(n, d) for n, d in gold_frames(silver).items()])
     return {name: counts[name] for name in metrics.GOLD_METRICS}
 
 
+def rebuild(
+    spark: SparkSession, bronze: DataFrame, lake: Lake, clock: Clock = utc_now, before_table: Callable[[str], None] | None = None
+) -> tuple[SilverCounts, dict[str, int]]:
+    """Build Silver and the four Gold tables from Bronze and publish them as one set.
+
+    Until all five are complete, readers find the previous set, and so they do if
+    the rebuild breaks off; calling it again completes it.
+    """
+    lake = lk.pinned(spark, lake)
+    lk.restore_interrupted(spark, lake)
+    new = lk.beside(lake)
+    counts = silver_build(spark, bronze, new, clock)
+    gold = gold_build(spark, lk.read_silver(spark, new), new, before_table)
+    lk.put_in_force(spark, new)
+    return counts, gold
+
+
 # Warehouse.
 
 
@@ -285,7 +310,8 @@ def full_refresh(
 ) -> RefreshReport:
     """Rebuild Bronze, Silver and Gold from the feed and publish to the warehouse.
 
-    A failure in Bronze, Silver or Gold is logged to the run log and raised;
+    The new tables are built beside the old ones and take their place together, so
+    readers never find a refresh half done.  A failure in Bronze, Silver or Gold is logged to the run log and raised;
     a warehouse failure only makes its layer ``warning``.  Afterwards the
     load mark is the run's ingestion time, so a following incremental
     refresh starts after it.
@@ -299,19 +325,22 @@ def full_refresh(
     def finish(layer: str, t0: float, rows, status="success", notes=None):
         layers.append(LayerResult(layer, rows, status, time.time() - t0, clock(), notes))
 
+    lk.restore_interrupted(spark, lake)
+    new = lk.beside(lk.pinned(spark, lake), with_bronze=True)
     try:
         t0 = time.time()
-        bronze_rows, ingestion_ts = bronze_ingest(spark, feed_paths, lake, clock)
+        bronze_rows, ingestion_ts = bronze_ingest(spark, feed_paths, new, clock)
         table_rows["bronze"] = bronze_rows
         finish("bronze", t0, bronze_rows)
 
         t0 = time.time()
-        silver_counts = silver_build(spark, lk.read_bronze(spark, lake), lake, clock)
+        silver_counts = silver_build(spark, lk.read_bronze(spark, new), new, clock)
         table_rows["silver"] = silver_counts.clean_rows
         finish("silver", t0, silver_counts.clean_rows)
 
         t0 = time.time()
-        gold_counts = gold_build(spark, lk.read_silver(spark, lake), lake)
+        gold_counts = gold_build(spark, lk.read_silver(spark, new), new)
+        lk.put_in_force(spark, new)
         table_rows.update(gold_counts)
         finish("gold", t0, sum(gold_counts.values()))
     except Exception as e:
@@ -322,7 +351,7 @@ def full_refresh(
 
     t0 = time.time()
     if warehouse is not None:
-        gold = {name: lk.read_gold(spark, lake, name) for name in GOLD_TABLES}
+        gold = {name: lk.read_gold(spark, new, name) for name in GOLD_TABLES}
         publish = warehouse_publish(spark, gold, column_rules, warehouse)
         layers.append(publish_result(publish, time.time() - t0, clock()))
     else:

@@ -55,8 +55,11 @@ SILVER_SCHEMA = T.StructType(
 )
 
 # Silver as stored by the refresh jobs: the visible columns plus the hidden
-# identity of the raw row it came from (see functions.rowkey).
-STORED_SILVER_SCHEMA = T.StructType(SILVER_SCHEMA.fields + [T.StructField("_row_key", T.StringType())])
+# identity of the raw row it came from (see functions.rowkey) and the
+# incremental load that added it (see plans.viewers; NULL for full builds).
+STORED_SILVER_SCHEMA = T.StructType(
+    SILVER_SCHEMA.fields + [T.StructField("_row_key", T.StringType()), T.StructField("_load", T.StringType())]
+)
 
 RUN_LOG_SCHEMA = T.StructType(
     [

@@ -8,15 +8,26 @@ One root folder (any Hadoop file system URI) holds
 - ``silver/``          Silver, partitioned by ``activity_date``, with the
                        hidden ``_row_key`` of the raw row it came from
 - ``gold/<table>/``    the four Gold tables; daily ones partitioned by date
+- ``spare/``           a second place for Bronze, Silver and Gold
+- ``state/in_force/``  which of the two places readers go to
 - ``state/load_mark/`` checkpoint history of the incremental load
 - ``state/compaction/`` copies that Silver rewrites can be completed from
 - ``run_log/``         one row per layer run
 - ``quarantine/``      rejected raw rows and rows refused by the warehouse
+
+Bronze, Silver and Gold form one set.  A full refresh builds the new set in the
+place that is not in force and then appends one record that puts it in force, so
+readers find either all of the old tables or all of the new ones.  The old set
+stays for readers already at work until the next full refresh.  Incremental loads
+change the set in force.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import re
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -54,14 +65,29 @@ class Lake:
     ``silver_partitions`` is Silver's directory layout: by date (default) or,
     for example, by date and region.  Date filters prune partitions with
     either layout, and incremental refreshes replace whole date folders.
+
+    ``place`` is the folder under ``root`` that holds Silver and Gold: the root
+    itself (``""``) or ``spare``.  While it is None, every read and write looks up
+    which one is in force; ``pinned`` does that once for a whole job.  Bronze has a
+    place of its own, as Silver and Gold can be built anew from the same Bronze.
     """
 
     root: str
     silver_partitions: tuple[str, ...] = ("activity_date",)
+    place: str | None = None
+    bronze_place: str = ""
+
+    @property
+    def tables(self) -> str:
+        return f"{self.root}/{self.place}" if self.place else self.root
+
+    @property
+    def in_force(self) -> str:
+        return f"{self.root}/state/in_force"
 
     @property
     def bronze(self) -> str:
-        return f"{self.root}/bronze"
+        return f"{self.root}/{self.bronze_place}/bronze" if self.bronze_place else f"{self.root}/bronze"
 
     @property
     def bronze_stream(self) -> str:
@@ -73,10 +99,10 @@ class Lake:
 
     @property
     def silver(self) -> str:
-        return f"{self.root}/silver"
+        return f"{self.tables}/silver"
 
     def gold(self, table: str) -> str:
-        return f"{self.root}/gold/{table}"
+        return f"{self.tables}/gold/{table}"
 
     @property
     def marks(self) -> str:
@@ -124,8 +150,33 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
         return spark.createDataFrame([], schema)
 
 
+IN_FORCE_SCHEMA = "place string, bronze_place string, number bigint"
+OTHER = {"": "spare", "spare": ""}
+
+
+def pinned(spark: SparkSession, lake: Lake) -> Lake:
+    """The lake with its places settled: those given, or else the ones now in force."""
+    if lake.place is not None:
+        return lake
+    newest = read_or_empty(spark, lake.in_force, IN_FORCE_SCHEMA).orderBy(F.desc("number")).limit(1).collect()
+    return replace(lake, place=newest[0]["place"], bronze_place=newest[0]["bronze_place"]) if newest else replace(lake, place="")
+
+
+def beside(lake: Lake, with_bronze: bool = False) -> Lake:
+    """Where the next Silver and Gold are built while those of a pinned lake stay in force; Bronze, too, if it is replaced."""
+    return replace(lake, place=OTHER[lake.place], bronze_place=OTHER[lake.bronze_place] if with_bronze else lake.bronze_place)
+
+
+def put_in_force(spark: SparkSession, lake: Lake) -> None:
+    """Let readers find the tables of these places from now on: one appended file, which appears as a whole or not at all."""
+    last = read_or_empty(spark, lake.in_force, IN_FORCE_SCHEMA).agg(F.max("number")).first()[0] or 0
+    record = spark.createDataFrame([(lake.place, lake.bronze_place, last + 1)], IN_FORCE_SCHEMA)
+    record.coalesce(1).write.mode("append").parquet(lake.in_force)
+
+
 def read_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
     """All Bronze: the full-ingest folder and the streaming-ingest folder."""
+    lake = pinned(spark, lake)
     batch = read_or_empty(spark, lake.bronze, BRONZE_SCHEMA)
     stream = read_or_empty(spark, lake.bronze_stream, BRONZE_SCHEMA)
     cols = [f.name for f in BRONZE_SCHEMA.fields]
@@ -134,9 +185,14 @@ def read_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def read_silver(spark: SparkSession, lake: Lake, with_key: bool = False) -> DataFrame:
     """Stored Silver with the declared schema; date filters prune partitions."""
-    df = read_or_empty(spark, lake.silver, STORED_SILVER_SCHEMA)
     cols = list(SILVER_COLUMNS) + (["_row_key"] if with_key else [])
-    return df.select(*cols)
+    return read_stored_silver(spark, lake).select(*cols)
+
+
+def read_stored_silver(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Silver with its hidden columns."""
+    df = read_or_empty(spark, pinned(spark, lake).silver, STORED_SILVER_SCHEMA)
+    return df.select(*STORED_SILVER_SCHEMA.names)
 
 
 def write_silver(
@@ -155,7 +211,9 @@ def write_silver(
     Returns the rows written, observed in the writing stage itself.
     """
     obs = Observation("silver_rows")
-    rows = df.select(*SILVER_COLUMNS, "_row_key")
+    lake = pinned(df.sparkSession, lake)
+    load = F.col("_load") if "_load" in df.columns else F.lit(None).cast("string").alias("_load")
+    rows = df.select(*SILVER_COLUMNS, "_row_key", load)
     if max_files is None:
         rows = rows.hint("rebalance", *lake.silver_partitions)
     else:
@@ -171,26 +229,71 @@ def write_silver(
     return rows_observed(obs)
 
 
-COMPACTION_SCHEMA = "path string, done boolean"
+COMPACTION_SCHEMA = "path string, done boolean, target string, layout array<string>, left_empty array<string>"
 
 
-def log_copy(spark: SparkSession, lake: Lake, path: str, done: bool) -> None:
-    spark.createDataFrame([(path, done)], COMPACTION_SCHEMA).write.mode("append").parquet(f"{lake.root}/state/compaction")
+def log_copy(spark: SparkSession, lake: Lake, path: str, done: bool, target=None, layout=None, left_empty=None) -> None:
+    record = spark.createDataFrame([(path, done, target, layout, left_empty)], COMPACTION_SCHEMA)
+    record.coalesce(1).write.mode("append").parquet(f"{lake.root}/state/compaction")
 
 
 def restore_interrupted(spark: SparkSession, lake: Lake) -> None:
-    """Add the rows that a rewrite which broke off left out of Silver, from the copy it made first.
+    """Complete rewrites that broke off, from the copies they made first.
 
-    Jobs that replace Silver rows call this before they start, so that no old copy is left to restore afterwards.
+    Jobs that change stored rows call this before they start, so that no old copy is left to restore afterwards.
     """
     log = read_or_empty(spark, f"{lake.root}/state/compaction", COMPACTION_SCHEMA)
-    for row in log.groupBy("path").agg(F.bool_or("done").alias("done")).where("not done").collect():
-        copy = spark.read.schema(STORED_SILVER_SCHEMA).parquet(row["path"])
-        there = read_silver(spark, lake, with_key=True).select("activity_date", "_row_key")
-        write_silver(copy.join(there, ["activity_date", "_row_key"], "left_anti"), lake, mode="append")
+    firsts = [F.first(c, ignorenulls=True).alias(c) for c in ("target", "layout", "left_empty")]
+    for row in log.groupBy("path").agg(F.bool_or("done").alias("done"), *firsts).where("not done").collect():
+        if row["target"] is not None:
+            overwrite_from_copy(spark, row["path"], row["target"], row["layout"], row["left_empty"])
+        else:
+            copy = spark.read.schema(STORED_SILVER_SCHEMA).parquet(row["path"])
+            there = read_stored_silver(spark, lake).select("activity_date", "_row_key")
+            write_silver(copy.join(there, ["activity_date", "_row_key"], "left_anti"), lake, mode="append")
         log_copy(spark, lake, row["path"], True)
 
 
+def overwrite_from_copy(spark: SparkSession, copy: str, target: str, layout: list[str], left_empty: list[str]) -> None:
+    """Replace the partitions of ``target`` that the copy holds (the whole table if it has none), and empty those listed."""
+    rows = spark.read.parquet(copy)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if layout else "static").partitionBy(*layout).parquet(target)
+    columns = [c for c in rows.columns if c not in layout]
+    for folder in left_empty:
+        rows.select(*columns).limit(0).write.mode("overwrite").parquet(f"{target}/{folder}")
+
+
+def partition_folder(layout: list[str], values: tuple) -> str:
+    """The folder that holds one partition, with the characters escaped that Spark escapes."""
+    escaped = lambda v: re.sub(r"""["#%'*/:=?\\{\[\]^\x00-\x1f\x7f]""", lambda m: f"%{ord(m[0]):02X}", str(v))
+    return "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else escaped(v)}" for c, v in zip(layout, values))
+
+
+def remove_rows(
+    spark: SparkSession, lake: Lake, path: str, schema: StructType | str, layout: list[str], mark: Callable[[DataFrame], DataFrame]
+) -> list[tuple]:
+    """Remove the rows of a stored table for which ``mark`` sets ``_remove``; files elsewhere stay as they are.
+
+    Only partitions that hold such rows are rewritten, from a copy of the rows
+    that stay.  If that breaks off, ``restore_interrupted`` completes it.
+    Returns the partitions' values; a table without partitions is one itself.
+    """
+    table = read_or_empty(spark, path, schema)
+    found = mark(table).where("_remove").select(*layout).distinct().collect() if layout else mark(table).where("_remove").limit(1).collect()
+    if not found:
+        return []
+    touched = table.where(F.col(layout[0]).isin(list({r[0] for r in found}))) if layout else table
+    copy = f"{lake.root}/compaction/{uuid.uuid4().hex}"
+    mark(touched).where("not _remove").select(*table.columns).write.parquet(copy)
+    kept = {tuple(r) for r in spark.read.parquet(copy).select(*layout).distinct().collect()} if layout else set()
+    gone = [partition_folder(layout, r) for r in found if tuple(r) not in kept] if layout else []
+    log_copy(spark, lake, copy, False, path, layout, gone)
+    overwrite_from_copy(spark, copy, path, layout, gone)
+    log_copy(spark, lake, copy, True)
+    spark.createDataFrame([], table.schema).write.mode("overwrite").parquet(copy)  # the copy is no longer needed
+    return [tuple(r) for r in found]
+
+
 def rows_observed(obs: Observation) -> int:
     """The observed ``rows``; an input known to be empty is planned without the observing node, and has none."""
     return int(obs.get.get("rows", 0))
@@ -205,7 +308,7 @@ def empty_dates(spark: SparkSession, path: str, dates: list, schema: str | Struc
 
 def read_gold(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
     schema = GOLD_SCHEMAS[table]
-    df = read_or_empty(spark, lake.gold(table), schema)
+    df = read_or_empty(spark, pinned(spark, lake).gold(table), schema)
     return df.select(*[c.split()[0] for c in schema.split(", ")])
 
 
@@ -232,6 +335,7 @@ def write_gold(df: DataFrame, lake: Lake, table: str, only_written_dates: bool =
     twice.
     """
     obs = Observation(f"gold_rows_{table}")
+    lake = pinned(df.sparkSession, lake)
     w = df.orderBy(*_gold_order(table)).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
     if table in DAILY_GOLD_TABLES:
         w = w.partitionBy("activity_date").option(
@@ -256,6 +360,7 @@ def register_views(spark: SparkSession, lake: Lake, prefix: str = "") -> list[st
     Views: ``bronze``, ``silver`` (visible columns), the four Gold tables,
     ``load_mark`` and ``pipeline_runs``; returns their names.
     """
+    lake = pinned(spark, lake)
     frames = {
         "bronze": read_bronze(spark, lake),
         "silver": read_silver(spark, lake),

@@ -17,18 +17,20 @@ from pyspark.sql import functions as F
 
 PLAY = "play"
 
-# Relative standard deviation asked of the HyperLogLog++ sketches.  At 1%
-# the estimates stay well inside a 5% bound, and small counts are exact in
-# practice because the sketch falls back to linear counting.
-APPROX_RSD = 0.01
+# Registers of the HyperLogLog sketches, as a power of two.  The standard
+# deviation of 0.8% keeps estimates well inside a 5% bound.  A sketch grows with
+# its group, so the many groups with few users stay small and nearly exact.
+APPROX_REGISTERS = 14
+APPROX_RSD = 1.04 / 2 ** (APPROX_REGISTERS / 2)
 
 
 def _users(alias: str = "unique_users"):
     return F.count_distinct("user_id").alias(alias)
 
 
-def _approx_users(alias: str, rsd: float = APPROX_RSD):
-    return F.approx_count_distinct("user_id", rsd).alias(alias)
+def _approx_users(alias: str):
+    users = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(APPROX_REGISTERS)))
+    return F.coalesce(users, F.lit(0)).cast("bigint").alias(alias)
 
 
 def daily_active_users(silver: DataFrame, sort: bool = True) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from playtrail.operators import incremental as inc
 from playtrail.operators.cleaning import cleaned_sql
-from playtrail.plans import incremental, refresh
+from playtrail.plans import changes, incremental, refresh
 from playtrail.plans.lake_jobs import new_lake, publish_report
 from playtrail.schemas import GOLD_TABLES
 from playtrail.sources import lake as lk
@@ -80,6 +80,26 @@ def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame([(res.new_rows, res.new_mark)], "new_rows bigint, new_mark string")
 
 
+def incremental_device_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From a lake built up to the saved mark, load the rest run by run, keeping the title and device metrics current from their stored state."""
+    lake, bronze, _, mark = _lake_at_mark(spark, tables_dir, "incremental_device_viewers")
+    refresh.save_mark(spark, lake, mark)
+    incremental.catch_up(spark, bronze, lake)
+    content, device = (lk.read_gold(spark, lake, t) for t in ("gold_watch_time_per_content", "gold_device_distribution"))
+    titles = content.select(
+        F.lit("content").alias("metric"), F.col("content_id").alias("item"), F.col("play_count").alias("total_events"),
+        F.col("unique_viewers").alias("unique_users"), "total_watch_time", "avg_watch_time",
+    )
+    return titles.unionByName(device.withColumnRenamed("device", "item").withColumn("metric", F.lit("device")))
+
+
+def gold_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From a lake built up to the saved mark, load the rest of Bronze; the Gold rows that this added or restated."""
+    lake, bronze, marks, mark = _lake_at_mark(spark, tables_dir, "gold_changes")
+    changes.load_with_changes(spark, bronze, lake, marks)
+    return changes.read_changes(spark, lake, mark)
+
+
 def incremental_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From a lake built up to the saved mark, load the rest of Bronze and publish Gold."""
     lake, bronze, marks, _ = _lake_at_mark(spark, tables_dir, "incremental_publish")
@@ -143,3 +163,29 @@ n AS (
   UNION ALL SELECT 'gold_device_distribution', count(DISTINCT device) FROM s)
 SELECT table_name, rows AS full_rows, rows AS incremental_rows, CAST(0 AS BIGINT) AS differing_rows FROM n
 """
+
+INCREMENTAL_DEVICE_VIEWERS_SQL = f"""
+WITH s AS ({cleaned_sql("activity_bronze")}),
+i AS (SELECT 'content' AS metric, content_id AS item, user_id, watch_time FROM s WHERE event_type = 'play'
+      UNION ALL SELECT 'device', device, user_id, watch_time FROM s)
+SELECT metric, item, count(*) AS total_events, count(DISTINCT user_id) AS unique_users, sum(watch_time) AS total_watch_time,
+       avg(watch_time) AS avg_watch_time
+FROM i GROUP BY metric, item
+"""
+
+GOLD_CHANGES_SQL = f"""
+WITH old AS ({cleaned_sql(f"(SELECT * FROM activity_bronze WHERE _ingestion_ts <= ({inc.MARK_IN_FORCE_SQL}))")}),
+new AS ({cleaned_sql("activity_bronze")}),
+e AS (SELECT true AS is_new, * FROM new UNION ALL SELECT false, * FROM old),
+g AS (SELECT 'gold_dau' AS table_name, activity_date, NULL AS item, is_new, user_id, NULL AS w FROM e
+      UNION ALL SELECT 'gold_region_engagement', activity_date, region, is_new, user_id, watch_time FROM e
+      UNION ALL SELECT 'gold_watch_time_per_content', NULL, content_id, is_new, user_id, watch_time FROM e WHERE event_type = 'play'
+      UNION ALL SELECT 'gold_device_distribution', NULL, device, is_new, user_id, watch_time FROM e),
+c AS (SELECT table_name, activity_date, item, count(*) FILTER (NOT is_new) AS n, count(*) FILTER (is_new) AS new_events,
+             count(DISTINCT user_id) FILTER (NOT is_new) AS u, count(DISTINCT user_id) FILTER (is_new) AS new_users,
+             sum(w) FILTER (NOT is_new) AS old_watch_time, sum(w) FILTER (is_new) AS new_watch_time
+      FROM g GROUP BY ALL)
+SELECT table_name, activity_date, item, nullif(n, 0) AS old_events, new_events, CASE WHEN n > 0 THEN u END AS old_users, new_users,
+       old_watch_time, new_watch_time
+FROM c WHERE n <> new_events
+"""

@@ -30,7 +30,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -208,6 +208,10 @@ def write_silver(
     overwrite); otherwise it replaces the whole table.  ``max_files`` bounds
     the files per date instead: rows are dealt to that many tasks per date.
 
+    Within a file, rows lie in order of users.  So the value ranges that Parquet
+    keeps for row groups and pages are narrow, and a search for single users
+    reads only the pages that can hold them.
+
     Returns the rows written, observed in the writing stage itself.
     """
     obs = Observation("silver_rows")
@@ -220,7 +224,8 @@ def write_silver(
         share = F.pmod(F.spark_partition_id(), F.lit(max_files))
         rows = rows.withColumn("_share", share).repartition(*lake.silver_partitions, "_share").drop("_share")
     (
-        rows.observe(obs, F.count(F.lit(1)).alias("rows"))
+        rows.sortWithinPartitions(*lake.silver_partitions, "user_id")
+        .observe(obs, F.count(F.lit(1)).alias("rows"))
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic" if only_written_dates else "static")
         .partitionBy(*lake.silver_partitions)
@@ -270,16 +275,19 @@ def partition_folder(layout: list[str], values: tuple) -> str:
 
 
 def remove_rows(
-    spark: SparkSession, lake: Lake, path: str, schema: StructType | str, layout: list[str], mark: Callable[[DataFrame], DataFrame]
+    spark: SparkSession, lake: Lake, path: str, schema: StructType | str, layout: list[str], mark: Callable[[DataFrame], DataFrame],
+    within: Column | None = None,
 ) -> list[tuple]:
     """Remove the rows of a stored table for which ``mark`` sets ``_remove``; files elsewhere stay as they are.
 
     Only partitions that hold such rows are rewritten, from a copy of the rows
     that stay.  If that breaks off, ``restore_interrupted`` completes it.
+    ``within`` says, by partition columns, where such rows can be.
     Returns the partitions' values; a table without partitions is one itself.
     """
     table = read_or_empty(spark, path, schema)
-    found = mark(table).where("_remove").select(*layout).distinct().collect() if layout else mark(table).where("_remove").limit(1).collect()
+    searched = table if within is None else table.where(within)
+    found = mark(searched).where("_remove").select(*layout).distinct().collect() if layout else mark(searched).where("_remove").limit(1).collect()
     if not found:
         return []
     touched = table.where(F.col(layout[0]).isin(list({r[0] for r in found}))) if layout else table

@@ -4,73 +4,81 @@ The mixture is a sequence of slots that each take one block of documents of one
 source.  The k-th block of a source with weight w may not come before slot
 floor(k / w) and must come before slot ceil((k + 1) / w).  In each slot the
 released block with the earliest deadline goes first.  So at any point each
-source has had its share of the slots, to within less than one block.
+source has had its share of the slots, to within less than one block, however many
+sources there are and however long the mixture gets.
 
-Weights are rounded to whole blocks per period, so the order repeats, and only
-one period has to be worked out.  When a source runs out, a new phase begins in
-which the others share its weight.  The driver holds one order per phase, and
-there are at most as many phases as sources; documents are numbered and placed
-by Spark.  Within a source, documents come in a fixed random order.  They are
-numbered in groups of bounded size, so one source may hold any share of the rows.
+When a source's last deadline has passed, the others share its weight in
+proportion: releases and deadlines are times on a clock that runs faster the less
+weight is left.
+
+One task works out the slots from the sources' sizes and weights alone.  Blocks
+grow with the table once it would have more than ``most_blocks``, which bounds
+that task and its result.  Documents are numbered and placed by Spark.  Within a
+source, they come in a fixed random order.  They are numbered in groups of bounded
+size, so one source may hold any share of the rows.
 
 Every row comes out once, repeated rows too.  NULL and empty sources count as
-one source.  Sources without a positive weight follow after all the others.  An
-empty table gives an empty result.
+one source.  Sources without a positive weight follow after all the others, in
+proportion to their sizes.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-from math import ceil
+from collections.abc import Iterator, Sequence
+from heapq import heapify, heappop, heappush
+from math import inf
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrail.llm.expressions import packed
 from playtrail.session import stored
 
-PLACES = "source string, phases array<struct<first:long,last:long,start:long,period:long,slots:array<int>>>"
-
-
-def whole_shares(weights: dict[str, float], period: int) -> dict[str, int]:
-    """Blocks per period: at least one for each source, the rest by largest remainder."""
-    spare = period - len(weights)
-    exact = {s: w * spare / sum(weights.values()) for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))
-    for s in by_rest[: period - sum(shares.values())]:
-        shares[s] += 1
-    return shares
-
-
-def fair_order(shares: dict[str, int]) -> list[str]:
-    """The source of every slot of one period."""
-    period = sum(shares.values())
-    done = dict.fromkeys(shares, 0)
-    order = []
-    for slot in range(period):
-        released = [s for s, n in shares.items() if done[s] < n and done[s] * period // n <= slot]
-        next_up = min(released, key=lambda s: (ceil((done[s] + 1) * period / shares[s]), s))
-        done[next_up] += 1
-        order.append(next_up)
-    return order
-
-
-def phases(blocks: dict[str, int], weights: dict[str, float], period: int, start: int = 0) -> tuple[dict[str, list[tuple]], int]:
-    """For each source its runs of blocks (first, last, start slot, period, slots), and the slot after all of them."""
-    used, runs = dict.fromkeys(blocks, 0), {s: [] for s in blocks}
-    while active := {s: weights[s] for s in blocks if used[s] < blocks[s]}:
-        length = max(period, 2 * len(active))
-        order = fair_order(whole_shares(active, length))
-        slots = {s: [i for i, x in enumerate(order) if x == s] for s in active}
-        left = {s: blocks[s] - used[s] for s in active}
-        # The slot after the last block of the source that runs out first.
-        end = min((n - 1) // len(slots[s]) * length + slots[s][(n - 1) % len(slots[s])] for s, n in left.items()) + 1
-        for s, own in slots.items():
-            n = end // length * len(own) + sum(i < end % length for i in own)
-            runs[s].append((used[s], used[s] + n, start, length, own))
-            used[s] += n
-        start += end
-    return runs, start
+#: Less than this share of a slot is rounding.
+NEARLY = 1 - 1e-12
+
+
+def fair_slots(blocks: Sequence[int], weights: Sequence[float], start: int = 0) -> list[list[int]]:
+    """For each source the slots of its blocks, from ``start`` on without a gap."""
+    # Whole numbers, so that what is left of the weight stays exact as sources run out.
+    whole = [max(1, round(w / sum(weights) * (1 << 62))) for w in weights]
+    slots: list[list[int]] = [[] for _ in blocks]
+    waiting, ready = [(0.0, i) for i, n in enumerate(blocks) if n], []
+    heapify(waiting)
+    # When each source's last deadline passes, and the weight that this frees.
+    leaving = sorted(((n / whole[i], whole[i]) for i, n in enumerate(blocks) if n), reverse=True)
+    active = sum(w for _, w in leaving)
+    since, base = float(start), 0.0
+    for slot in range(start, start + sum(blocks)):
+        while leaving and base + (slot + 1 - since) / active > leaving[-1][0]:
+            end, weight = leaving.pop()
+            since, base, active = since + (end - base) * active, end, active - weight
+        clock = base + (slot + 1 - since) / active if active else inf
+        while waiting and (waiting[0][0] < clock * NEARLY or not ready):
+            _, i = heappop(waiting)
+            heappush(ready, ((len(slots[i]) + 1) / whole[i], i))
+        _, i = heappop(ready)
+        slots[i].append(slot)
+        if len(slots[i]) < blocks[i]:
+            heappush(waiting, (len(slots[i]) / whole[i], i))
+    return slots
+
+
+def source_slots(sources: DataFrame) -> DataFrame:
+    """``source`` and ``slots`` from each source's ``blocks`` and ``weight``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(tuple(r.values()) for b in batches for r in b.to_pylist())
+        start = 0
+        for part in ([r for r in rows if r[2] > 0], [(s, n, n) for s, n, w in rows if not w > 0]):
+            if part:
+                names, blocks, weights = zip(*part)
+                slots = fair_slots(blocks, weights, start)
+                start += sum(blocks)
+                yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(slots, pa.list_(pa.int64()))], names=["source", "slots"])
+
+    return sources.select("source", "blocks", "weight").repartition(1).mapInArrow(run, "source string, slots array<long>")
 
 
 def mix(
@@ -79,8 +87,8 @@ def mix(
     source: str = "source",
     key: str = "doc_id",
     block_docs: int = 100,
-    period: int = 1000,
-    group_docs: int = 50_000,
+    most_blocks: int = 1_000_000,
+    group_docs: int = 10_000,
     flatten: float = 0.7,
 ) -> DataFrame:
     """Place every document in the mixture.
@@ -93,27 +101,25 @@ def mix(
     """
     spark = docs.sparkSession
     named = docs.select(packed(docs), F.coalesce(docs[source].cast("string"), F.lit("")).alias("source"), F.xxhash64(docs[key]).alias("rank"))
-    sizes = dict(map(tuple, named.groupBy("source").count().collect()))
-    groups = sum(sizes.values()) // group_docs + 1
-    named = named.withColumn("group", F.pmod(F.xxhash64("rank"), F.lit(groups)))
+    sizes = stored(named.groupBy("source").agg(F.count("*").alias("n")), "source-sizes")
+    total, n_sources = sizes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    size = max(block_docs, -(-total // most_blocks))
+    if weights is None:
+        weighed = sizes.withColumn("weight", F.col("n").cast("double") ** flatten)
+    else:
+        given = spark.createDataFrame([(s, float(w)) for s, w in weights.items()], "source string, weight double")
+        weighed = sizes.join(given, "source", "left").withColumn("weight", F.coalesce("weight", F.lit(0.0)))
+    places = stored(source_slots(weighed.withColumn("blocks", F.ceil(F.col("n") / size))), "source-slots")
+    if n_sources <= most_blocks:
+        # At most one slot for each full block and one for each source.
+        places = F.broadcast(places)
+
+    named = named.withColumn("group", F.pmod(F.xxhash64("rank"), F.lit(total // group_docs + 1)))
     before = Window.partitionBy("source").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     counts = named.groupBy("source", "group").agg(F.count("*").alias("n"))
     offsets = stored(counts.select("source", "group", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")), "mix-offsets")
-
-    given = {s: n**flatten for s, n in sizes.items()} if weights is None else {s: w for s, w in weights.items() if w > 0 and s in sizes}
-    blocks = {s: -(-n // block_docs) for s, n in sizes.items()}
-    runs, end = phases({s: blocks[s] for s in given}, given, period)
-    rest = {s: float(n) for s, n in sizes.items() if s not in given}
-    runs |= phases({s: blocks[s] for s in rest}, rest, period, end)[0]
-    # One row for each source.
-    places = F.broadcast(spark.createDataFrame(list(runs.items()), PLACES))
-
     own = Window.partitionBy("source", "group").orderBy("rank")
     numbered = named.withColumn("n", F.row_number().over(own) - 1).join(offsets, ["source", "group"])
-    number = (F.col("n") + F.col("offset")).alias("number")
-    at = numbered.join(places, "source").select("row", number, "phases").withColumn("block", F.floor(F.col("number") / block_docs))
-    phase = F.filter("phases", lambda p: (p["first"] <= F.col("block")) & (F.col("block") < p["last"]))[0]
-    turn = at.select("row", "number", phase.alias("p"), (F.col("block") - phase["first"]).alias("k"))
-    per = F.size("p.slots")
-    slot = F.col("p.start") + F.floor(F.col("k") / per) * F.col("p.period") + F.get("p.slots", (F.col("k") % per).cast("int"))
-    return turn.select("row", slot.alias("slot"), (slot * block_docs + F.col("number") % block_docs).alias("position"))
+    number = F.col("n") + F.col("offset")
+    slot = F.get("slots", F.floor(number / size).cast("int"))
+    return numbered.join(places, "source").select("row", slot.alias("slot"), (slot * size + number % size).alias("position"))

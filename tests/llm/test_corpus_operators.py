@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from playtrail.llm import components, decontamination, language_id, mixing, near_duplicates, queries
 from playtrail.sources.tables import read_table
@@ -120,15 +121,26 @@ def test_components_of_long_chains(spark):
     assert got == {i: 0 for i in range(91)} | {150: 150, 170: 150, 200: 150} | {i: 400 for i in range(400, 451)}
 
 
-def test_fair_order_strays_less_than_one_block():
-    rng = random.Random(1)
-    for _ in range(60):
-        shares = mixing.whole_shares({f"s{i}": rng.random() ** 3 + 1e-3 for i in range(rng.randint(1, 12))}, 200)
-        assert sum(shares.values()) == 200
-        done = Counter()
-        for slot, source in enumerate(mixing.fair_order(shares) * 2, 1):
-            done[source] += 1
-            assert all(abs(done[s] - slot * n / 200) < 1 for s, n in shares.items())
+@pytest.mark.parametrize("n_sources", [1, 2, 3, 20, 1000])
+def test_sources_stray_less_than_one_block_from_given_weights(n_sources):
+    rng = random.Random(n_sources)
+    for power in (0, 1, 6):
+        weights = [rng.random() ** power + 1e-3 for _ in range(n_sources)]
+        weights[0] = sum(weights)  # half of all
+        length, whole = 4000, sum(weights)
+        slots = mixing.fair_slots([length] * n_sources, weights) if n_sources < 4 else mixing.fair_slots([int(length * w / whole) + 2 for w in weights], weights)
+        assert sorted(x for own in slots for x in own) == list(range(sum(map(len, slots))))
+        first_out = min(own[-1] for own in slots)
+        for own, w in zip(slots, weights):
+            # Before its k-th block a source has had k - 1 of them, and then k.
+            assert all(abs(k - slot * w / whole) < 1 and abs(k + 1 - (slot + 1) * w / whole) < 1 for k, slot in enumerate(own) if slot <= first_out)
+
+
+def test_others_share_the_weight_of_a_source_that_ran_out():
+    a, b, c = mixing.fair_slots([1000, 1000, 10], [1, 3, 4])
+    assert c[-1] == pytest.approx(20, abs=2)
+    later = [x for x in b if 100 <= x < 900]
+    assert len(later) == pytest.approx(600, abs=2) and max(a + b) == 2009
 
 
 def test_mixture_keeps_every_row_and_the_weights(spark):
@@ -136,7 +148,7 @@ def test_mixture_keeps_every_row_and_the_weights(spark):
     rows = [(i, s, 0) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
     docs = spark.createDataFrame(rows + rows[:5], "doc_id long, source string, slot int")
     weights = {"a": 0.5, "b": 0.3, "": 0.15, "c": 0.05, "late": 0.0, "absent": 1.0}
-    got = mixing.mix(docs, weights, block_docs=4, period=20, group_docs=50).orderBy("position").collect()
+    got = mixing.mix(docs, weights, block_docs=4, group_docs=50).orderBy("position").collect()
     assert Counter(r.row.doc_id for r in got) == Counter(r[0] for r in rows + rows[:5])
     assert len({r.position for r in got}) == len(got)
     first = Counter(r.row.source or "" for r in got if 1 <= r.slot < 38)
@@ -145,6 +157,17 @@ def test_mixture_keeps_every_row_and_the_weights(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mixture_of_many_sources(spark):
+    """A heavy source keeps half of the slots beside a thousand others, in blocks that grow and with a plain join, too."""
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "heavy").otherwise(F.concat(F.lit("s"), F.col("id") % 2000)).alias("source"))
+    weights = {"heavy": 0.5} | {f"s{i}": 0.0005 for i in range(1, 2000, 2)}
+    for sizes in ({"block_docs": 3}, {"block_docs": 1, "most_blocks": 900}):
+        got = mixing.mix(docs, weights, **sizes).select("row.doc_id", "row.source", "slot", "position").collect()
+        assert len({r.position for r in got}) == len({r.doc_id for r in got}) == 30_000
+        heavy = sorted({r.slot for r in got if r.source == "heavy"})
+        assert all(abs(k + 1 - (slot + 1) / 2) < 1 for k, slot in enumerate(heavy[:400]))
+
+
 def test_languages_of_held_out_documents(spark, sf01):
     truth = {r.doc_id: (r.lang, r.text) for r in read_table(spark, sf01, "documents").collect()}
     got = queries.document_languages(spark, sf01).collect()
@@ -157,7 +180,5 @@ def test_languages_of_held_out_documents(spark, sf01):
 
 def test_languages_without_anything_to_learn(spark):
     docs = spark.createDataFrame([(1, "abc", None), (2, None, "en"), (3, "", "en")], "doc_id long, text string, lang string")
-    from pyspark.sql import functions as F
-
     got = language_id.identify(docs, F.lit(True)).collect()
     assert [(r.lang_pred, r.score) for r in got] == [("und", 0.0)] * 3

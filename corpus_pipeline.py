@@ -54,7 +54,10 @@ def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return mixing.mix(docs).select("row.*", "slot", "position").orderBy("position")
+    placed = mixing.mix(docs)
+    # The place in the mixture stands in for a document's own columns of these names.
+    own = [F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() not in ("slot", "position")]
+    return placed.select(*own, "slot", "position").orderBy("position")
 
 
 STAGES = [

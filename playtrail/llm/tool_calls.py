@@ -14,12 +14,16 @@ result answers the call), ``repeated_id`` (an earlier call has the identifier),
 ``invalid_arguments``, ``no_result``.  Of several results the first goes with the
 call, and each other one is a row of its own.
 Calls that follow an unknown call begin a chain.  Null identifiers link nothing.
+Arguments nested too deeply to be read count as ``invalid_json`` and stay text.  A
+schema with unsupported keywords is an error before any row is read.  Empty tables
+give an empty result.
 """
 
 from __future__ import annotations
 
 import json
 import math
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,19 +35,65 @@ TYPES = {
 }
 
 
-def valid(value: object, schema: dict) -> bool:
-    """Whether a value fits a JSON schema of types, enums, properties, required names and items."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
+#: Keywords that are checked, and those that only describe.
+CHECKED = {
+    "type", "enum", "const", "anyOf", "properties", "required", "additionalProperties", "items", "minimum", "maximum", "exclusiveMinimum",
+    "exclusiveMaximum", "minLength", "maxLength", "pattern", "minItems", "maxItems",
+}
+NOTES = {"title", "description", "default", "examples", "$schema", "$id", "$comment", "format", "deprecated", "readOnly", "writeOnly"}
+
+
+def check_schema(schema: object, place: str) -> None:
+    """Raise an error for keywords that ``valid`` would pass over."""
+    if isinstance(schema, bool):
+        return
+    if unknown := sorted(schema.keys() - CHECKED - NOTES):
+        raise ValueError(f"the schema of {place} uses {unknown}, which aren't supported")
+    kinds = schema.get("type", [])
+    if other := {kinds} - TYPES.keys() if isinstance(kinds, str) else set(kinds) - TYPES.keys():
+        raise ValueError(f"the schema of {place} names unknown types {sorted(other)}")
+    parts = [*schema.get("properties", {}).items(), *enumerate(schema.get("anyOf", []))]
+    parts += [(k, schema[k]) for k in ("items", "additionalProperties") if k in schema]
+    for name, part in parts:
+        check_schema(part, f"{place}.{name}")
+
+
+def equal(a: object, b: object) -> bool:
+    """Equality as in JSON, where true isn't 1."""
+    return isinstance(a, bool) == isinstance(b, bool) and a == b
+
+
+def of_kind(value: object, kind: str) -> bool:
+    if isinstance(value, bool):
+        return kind == "boolean"
+    return isinstance(value, TYPES[kind]) or kind == "integer" and isinstance(value, float) and value.is_integer()
+
+
+def within(value: float, schema: dict, names: tuple[str, str]) -> bool:
+    return schema.get(names[0], -math.inf) <= value <= schema.get(names[1], math.inf)
+
+
+def valid(value: object, schema: dict | bool) -> bool:
+    """Whether a value fits a JSON schema made of the ``CHECKED`` keywords."""
+    if isinstance(schema, bool):
+        return schema
+    kinds = schema.get("type", [])
+    if kinds and not any(of_kind(value, k) for k in ([kinds] if isinstance(kinds, str) else kinds)):
+        return False
+    if "enum" in schema and not any(equal(value, x) for x in schema["enum"]) or "const" in schema and not equal(value, schema["const"]):
         return False
-    if "enum" in schema and value not in schema["enum"]:
+    if "anyOf" in schema and not any(valid(value, s) for s in schema["anyOf"]):
         return False
+    if isinstance(value, (int, float)) and not isinstance(value, bool):
+        return within(value, schema, ("minimum", "maximum")) and schema.get("exclusiveMinimum", -math.inf) < value < schema.get("exclusiveMaximum", math.inf)
+    if isinstance(value, str):
+        return within(len(value), schema, ("minLength", "maxLength")) and bool(re.search(schema.get("pattern", ""), value))
     if isinstance(value, dict):
-        known = schema.get("properties", {})
-        if any(k not in value for k in schema.get("required", ())) or schema.get("additionalProperties") is False and value.keys() - known:
-            return False
-        return all(valid(v, known[k]) for k, v in value.items() if k in known)
-    return not isinstance(value, list) or all(valid(v, schema.get("items", {})) for v in value)
+        known, others = schema.get("properties", {}), schema.get("additionalProperties", True)
+        return all(k in value for k in schema.get("required", ())) and all(valid(v, known.get(k, others)) for k, v in value.items())
+    if isinstance(value, list):
+        return within(len(value), schema, ("minItems", "maxItems")) and all(valid(v, schema.get("items", True)) for v in value)
+    return True
 
 
 def canonical(value: object) -> str:
@@ -75,6 +125,8 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -
     ``call_id`` and ``result``.  Returns one row per call, lone result or further result:
     ``conv_id``, ``level``, ``turn``, ``call_id``, ``problem`` and ``message``.
     """
+    for name, schema in schemas.items():
+        check_schema(schema, name)
     keys = ["conv_id", "call_id"]
     calls = stored(calls.select("conv_id", "turn", "call_id", "name", "arguments", "follows").withColumn("row", F.monotonically_increasing_id()), "tool-calls")
     results = stored(results.select("conv_id", "turn", "call_id", "result").withColumn("row", F.monotonically_increasing_id()), "tool-results")
@@ -92,15 +144,17 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -
         value, problem = None, None
         try:
             value = json.loads(arguments or "null", parse_constant=lambda x: float(x) / 0)
+            canonical(value)
+            fits = name not in schemas or valid(value, schemas[name])
         except (ValueError, ZeroDivisionError, RecursionError):
-            problem = "invalid_json"
+            value, fits, problem = arguments, True, "invalid_json"
         if name not in schemas:
             problem = "unknown_tool"
-        elif not problem and not valid(value, schemas[name]):
+        elif not fits:
             problem = "invalid_arguments"
         if repeated or level is None:
             problem = "repeated_id" if repeated else "cycle" if call_id is not None else problem
-        message = {"arguments": value if problem != "invalid_json" else arguments, "id": call_id, "name": name, "result": result}
+        message = {"arguments": value, "id": call_id, "name": name, "result": result}
         return problem or (None if answered else "no_result"), canonical(message)
 
     out = linked.unionByName(others).select(

@@ -6,13 +6,14 @@ the length of what follows, so payloads may hold anything, line breaks and
 header look-alikes too.  From each record the converter makes a WARC record with
 an identifier, an ISO time, a type and SHA-1 digests.  Of records with equal
 payloads the one with the smallest key is a ``response``; the others become
-``revisit`` records, which name it and leave the payload out.
+``revisit`` records, which name it and leave the payload out.  What wasn't fetched
+by HTTP, such as a name look-up, is a ``resource`` of its own type.
 
 Only digests and keys are grouped, after adding up within each task, so one
 payload may make up any share of the records.  Archives are read one at a time;
 the writer starts a new one after ``records_per_file`` records.
 
-Null and empty archives hold no records.  A last record shorter than its
+Null and empty archives hold no records.  Repeated records are written each by itself.  A last record shorter than its
 declared length is kept and marked as truncated.  A header line without a
 length is an error that names the place, since nothing after it can be trusted.
 """
@@ -95,7 +96,7 @@ def warc_records(data: bytes) -> Iterator[tuple]:
         header, payload = split_http(data[end + 4 : end + 4 + length])
         at = end + 4 + length + 4
         digest, size = text["WARC-Payload-Digest"].removeprefix("sha1:"), int(text["Archive-Payload-Length"])
-        if text["WARC-Type"] == "response" and (len(payload), sha1(payload)) != (size, digest):
+        if text["WARC-Type"] != "revisit" and (len(payload), sha1(payload)) != (size, digest):
             raise ValueError(f"{text['WARC-Record-ID']} doesn't match its digest")
         original = text.get("Archive-Refers-To-Key")
         yield (
@@ -134,13 +135,15 @@ def record_id(key: int, url: str | None, archived: str | None) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{key} {archived} {url}')}>"
 
 
-def warc_record(key, url, ip, archived, truncated, header, payload, digest, original, original_url, original_time) -> bytes:
+def warc_record(key, url, ip, archived, kind, truncated, header, payload, digest, original, original_url, original_time) -> bytes:
     """One WARC record without the two line breaks that end it."""
     revisit = original is not None
+    record_type = "revisit" if revisit else "response" if header else "resource"
+    content_type = "application/http; msgtype=response" if header else kind or "application/octet-stream"
     block = header if revisit else header + payload
     t = (archived or "").ljust(14, "0")
     lines = [
-        "WARC/1.0", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: {record_id(key, url, archived)}",
+        "WARC/1.0", f"WARC-Type: {record_type}", f"WARC-Record-ID: {record_id(key, url, archived)}",
         f"WARC-Date: {t[:4]}-{t[4:6]}-{t[6:8]}T{t[8:10]}:{t[10:12]}:{t[12:14]}Z", f"WARC-Target-URI: {url}", f"WARC-IP-Address: {ip}",
         f"WARC-Payload-Digest: sha1:{digest}", f"WARC-Block-Digest: sha1:{sha1(block)}", f"Archive-Key: {key}", f"Archive-Payload-Length: {len(payload)}",
     ]
@@ -151,7 +154,7 @@ def warc_record(key, url, ip, archived, truncated, header, payload, digest, orig
             "WARC-Profile: http://netpreserve.org/warc/1.0/revisit/identical-payload-digest",
             f"WARC-Refers-To: {record_id(original, original_url, original_time)}", f"Archive-Refers-To-Key: {original}",
         ]
-    lines += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}", "", ""]
+    lines += [f"Content-Type: {content_type}", f"Content-Length: {len(block)}", "", ""]
     return "\r\n".join(lines).encode() + block
 
 
@@ -163,10 +166,10 @@ def write_warc(records: DataFrame, path: str, key: str = "key", least_bytes: int
     slim = records.select(F.col(key).alias("key"), "url", "archived", F.octet_length("payload").alias("size"), "payload_digest")
     slim = stored(slim.where(F.col("size") >= least_bytes), "payload-digests")
     first = slim.groupBy("payload_digest").agg(F.min(F.struct("key", "url", "archived")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    again = slim.join(first, "payload_digest").where("key <> first.key").select(F.col("key").alias("again"), "first")
+    again = slim.join(first, "payload_digest").where("key <> first.key").select(F.col("key").alias("again"), "first").distinct()
     rows = records.join(again, records[key] == again["again"], "left").select(
-        records[key].alias("key"), "url", "ip", "archived", "truncated", "http_header", "payload", "payload_digest", "first.key", "first.url", "first.archived"
-    ).toDF("key", "url", "ip", "archived", "truncated", "header", "payload", "digest", "original", "original_url", "original_time")
+        records[key].alias("key"), "url", "ip", "archived", "content_type", "truncated", "http_header", "payload", "payload_digest", "first.key", "first.url", "first.archived"
+    ).toDF("key", "url", "ip", "archived", "kind", "truncated", "header", "payload", "digest", "original", "original_url", "original_time")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

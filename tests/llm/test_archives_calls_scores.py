@@ -5,6 +5,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from playtrail.llm import language_model, tool_calls, web_archives
 
@@ -26,8 +27,6 @@ def test_archives_round_trip(spark, tmp_path):
     first = arc(1, [(f"http://a/{i} b", http(i, b)) for i, b in enumerate(bodies)][:4])
     second = arc(2, [(f"http://a/{i}", http(i, b)) for i, b in enumerate(bodies)][4:])
     archives = spark.createDataFrame([(bytearray(second),), (bytearray(first),), (None,), (bytearray(b""),)], "content binary")
-    from pyspark.sql import functions as F
-
     records = web_archives.read_arc(archives).withColumn("key", F.regexp_extract(F.col("http_header").cast("string"), r"Key: (\d+)", 1).cast("long"))
     assert {r.url for r in records.collect()} == {f"http://a/{i}" + " b" * (i < 4) for i in range(8)}
     for least, want in ((0, {3: 0, 7: 0, 4: 1, 5: 2}), (1, {3: 0, 7: 0, 4: 1})):
@@ -43,6 +42,45 @@ def test_archives_round_trip(spark, tmp_path):
         list(web_archives.arc_records(first + b"\nbroken header\n"))
 
 
+def test_look_ups_and_repeated_records(spark, tmp_path):
+    """Made-up records: a name look-up, and three equal payloads of which one record is stored twice."""
+    page = b"HTTP/1.1 200 OK\r\n\r\nsame"
+    data = arc(1, [("http://a/1", page), ("http://a/2", page), ("http://a/2", page), ("dns:a", b"a. 60 IN A 10.0.0.1")])
+    records = web_archives.read_arc(spark.createDataFrame([(bytearray(data),)], "content binary"))
+    key = F.when(F.col("url") == "dns:a", 9).otherwise(F.substring("url", -1, 1)).cast("long")
+    web_archives.write_warc(records.withColumn("key", key), f"{tmp_path}/warc")
+    got = sorted((r.archive_key, r.record_type, r.refers_to) for r in web_archives.read_warc(spark, f"{tmp_path}/warc").collect())
+    assert got == [(1, "response", None), (2, "revisit", 1), (2, "revisit", 1), (9, "resource", None)]
+
+
+@pytest.mark.parametrize(
+    "schema,good,bad",
+    [
+        ({"type": ["string", "null"]}, [None, "x"], [1, True]),
+        ({"type": "integer", "minimum": 2, "exclusiveMaximum": 5}, [2, 4, 3.0], [1, 5, 2.5, True]),
+        ({"minLength": 2, "maxLength": 3, "pattern": "^a"}, ["ab", 7], ["a", "abcd", "ba"]),
+        ({"items": {"const": 1}, "minItems": 1, "maxItems": 2}, [[1], [1, 1]], [[], [2], [1, 1, 1], [True]]),
+        ({"anyOf": [{"type": "string"}, {"enum": [1, None]}]}, ["a", 1, None], [2, True]),
+        ({"properties": {"a": {"type": "number"}}, "additionalProperties": {"type": "null"}}, [{"a": 1, "b": None}, {}], [{"b": 1}, {"a": "x"}]),
+    ],
+)
+def test_schema_keywords(schema, good, bad):
+    tool_calls.check_schema(schema, "f")
+    assert all(tool_calls.valid(x, schema) for x in good) and not any(tool_calls.valid(x, schema) for x in bad)
+
+
+def test_single_calls_do_not_end_the_job(spark):
+    """Made-up arguments nested far too deeply, next to good ones; and a schema that can't be checked."""
+    rows = [(1, i, f"c{i}", "f", "[" * depth + "]" * depth, None) for i, depth in enumerate((1, 600, 900, 100_000))]
+    calls = spark.createDataFrame(rows, "conv_id long, turn long, call_id string, name string, arguments string, follows string")
+    results = spark.createDataFrame([], "conv_id long, turn long, call_id string, result string")
+    got = {r.call_id: r for r in tool_calls.link_calls(calls, results, {"f": {"type": ["array", "null"], "items": {"type": "array"}}}).collect()}
+    assert got["c0"].problem == "no_result" and got["c3"].problem == "invalid_json" and all(json.loads(got[c].message)["id"] == c for c in ("c0", "c3"))
+    assert len(got) == 4
+    with pytest.raises(ValueError, match="patternProperties"):
+        tool_calls.link_calls(calls, results, {"f": {"properties": {"a": {"patternProperties": {}}}}})
+
+
 def test_tool_calls(spark):
     """Made-up calls: a long chain, a cycle, repeats, bad arguments and lone results."""
     ok = '{"b": 1.5, "a": "é"}'

@@ -22,3 +22,9 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     empty = spark.createDataFrame([], schema)
     for _, stage in STAGES:
         assert stage(spark, empty, str(tmp_path)).count() == 0
+
+
+def test_own_columns_named_like_places(spark):
+    docs = spark.createDataFrame([(i, "a", i, 0) for i in range(5)], "doc_id long, source string, Position long, slot int")
+    got = dict(STAGES)["mixture"](spark, docs, "").collect()
+    assert sorted(r.doc_id for r in got) == list(range(5)) and got[0].asDict().keys() == {"doc_id", "source", "slot", "position"}

@@ -53,15 +53,25 @@ def user_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -
     """Each user's visits: events at most ``gap_minutes`` after the one before belong to the same session.
 
     Events are added up per user, time and title first, so copies don't reach the sort.
+    Sessions are formed within each user's days, which spreads a very active user over
+    many tasks, and those that go on past midnight are then put together.
     """
     silver = read_table(spark, tables_dir, "activity_silver").where("user_id is not null")
-    moments = silver.groupBy("user_id", "event_ts", "content_id").agg(F.count("*").alias("n"), F.sum("watch_time").alias("watched"))
-    own = Window.partitionBy("user_id").orderBy("event_ts")
-    last_end = F.lag("event_ts").over(own) + F.make_dt_interval(mins=F.lit(gap_minutes))
-    begins = moments.withColumn("begin", F.when(last_end.isNull() | (F.col("event_ts") > last_end), F.col("event_ts")))
-    return begins.withColumn("session_start", F.max("begin").over(own)).groupBy("user_id", "session_start").agg(
-        F.max("event_ts").alias("session_end"), F.sum("n").alias("events"), F.sum("watched").alias("total_watch_time"),
-        F.count_distinct("content_id").alias("titles"),
+    moments = silver.groupBy("user_id", F.to_date("event_ts").alias("day"), "event_ts", "content_id").agg(F.count("*").alias("n"), F.sum("watch_time").alias("watched"))
+
+    def with_start(df: DataFrame, begin: str, end: str, *within: str) -> DataFrame:
+        """Add ``start``: where the latest gap before each row ended."""
+        order = Window.partitionBy(*within).orderBy(begin)
+        last_end = F.lag(end).over(order) + F.make_dt_interval(mins=F.lit(gap_minutes))
+        first = F.when(last_end.isNull() | (F.col(begin) > last_end), F.col(begin))
+        return df.withColumn("first", first).withColumn("start", F.max("first").over(order))
+
+    in_days = with_start(moments, "event_ts", "event_ts", "user_id", "day").groupBy("user_id", "day", F.col("start").alias("begin")).agg(
+        F.max("event_ts").alias("end"), F.sum("n").alias("n"), F.sum("watched").alias("watched"), F.collect_set("content_id").alias("seen")
+    )
+    return with_start(in_days, "begin", "end", "user_id").groupBy("user_id", F.col("start").alias("session_start")).agg(
+        F.max("end").alias("session_end"), F.sum("n").alias("events"), F.sum("watched").alias("total_watch_time"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("seen")))).cast("bigint").alias("titles"),
     )
 
 

@@ -199,17 +199,16 @@ def duplicate_groups(bronze: DataFrame) -> DataFrame:
     """Raw rows delivered more than once: copies, distinct runs and distinct files.
 
     The inner grouping by (raw row, run, file) collapses copies map-side
-    first, so a group holding a large share of the rows stays cheap.
+    first, so a group holding a large share of the rows stays cheap.  Rows that
+    came once, nearly all, are out before the distinct counts multiply the rest.
     """
     per_lineage = bronze.groupBy(*RAW_COLUMNS, "_ingestion_ts", "_source_file").agg(F.count(F.lit(1)).alias("n"))
-    return (
-        per_lineage.groupBy(*RAW_COLUMNS)
-        .agg(
-            F.sum("n").cast("bigint").alias("copies"),
-            F.count_distinct("_ingestion_ts").alias("batches"),
-            F.count_distinct("_source_file").alias("files"),
-        )
-        .where(F.col("copies") > 1)
+    copies = F.sum("n").over(Window.partitionBy(*RAW_COLUMNS)).alias("copies")
+    repeated = per_lineage.select("*", copies).where(F.col("copies") > 1)
+    return repeated.groupBy(*RAW_COLUMNS).agg(
+        F.max("copies").alias("copies"),
+        F.count_distinct("_ingestion_ts").alias("batches"),
+        F.count_distinct("_source_file").alias("files"),
     )
 
 

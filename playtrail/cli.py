@@ -9,6 +9,8 @@
     python -m playtrail.cli catch-up --lake s3a://b/lake
     python -m playtrail.cli ingest --landing 's3a://b/landing/*' --lake s3a://b/lake [--to-gold]
     python -m playtrail.cli compact --lake s3a://b/lake [--date 2026-07-01 ...]
+    python -m playtrail.cli erase --lake s3a://b/lake --user user_0000042 [--user ...]
+    python -m playtrail.cli withdraw --lake s3a://b/lake --run 2026-06-26T02:14:03.120000
 
 Each command runs on the session ``spark-submit`` provides, with the
 settings of ``cluster_settings`` applied where the session leaves them unset.
@@ -100,6 +102,12 @@ def main(argv: list[str] | None = None) -> None:
     comp = sub.add_parser("compact", help="rewrite fragmented Silver date partitions")
     comp.add_argument("--lake", required=True)
     comp.add_argument("--date", action="append", default=None)
+    erase = sub.add_parser("erase", help="remove users from every layer")
+    erase.add_argument("--lake", required=True)
+    erase.add_argument("--user", required=True, action="append")
+    withdraw = sub.add_parser("withdraw", help="take back one ingestion run")
+    withdraw.add_argument("--lake", required=True)
+    withdraw.add_argument("--run", required=True)
     args = parser.parse_args(argv)
     publishes = args.command == "publish" or (args.command == "incremental" and bool(args.rules or args.warehouse_dir or args.jdbc_url))
     if publishes and not (args.rules and (args.warehouse_dir or args.jdbc_url)):
@@ -112,7 +120,7 @@ def main(argv: list[str] | None = None) -> None:
         spark.conf.set("spark.checkpoint.dir", f"{args.lake.rstrip('/')}/_work")
         spark.sparkContext.setCheckpointDir(f"{args.lake.rstrip('/')}/_work")
 
-    from playtrail.plans import incremental, refresh
+    from playtrail.plans import incremental, refresh, removal
     from playtrail.schemas import GOLD_TABLES
     from playtrail.sources.lake import Lake, read_bronze, read_gold, read_silver
 
@@ -146,6 +154,12 @@ def main(argv: list[str] | None = None) -> None:
 
             ingest_new_files(spark, args.landing, lake)
         out = {"ingested": True}
+    elif args.command in ("erase", "withdraw"):
+        if args.command == "erase":
+            removal.remove_users(spark, lake, args.user)
+        else:
+            removal.remove_run(spark, lake, args.run)
+        out = {table: rows for table, (rows, _) in removal.table_sizes(spark, lake).items()}
     else:
         dates = [dt.date.fromisoformat(d) for d in args.date] if args.date else None
         out = {"rows_rewritten": incremental.compact_silver(spark, lake, dates)}

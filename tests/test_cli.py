@@ -29,6 +29,17 @@ def test_full_refresh_then_incremental_and_compact(spark, sf01, capsys):
     assert lk.read_silver(spark, Lake(f"{d}/lake")).count() == 7
 
 
+def test_erase_and_withdraw(spark, capsys):
+    d = tempfile.mkdtemp(prefix="playtrail-cli-")
+    lake = Lake(f"{d}/lake")
+    spark.createDataFrame(bronze_rows(GOLDEN, "2024-01-09T00:00:00"), BRONZE_SCHEMA).write.parquet(lake.bronze)
+    cli.main(["incremental", "--lake", lake.root])
+    for args, rows in ((["erase", "--user", "u3", "--user", "u2"], 4), (["withdraw", "--run", "2024-01-09T00:00:00"], 0)):
+        cli.main([args[0], "--lake", lake.root, *args[1:]])
+        left = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+        assert left["bronze"] == rows and (left["silver"] == 0) == (rows == 0)
+
+
 def test_single_layers_and_publishing(spark, sf01, capsys):
     d = tempfile.mkdtemp(prefix="playtrail-cli-")
     lake = Lake(f"{d}/lake")

@@ -145,3 +145,25 @@ def test_few_random_keys_among_text(spark, length):
     for alphabet, made in keys.items():
         assert len(found & set(made)) >= 11, alphabet
     assert len(by_chance & set(plain)) <= 3
+
+
+def test_many_nested_url_rules(spark):
+    """Made-up rules that nest in hosts and in paths, far more of them than tasks, and one path that most urls share."""
+    rng = random.Random(3)
+    host = lambda: ".".join(rng.choices(["a", "b", "a-b", "é", ""], k=rng.randint(1, 4)))
+    path = lambda: rng.choice(["", "/", "/"]) + "".join(rng.choices(["x", "x/", "y", "é", "\U0010ffff"], k=rng.randint(0, 5)))
+    verdicts = {(host(), path()): rng.choice(["allow", "block"]) for _ in range(1500)}
+    rules = [(h, p, v) for (h, p), v in verdicts.items() if h]
+    urls = [f"http://{host()}/{path()[1:]}" for _ in range(1500)] + [f"http://{host()}/?{i}" for i in range(1500)]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    unusable = [("a/b", "", "block"), ("", "/", "block"), (None, "/", "block"), ("a", None, "allow")]
+    table = spark.createDataFrame(rules + unusable, "host string, path string, verdict string")
+    if ("a", "") not in verdicts:
+        rules.append(("a", "", "allow"))
+    got = url_rules.judge_urls(pages, table).select("row.url", "host", "path", "rule", "verdict").collect()
+    assert len(got) == len(urls)
+    by_length = lambda r: (len(r[0]) + len(r[1]), len(r[0]))
+    for url, host_, path_, rule, verdict in got:
+        fits = [r for r in rules if path_.startswith(r[1]) and (host_ == r[0] or host_.endswith("." + r[0]))]
+        best = max(fits, key=by_length, default=None)
+        assert (rule, verdict) == ((best[0] + best[1], best[2]) if best else (None, "allow")), url

@@ -11,14 +11,16 @@ with digits, base 64), and over that alphabet
 - the number of runs above and below the alphabet's middle,
 - the correlation of each character with the next.
 
-A token is a candidate if the three together don't contradict randomness.  Its
-p-value compares it with ordinary text, in which some letters are frequent and
-capitals, small letters and digits keep to themselves: it is the token's
-probability as such text over that as a random key.  Ordinary text reaches a
-value of p or less with probability p at most.  The Benjamini-Hochberg rule then
-bounds the share of false finds among tokens of one encoding and similar length,
-over the whole table.  It needs only counts by encoding, length class and p-value
-bin, of which there are at most some ten thousand whatever the table's size.
+each as a score that is about standard normal for random keys.  The three are
+combined into one p-value against ordinary text, in which some letters are frequent
+and capitals, small letters and digits keep to themselves: the token's probability
+as such text over that as a key whose three scores are as near to zero as its own.
+Every test thus raises the p-value by as much as it speaks against randomness, and
+ordinary text reaches a value of p or less with probability p at most.  The
+Benjamini-Hochberg rule then bounds the share of false finds among tokens of one
+encoding and similar length, over the whole table.  It needs only counts by encoding,
+length class and p-value bin, of which there are at most some ten thousand whatever
+the table's size.
 
 Everything is built from Spark's own expressions, row by row.  Null text is
 read as empty, and empty text has no spans.  Repeated rows get equal results.
@@ -52,8 +54,9 @@ LETTERS = (82, 15, 28, 43, 126, 22, 20, 61, 70, 2, 8, 40, 24, 67, 75, 19, 1, 60,
 #: How often a small letter, capital, digit or mark (columns) follows each of them (rows) in ordinary text.
 FOLLOWS = ((0.87, 0.03, 0.02, 0.08), (0.45, 0.45, 0.03, 0.07), (0.04, 0.03, 0.78, 0.15), (0.55, 0.20, 0.20, 0.05))
 KINDS = ("assign", "access", "hex", "random")
-#: The 0.999 quantile of chi-squared with three degrees of freedom.
-NOT_RANDOM = 16.27
+#: One over the mean, for random keys, of exp(-odd / 2), ``odd`` being the sum of the squares of the three scores
+#: (of the first one only where it is positive): 1/sqrt(2) for each two-sided score, halfway from there to 1 for the first.
+FIT = 1 / (0.5 * (0.5 + 0.5 / math.sqrt(2)))
 P_BINS = 400
 
 SPAN = "array<struct<start:int,rank:int,end:int,text:string>>"
@@ -100,7 +103,7 @@ def known_spans(text: Column) -> Column:
 
 
 def test_token(token: Column) -> Column:
-    """The battery for one token: ``encoding``, ``odd`` (how far from random) and ``p`` (how likely for ordinary text)."""
+    """The battery for one token: its ``encoding`` and the combined p-value ``p`` against ordinary text."""
 
     def battery(encoding: int) -> Column:
         alphabet = ENCODINGS[encoding][0]
@@ -136,11 +139,9 @@ def test_token(token: Column) -> Column:
             serial = lag / spread / F.sqrt(n - 1)
             after = F.concat(F.array(F.lit(size)), F.slice(x, 1, F.size(x) - 1))
             text = F.aggregate(F.zip_with(after, x, lambda a, b: F.get(share, b) + F.get(step, F.get(kind, a) * 4 + F.get(kind, b))), F.lit(0.0), lambda a, b: a + b)
-            return F.struct(
-                F.lit(encoding).alias("encoding"),
-                (F.greatest(even, F.lit(0.0)) ** 2 + run_z**2 + serial**2).alias("odd"),
-                F.pow(F.lit(10.0), F.least(text, F.lit(0.0))).alias("p"),
-            )
+            odd = F.greatest(even, F.lit(0.0)) ** 2 + run_z**2 + serial**2
+            combined = text + odd / 2 * math.log10(math.e) - math.log10(FIT)
+            return F.struct(F.lit(encoding).alias("encoding"), F.pow(F.lit(10.0), F.least(combined, F.lit(0.0))).alias("p"))
 
         return let(codes, tests)
 
@@ -165,8 +166,7 @@ def least_bins(texts: DataFrame, false_share: float) -> DataFrame:
     tokens = texts.where(F.col("t").rlike(TOKEN)).select(F.explode(F.regexp_extract_all("t", F.lit(TOKEN), F.lit(0))).alias("token"))
     tested = tokens.select("token", test_token(F.col("token")).alias("test"))
     bins = tested.select(
-        token_class(F.col("token"), F.col("test.encoding")).alias("class"), F.when(F.col("test.odd") <= NOT_RANDOM, p_bin(F.col("test.p"))).otherwise(0).alias("bin")
-    ).groupBy("class", "bin").agg(F.count("*").alias("n"))
+        token_class(F.col("token"), F.col("test.encoding")).alias("class"), p_bin(F.col("test.p")).alias("bin")).groupBy("class", "bin").agg(F.count("*").alias("n"))
     smaller = Window.partitionBy("class").orderBy(F.desc("bin"))
     all_bins = Window.partitionBy("class")
     ranked = bins.select("class", "bin", F.sum("n").over(smaller).alias("found"), F.sum("n").over(all_bins).alias("tested"))
@@ -194,7 +194,7 @@ def find_secrets(docs: DataFrame, text: str = "text", false_share: float = 0.01)
     least = F.create_map(*[F.lit(x) for item in sorted(limit.items()) for x in item])
 
     def found(span: Column) -> Column:
-        test = let(test_token(span["text"]), lambda x: (x["odd"] <= NOT_RANDOM) & (p_bin(x["p"]) >= F.try_element_at(least, token_class(span["text"], x["encoding"]))))
+        test = let(test_token(span["text"]), lambda x: p_bin(x["p"]) >= F.try_element_at(least, token_class(span["text"], x["encoding"])))
         apart = ~F.exists(F.col("known"), lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
         return apart & F.coalesce(test, F.lit(False))
 

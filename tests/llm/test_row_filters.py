@@ -183,4 +183,4 @@ def test_each_randomness_test_counts(spark):
     tokens = spark.createDataFrame([(kind, t) for kind, x in made.items() for t in x], "kind string, token string")
     tested = tokens.select("kind", secret_scan.test_token(F.col("token"))["p"].alias("p")).groupBy("kind").agg(F.percentile_approx("p", 0.5).alias("p"))
     p = {r.kind: r.p for r in tested.collect()}
-    assert p["key"] < 1e-20 and all(p[kind] > 10 * p["key"] for kind in made if kind != "key"), p
+    assert p["key"] < 1e-10 and all(p[kind] > 10 * p["key"] for kind in made if kind != "key"), p

@@ -1,18 +1,23 @@
-"""Stupid-backoff language-model scores over complete counts.
+"""Stupid-backoff language-model scores over complete n-gram counts.
 
-The model counts every word and every word pair of the whole corpus.  The score
-of a word after another is their pair's count over the first word's count.  For
-pairs that the corpus lacks it is 0.4 times the second word's share of the corpus.
+The model counts every run of one to ``order`` words of the whole corpus.  The score
+of a word after the ``order - 1`` words before it is the count of them all over the
+count of those before.  If the corpus lacks the run, it is 0.4 times the score after
+one word less, down to the word's share of the corpus.
 
-Words and pairs are known by 64-bit hashes.  Documents are packed into batches,
-and each batch lists its distinct hashes once, in order, cut into ranges.  All
-lists of one range meet in one task, which adds them up and answers each batch
-with the corpus counts in the order of its list; the batch is then scored in one
-go.  A frequent word thus costs one entry per batch, however often it occurs, and
-the number of ranges grows with the corpus, so that each fits into memory.
+N-grams are known by 64-bit hashes.  Documents are packed into batches, and each
+batch lists its distinct hashes once, in order, cut into ranges.  All lists of one
+range meet in one task, which adds them up and answers each batch with the corpus
+counts in the order of its list; the batch is then scored in one go.  A frequent
+word thus costs one entry per batch, however often it occurs, and the number of
+ranges grows with the corpus, so that each fits into memory.
+
+``count_ngrams`` returns the counts as a table with a row for each range of hashes.
+Written once, it scores any number of later documents without the corpus.
 
 Null texts and texts without words have no words and score 0.  Texts of one word
-have that word's share.  Repeated rows are scored each by itself.
+have that word's share.  Repeated rows are scored each by itself.  Without documents
+nothing comes out, and under an empty corpus every word is one that it lacks.
 """
 
 from __future__ import annotations
@@ -30,7 +35,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from playtrail.session import stored
 
 BACKOFF = 0.4
-#: A pair's hash is its first word's times this odd number plus the second word's.
+#: An n-gram's hash is that of all its words but the last, times this odd number, plus the last word's.
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: The most words that a range of hashes holds on average.
 RANGE_WORDS = 2_000_000
@@ -74,24 +79,31 @@ def document_batches(docs: DataFrame, text: str, key: str, batch_bytes: int) ->
     return base.mapInArrow(pack, schema)
 
 
-def hashes(size: int, packed: bytes, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of a batch: the hash of each word, the hash of each pair, and the places of the pairs' first words."""
+def hashes(size: int, packed: bytes, lengths: np.ndarray, order: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Of a batch, for runs of 1, 2 ... ``order`` words: their hashes, and the places of their last words."""
     found = pa.array(pa.decompress(packed, size, "zstd", asbytes=True).split() if size else [], pa.binary()).dictionary_encode()
     distinct = np.frombuffer(b"".join(blake2b(w, digest_size=8).digest() for w in found.dictionary.to_pylist()), "<u8")
     one = distinct[found.indices.to_numpy()]
-    last = np.zeros(len(one), bool)
-    last[np.cumsum(lengths)[lengths > 0] - 1] = True
-    first = np.flatnonzero(~last)
-    return one, one[first] * MIX + one[first + 1], first
-
-
-def hash_lists(batches: DataFrame, ranges: int) -> DataFrame:
+    every = np.arange(len(one))
+    before = every - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    grams, ends, shorter = [one], [every], one
+    for n in range(1, order):
+        end = np.flatnonzero(before >= n)
+        longer = np.zeros_like(one)
+        longer[end] = shorter[end - 1] * MIX + one[end]
+        grams.append(longer[end])
+        ends.append(end)
+        shorter = longer
+    return grams, ends
+
+
+def hash_lists(batches: DataFrame, ranges: int, order: int) -> DataFrame:
     """Each batch's distinct hashes in order, and how often each occurs there, by range."""
 
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in rows for r in b.to_pylist()):
-            one, two, _ = hashes(row["size"], row["words"], np.array(row["lengths"], np.int64))
-            listed, n = np.unique(np.concatenate([one, two]), return_counts=True)
+            grams, _ = hashes(row["size"], row["words"], np.array(row["lengths"], np.int64), order)
+            listed, n = np.unique(np.concatenate(grams), return_counts=True)
             part = ((listed >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
             parts, starts = np.unique(part, return_index=True)
             cuts = list(zip(starts, [*starts[1:], len(listed)]))
@@ -115,34 +127,78 @@ def corpus_counts(lists: pa.Table) -> pa.Table:
     return pa.table({"batch": pa.array(batch, pa.int64()), "part": pa.array(part, pa.int64()), "counts": pa.array(counts, pa.binary())})
 
 
-def score(docs: DataFrame, corpus: DataFrame, text: str = "text", key: str = "doc_id", batch_bytes: int = 8_000_000) -> DataFrame:
+def merged_lists(lists: pa.Table) -> pa.Table:
+    """All lists of one range as a single one."""
+    listed = [np.cumsum(unpacked_numbers(x), dtype=np.uint64) for x in lists["gaps"].to_pylist()]
+    distinct, at = np.unique(np.concatenate(listed), return_inverse=True)
+    n = np.bincount(at, np.concatenate([unpacked_numbers(t) for t in lists["times"].to_pylist()]))
+    columns = [lists["part"].slice(0, 1).combine_chunks(), pa.array([packed_numbers(np.diff(distinct, prepend=np.uint64(0)))]), pa.array([packed_numbers(n)])]
+    return pa.table(columns, names=["part", "gaps", "times"])
+
+
+def size_of(batches: DataFrame) -> tuple[int, int]:
+    """The number of words, and the number of ranges for their hashes."""
+    total = batches.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x))).first()[0] or 0
+    return total, max(min(total // 1000, 1024), total // RANGE_WORDS) + 1
+
+
+def count_ngrams(corpus: DataFrame, text: str = "text", order: int = 2, batch_bytes: int = 8_000_000) -> DataFrame:
+    """How often each run of up to ``order`` words occurs in ``corpus``.
+
+    One row for each range of hashes (``part`` of ``parts``): the hashes in order, as
+    gaps, and their counts, both packed; with the corpus's ``total`` of words.
+    """
+    batches = stored(document_batches(corpus.select(text, F.lit(0).alias("key")), text, "key", batch_bytes), "corpus-batches")
+    total, parts = size_of(batches)
+    merged = hash_lists(batches, parts, order).drop("batch").groupBy("part").applyInArrow(merged_lists, "part long, gaps binary, times binary")
+    return merged.select("*", F.lit(parts).cast("long").alias("parts"), F.lit(total).cast("long").alias("total"), F.lit(order).alias("order"))
+
+
+def score(docs: DataFrame, corpus: DataFrame, text: str = "text", key: str = "doc_id", batch_bytes: int = 8_000_000, order: int = 2) -> DataFrame:
     """Score every document of ``docs`` under the counts of ``corpus``.
 
     Returns ``key``, ``n_words``, ``log_score`` (the sum of the natural logarithms
     of all words' scores) and ``mean_log_score`` (per word, NULL without words).
     A word that the corpus lacks scores as if it had been seen once.
     """
-    batches = stored(document_batches(docs, text, key, batch_bytes), "document-batches")
-    counted = batches if corpus is docs else stored(document_batches(corpus, text, key, batch_bytes), "corpus-batches")
-    total = counted.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x))).first()[0] or 0
-    ranges = max(min(total // 1000, 1024), total // RANGE_WORDS) + 1
-    lists = hash_lists(batches, ranges)
     if corpus is not docs:
-        none = lambda kind: F.lit(None).cast(kind)
-        lists = lists.withColumn("times", none("binary")).unionByName(hash_lists(counted, ranges).withColumn("batch", none("long")))
+        return score_by_counts(docs, stored(count_ngrams(corpus, text, order, batch_bytes), "ngram-counts"), text, key, batch_bytes, order)
+    batches = stored(document_batches(docs, text, key, batch_bytes), "document-batches")
+    total, parts = size_of(batches)
+    return finished(batches, hash_lists(batches, parts, order), total, key, order)
+
+
+def score_by_counts(docs: DataFrame, counts: DataFrame, text: str = "text", key: str = "doc_id", batch_bytes: int = 8_000_000, order: int = 2) -> DataFrame:
+    """Like ``score``, under a table that ``count_ngrams`` made with the same ``order``."""
+    made = counts.select("parts", "total", "order").first()
+    parts, total, counted = made or (1, 0, order)
+    if counted != order:
+        raise ValueError(f"the counts are of runs of up to {counted} words, not {order}")
+    batches = stored(document_batches(docs, text, key, batch_bytes), "document-batches")
+    asked = hash_lists(batches, parts, order).withColumn("times", F.lit(None).cast("binary"))
+    known = counts.select(F.lit(None).cast("long").alias("batch"), "part", "gaps", "times")
+    return finished(batches, asked.unionByName(known), total, key, order)
+
+
+def finished(batches: DataFrame, lists: DataFrame, total: int, key: str, order: int) -> DataFrame:
+    """The scores of all documents in ``batches``, by the counts that ``lists`` add up to."""
     answers = lists.groupBy("part").applyInArrow(corpus_counts, "batch long, part long, counts binary")
     log_total, back = float(np.log(max(total, 1))), float(np.log(BACKOFF))
-    schema = StructType([StructField(key, docs.schema[key].dataType)]).add("n_words", "long").add("log_score", "double")
+    schema = StructType([StructField(key, batches.schema["keys"].dataType.elementType)]).add("n_words", "long").add("log_score", "double")
 
     def finish(batch: pa.Table, counts: pa.Table) -> pa.Table:
         lengths = batch["lengths"].combine_chunks().flatten().to_numpy()
-        one, two, first = hashes(batch["size"][0].as_py(), batch["words"][0].as_py(), lengths)
-        _, at = np.unique(np.concatenate([one, two]), return_inverse=True)
+        grams, ends = hashes(batch["size"][0].as_py(), batch["words"][0].as_py(), lengths, order)
+        _, at = np.unique(np.concatenate(grams), return_inverse=True)
         n = np.concatenate([np.zeros(0), *map(unpacked_numbers, counts.sort_by("part")["counts"].to_pylist())])[at]
-        log_n = np.log(np.maximum(n, 1))
-        logs = log_n[: len(one)] - log_total
-        seen = n[len(one) :] > 0
-        logs[first + 1] = np.where(seen, log_n[len(one) :] - log_n[first], back + logs[first + 1])
+        shorter, *longer = np.split(n, np.cumsum([len(g) for g in grams])[:-1])
+        logs = np.log(np.maximum(shorter, 1)) - log_total
+        for end, times in zip(ends[1:], longer):
+            # Where a run occurs, so does the run without its last word.
+            seen = np.log(np.maximum(times, 1)) - np.log(np.maximum(shorter[end - 1], 1))
+            logs[end] = np.where(times > 0, seen, back + logs[end])
+            shorter = np.zeros(len(logs))
+            shorter[end] = times
         sums = np.bincount(np.repeat(np.arange(len(lengths)), lengths), logs, len(lengths))
         return pa.table([batch["keys"].combine_chunks().flatten(), pa.array(lengths), pa.array(sums, pa.float64())], names=schema.names)
 

@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -130,3 +131,28 @@ def test_language_model_scores(spark, batch_bytes):
             assert got[i].log_score == pytest.approx(want, rel=1e-9)
     assert got[0].mean_log_score is None
     assert language_model.score(docs.limit(0), docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("order", [1, 3, 4])
+def test_longer_runs_and_stored_counts(spark, tmp_path, order):
+    """Made-up texts of few words, so that runs of every length repeat; the counts are written and read again."""
+    rng = random.Random(order)
+    texts = [None, "", "a", "a b", *(" ".join(rng.choices("abcde", k=rng.randint(1, 40))) for _ in range(60))]
+    split = [(t or "").encode().split() for t in texts]
+    counts = Counter(tuple(x[i : i + n]) for x in split[:40] for n in range(1, order + 1) for i in range(len(x) - n + 1))
+    total = sum(map(len, split[:40]))
+
+    def word_score(run):
+        if len(run) == 1:
+            return max(counts[run], 1) / total
+        return counts[run] / counts[run[:-1]] if counts[run] else 0.4 * word_score(run[1:])
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    language_model.count_ngrams(docs.where("doc_id < 40"), order=order, batch_bytes=100).write.parquet(f"{tmp_path}/counts")
+    stored_counts = spark.read.parquet(f"{tmp_path}/counts")
+    got = {r.doc_id: r.log_score for r in language_model.score_by_counts(docs, stored_counts, order=order, batch_bytes=200).collect()}
+    for i, x in enumerate(split):
+        want = sum(math.log(word_score(tuple(x[max(0, j - order + 1) : j + 1]))) for j in range(len(x)))
+        assert got[i] == pytest.approx(want, rel=1e-9), texts[i]
+    with pytest.raises(ValueError, match="runs of up to"):
+        language_model.score_by_counts(docs, stored_counts, order=order + 1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtrail.llm.hot_keys import join_counted
 from playtrail.session import stored
 
 
@@ -14,19 +15,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each round moves every node's links to its smallest neighbour, first those
     to larger nodes, then those to smaller ones.  The number of links never
     grows, and after a few rounds each node links to its component's smallest.
+    The links of a node that has very many are moved where they lie.
     """
     high, low = F.greatest("a", "b"), F.least("a", "b")
     links = stored(links.where("a <> b").select(high.alias("a"), low.alias("b")).distinct(), "links")
-    state = None
-    while True:
+    state, count = None, links.count()
+    while count:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("to"))
-        up = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("to").alias("b")).distinct()
-        least = up.groupBy("a").agg(F.min("b").alias("to"))
-        down = up.join(least, "a").select(F.explode(F.array(F.struct("a", "to"), F.struct(F.col("b").alias("a"), "to"))).alias("x"))
+        least = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("to"), F.count("*").alias("many"))
+        up = join_counted(both, least, "a", 2 * count).where("b > a").select(F.col("b").alias("a"), F.col("to").alias("b")).distinct()
+        least = up.groupBy("a").agg(F.min("b").alias("to"), F.count("*").alias("many"))
+        down = join_counted(up, least, "a", count).select(F.explode(F.array(F.struct("a", "to"), F.struct(F.col("b").alias("a"), "to"))).alias("x"))
         links = stored(down.select("x.a", F.col("x.to").alias("b")).where("a <> b").distinct(), "links")
         before, state = state, links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == before or not state[0]:
+        count = state[0]
+        if state == before:
             break
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()

@@ -15,10 +15,12 @@ joint shingles.  A text with fewer words is one shingle.  The steps are:
    components of the confirmed links are the groups.
 
 With 32 bands of 5 values, a pair at exactly 80 % is overlooked about 3 times in
-a million.  Buckets and families over a set size are cut into blocks, and every
-two blocks are compared in a task of their own, so memory stays bounded and no
-pair is dropped.  Within a task, a document that has been linked isn't compared
-again except with those not linked yet.
+a million.  Buckets and families over a set size are cut into blocks, so memory
+stays bounded.  Each block is first compared with a few members of the whole
+group, which links most of a group of copies in one pass over it.  Only what
+stays outside its largest component is then compared with everything in the
+group, so no pair is dropped.  Within a task, a document that has been linked
+isn't compared again except with those not linked yet.
 
 NULL texts and texts without words have an empty set and are linked with
 nothing.  Repeated rows are copies like any other.  A group is named by its
@@ -39,6 +41,7 @@ from pyspark.sql import functions as F
 from playtrail.llm.batches import with_text_results
 from playtrail.llm.components import connected_components
 from playtrail.llm.expressions import packed
+from playtrail.llm.hot_keys import join_counted
 from playtrail.session import stored
 
 ROWS, BANDS = 5, 32
@@ -49,6 +52,8 @@ BAND_MIX = _odd[2 + ROWS * BANDS // 2 :][:ROWS]
 BAND_SEED = np.arange(1, BANDS + 1, dtype=np.uint64) * SECOND
 #: Estimates stray by about 0.03; pairs estimated below this are never at 80 %.
 LEAST_ESTIMATE = 0.66
+#: About how many members of a large group are compared with all of its blocks.
+REPRESENTATIVES = 8
 
 
 def shingles(text: bytes | None, width: int) -> np.ndarray:
@@ -132,23 +137,66 @@ def similar_texts(texts: list[bytes], width: int) -> Iterator[tuple[int, int]]:
     return forest(len(sets), linked)
 
 
-def in_blocks(members: DataFrame, group: str, weight: Column, most: int) -> DataFrame:
+def first_cells(members: DataFrame, sizes: DataFrame, group: str, most: int, total: int) -> DataFrame:
     """Add ``cell`` to members of groups: rows of a group that meet in one task have equal cells.
 
-    A group heavier than ``most`` is dealt into blocks, and each member comes
-    out once for each two blocks of which one is its own.
+    A group heavier than ``most`` is dealt into blocks.  A few of its members,
+    the representatives, are in all of its blocks.
     """
-    heavy = members.groupBy(group).agg(F.sum(weight).alias("heavy"), F.count("*").alias("many")).where("many > 1")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    blocks = F.floor(F.col("weight") / most) + 1
+    everywhere = F.pmod(F.xxhash64("node"), F.col("many")) < REPRESENTATIVES
+    own = F.pmod(F.xxhash64("node", F.lit(1)), blocks)
     return (
-        members.join(heavy.select(group, (F.floor(F.col("heavy") / most) + 1).alias("blocks")), group)
-        .withColumn("own", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        join_counted(members, sizes, group, total)
+        .withColumn("block", F.explode(F.when(everywhere, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))))
+        .withColumn("cell", F.xxhash64(group, "block"))
+        .drop("many", "weight", "block")
+    )
+
+
+def remaining_cells(members: DataFrame, sizes: DataFrame, group: str, weight: Column, most: int, total: int, linked: DataFrame) -> DataFrame:
+    """Cells for the pairs that ``first_cells`` has left open in groups of several blocks.
+
+    ``linked`` tells the ``component`` that each ``node`` belongs to by the links
+    found so far.  The members of a group's heaviest component need no more
+    comparing with each other.  Every other member meets all members of the
+    group, so each pair that isn't linked yet comes together.
+    """
+    parts = linked.select("node", F.col("component").alias("part"))
+    large = join_counted(members, sizes, group, total).drop("many", "weight").join(parts, "node", "left")
+    large = stored(large.withColumn("part", F.coalesce("part", "node")), "large-groups")
+    parts = large.groupBy(group, "part").agg(F.sum(weight).alias("weight"), F.count("*").alias("n_part"))
+    main = parts.groupBy(group).agg(F.max(F.struct("weight", "part")).alias("main"), F.sum("weight").alias("weight"), F.sum("n_part").alias("many"))
+    main = main.where("weight > main.weight").select(
+        group, "many", F.col("main.part").alias("main"),
+        (F.floor((F.col("weight") - F.col("main.weight")) / most) + 1).alias("rest_blocks"), (F.floor(F.col("main.weight") / most) + 1).alias("main_blocks"),
+    )
+    settled, place = F.col("part") == F.col("main"), F.xxhash64("node", F.lit(2))
+    own = F.when(settled, F.col("rest_blocks") + F.pmod(place, "main_blocks")).otherwise(F.pmod(place, "rest_blocks"))
+    met = F.when(settled, F.col("rest_blocks")).otherwise(F.col("rest_blocks") + F.col("main_blocks"))
+    return (
+        join_counted(large, main, group, large.count())
+        .withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
         .withColumn("cell", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")))
-        .drop("own", "other", "blocks")
+        .select(*members.columns, "cell")
     )
 
 
+def linked_groups(members: DataFrame, group: str, weight: Column, most: int, total: int, links: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Components (``node``, ``component``) of the links that ``links`` finds within cells of each group's members."""
+    sizes = members.groupBy(group).agg(F.count("*").alias("many"), F.sum(weight).alias("weight")).where("many > 1")
+    sizes = stored(sizes, "group-sizes")
+    found = connected_components(links(first_cells(members, sizes, group, most, total)))
+    large = sizes.where(F.col("weight") >= most)
+    if large.isEmpty():
+        return found
+    rest = stored(remaining_cells(members, large, group, weight, most, total, found), "remaining-cells")
+    if rest.isEmpty():
+        return found
+    return connected_components(links(rest).unionByName(found.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+
+
 def linked_within(cells: DataFrame, value: str, similar: Callable[[list[bytes]], Iterator[tuple[int, int]]]) -> DataFrame:
     """Links (``a``, ``b``) between nodes of equal ``cell`` whose ``value`` is similar."""
 
@@ -212,16 +260,19 @@ def near_duplicates(
     classes = rows.where("n > 0").groupBy("print").agg(F.min(F.struct("id", "node")).alias("first"))
     first = stored(classes.select("print", "first.node"), "shingle-classes")
     single = rows.join(first.select("node"), "node", "left_semi")
-    buckets = in_blocks(single.select("node", F.explode("keys").alias("key")), "key", F.lit(1), bucket_docs)
-    alike = linked_within(buckets.join(single.select("node", "sketch"), "node"), "sketch", similar_sketches)
-    families = connected_components(alike)
+    buckets = single.select("node", F.explode("keys").alias("key"))
+    sketches = lambda cells: linked_within(cells.join(single.select("node", "sketch"), "node"), "sketch", similar_sketches)
+    families = linked_groups(buckets, "key", F.lit(1), bucket_docs, BANDS * first.count(), sketches)
 
-    members = stored(families.join(rows.select("node", "id", "text_hash", "n"), "node"), "families")
-    cells = in_blocks(members, "component", F.col("n"), family_shingles)
+    members = stored(families.join(rows.select("node", "id", "text_hash", "n"), "node").withColumnRenamed("component", "family"), "families")
     texts = slim.select(F.col("id").alias("text_id"), "text_hash", F.col("text").cast("binary").alias("text"))
-    texts = likely(texts, "text_hash", members)
-    full = cells.join(texts, (cells["text_hash"] == texts["text_hash"]) & cells["id"].eqNullSafe(texts["text_id"]))
-    groups = connected_components(linked_within(full.select("cell", "node", "text"), "text", partial(similar_texts, width=width)))
+
+    def confirmed(cells: DataFrame) -> DataFrame:
+        found = likely(texts, "text_hash", members)
+        full = cells.join(found, (cells["text_hash"] == found["text_hash"]) & cells["id"].eqNullSafe(found["text_id"]))
+        return linked_within(full.select("cell", "node", "text"), "text", partial(similar_texts, width=width))
+
+    groups = linked_groups(members, "family", F.col("n"), family_shingles, members.count(), confirmed)
 
     labels = first.join(groups, "node", "left").select("print", F.coalesce("component", "node").alias("component"))
     labelled = rows.select("id", "text_hash", "n", "print", "node").join(labels, "print", "left").withColumn("component", F.coalesce("component", "node"))

@@ -115,6 +115,25 @@ def test_near_duplicates_of_a_large_family(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_large_groups_are_compared_by_representatives(spark):
+    """One group of 1,000 members: 980 alike, 10 pairs apart, cut into 21 blocks."""
+    kinds = [0] * 980 + [1 + i // 2 for i in range(20)]
+    members = spark.createDataFrame([(i, 7, k) for i, k in enumerate(kinds)], "node long, key int, kind int")
+    compared = []
+
+    def links(cells):
+        rows = cells.select("cell", "node", "kind").collect()
+        compared.append(len(rows))
+        first = {}
+        found = [(first.setdefault((r.cell, r.kind), r.node), r.node) for r in rows]
+        return spark.createDataFrame(found, "a long, b long")
+
+    got = near_duplicates.linked_groups(members, "key", F.lit(1), 50, 1000, links).collect()
+    assert {r.node: r.component for r in got} == {i: kinds.index(k) for i, k in enumerate(kinds)}
+    # All pairs of blocks would take 21 copies of every member each time.
+    assert len(compared) == 2 and sum(compared) < 5000
+
+
 def test_components_of_long_chains(spark):
     chain = [(i, i + 1) for i in range(0, 90)] + [(200, 150), (150, 170), (300, 300)] + [(400, 401 + i) for i in range(50)]
     got = dict(map(tuple, components.connected_components(spark.createDataFrame(chain, "a long, b long")).collect()))

@@ -53,7 +53,7 @@ def bronze_ingest(spark: SparkSession, feed_paths: str | Sequence[str], lake: La
     ingestion_ts = iso_text(clock())
     bronze = add_lineage(read_feed_csv(spark, feed_paths), ingestion_ts)
     bronze, obs = _count(bronze, "bronze_rows")
-    bronze.write.mode("overwrite").parquet(lk.pinned(spark, lake).bronze)
+    bronze.write.mode("overwrite").option("compression", "zstd").parquet(lk.pinned(spark, lake).bronze)
     return lk.rows_observed(obs), ingestion_ts
 
 

@@ -158,3 +158,22 @@ def test_full_refresh_reports_layers_and_logs_runs(spark, sf01):
     assert [r.run_id for r in runs] == [1, 2, 3, 4]
     marks = lk.read_marks(spark, lake).collect()
     assert marks[0].last_ingestion_ts == "2026-06-02T02:12:18.008444"
+
+
+def _silver_with_keys(spark, path, keys):
+    lake = lk.Lake(path, place="")
+    empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in lk.STORED_SILVER_SCHEMA.fields if f.name not in ("activity_date", "_row_key")]
+    lk.write_silver(keys.select(F.lit("2024-01-01").cast("date").alias("activity_date"), "_row_key", *empty), lake)
+    return lk.read_stored_silver(spark, lake)
+
+
+def test_row_keys_come_back_as_written(spark, tmp_path):
+    keys = ["0a" * 32, "0A" * 32, "abc", "12", "x y", "", None]
+    silver = _silver_with_keys(spark, str(tmp_path), spark.createDataFrame([(k,) for k in keys], "_row_key string"))
+    assert sorted(map(repr, (r["_row_key"] for r in silver.collect()))) == sorted(map(repr, keys))
+
+
+def test_row_keys_take_little_more_than_their_bytes(spark, tmp_path):
+    n = 20_000
+    _silver_with_keys(spark, str(tmp_path), spark.range(n).select(F.sha2(F.col("id").cast("string"), 256).alias("_row_key")))
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < 48 * n

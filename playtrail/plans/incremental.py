@@ -37,8 +37,8 @@ from pyspark.sql import functions as F
 from playtrail.operators import cleaning, metrics
 from playtrail.operators.incremental import delta_summary, mark_in_force, rows_since_mark, rows_up_to
 from playtrail.plans import refresh, viewers
-from playtrail.schemas import BRONZE_SCHEMA, DAILY_GOLD_TABLES, GOLD_TABLES, SILVER_COLUMNS
-from playtrail.session import reliable_checkpoint, run_concurrently, stored, use_utc
+from playtrail.schemas import BRONZE_SCHEMA, DAILY_GOLD_TABLES, GOLD_TABLES, RAW_COLUMNS
+from playtrail.session import new_work_dir, reliable_checkpoint, run_concurrently, stored, use_utc
 from playtrail.sources import lake as lk
 from playtrail.sources.feed import Clock, utc_now
 from playtrail.sources.lake import Lake
@@ -270,12 +270,29 @@ class CatchUpStep:
     dau_rows: int
 
 
+def first_deliveries(spark: SparkSession, pending: DataFrame, runs: list[str], lake: Lake, dates: list) -> DataFrame:
+    """The distinct raw rows that Silver lacks, with ``_run``: the position in ``runs`` of the run that delivers each first.
+
+    ``dates`` are the event dates of the pending rows.  Repeats among them and in Silver are looked for once, so that
+    neither Silver's keys nor those of a run travel again for every run.
+    """
+    numbered = spark.createDataFrame(list(enumerate(runs, start=1)), "_run int, _ingestion_ts string")
+    first = pending.join(F.broadcast(numbered), "_ingestion_ts").groupBy(*RAW_COLUMNS).agg(F.min("_run").alias("_run"))
+    in_silver = lk.read_stored_silver(spark, lake).where(F.col("activity_date").isin(dates)).select("_row_key")
+    # Merged, as a broadcast would take Silver's keys through the driver.
+    new = cleaning.with_row_key(first).join(in_silver.hint("merge"), "_row_key", "left_anti").select(*RAW_COLUMNS, "_run")
+    path = new_work_dir(spark, "first-deliveries")
+    new.hint("rebalance", "_run").write.partitionBy("_run").parquet(path)
+    return spark.read.schema(new.schema).parquet(path)
+
+
 def catch_up(spark: SparkSession, bronze: DataFrame, lake: Lake, clock: Clock = utc_now) -> list[CatchUpStep]:
     """Apply the incremental refresh one ingestion run at a time until none is left.
 
     While one run's Gold tables are written, the next run's rows are appended to
     Silver.  Gold reads the Silver files listed before that, and each run's mark
     is saved once its Gold is complete, so a failed catch-up goes on from there.
+    Which rows each run adds is worked out for all pending runs together.
     """
     use_utc(spark)
     steps: list[CatchUpStep] = []
@@ -292,6 +309,10 @@ def catch_up(spark: SparkSession, bronze: DataFrame, lake: Lake, clock: Clock =
     pending = rows_since_mark(read_archive(spark, lake), mark)
     by_run = event_dates(pending).groupBy("_ingestion_ts").agg(F.array_sort(F.collect_set("activity_date")).alias("dates"))
     touched = {r[0]: r[1] for r in by_run.collect()}
+    sizes = run_sizes(pending)
+    if not sizes:
+        return steps
+    new_rows = first_deliveries(spark, pending, [run for run, _ in sizes], lake, sorted({d for days in touched.values() for d in days}))
 
     def finish(silver: DataFrame, run: str, load: str) -> None:
         add_to_gold(spark, silver, lake, touched.get(run, []), load)
@@ -299,10 +320,11 @@ def catch_up(spark: SparkSession, bronze: DataFrame, lake: Lake, clock: Clock =
 
     with ThreadPoolExecutor(max_workers=1) as background:
         finishing = None
-        for i, (run, rows) in enumerate(run_sizes(pending), start=1):
+        for i, (run, rows) in enumerate(sizes, start=1):
             days = touched.get(run, [])
-            cleaned = cleaning.clean(pending.where(F.col("_ingestion_ts") == run), keep_row_key=True)
-            silver_rows += append_to_silver(spark, stored(cleaned, "cleaned-delta") if days else cleaned, lake, days, mark)
+            if days:
+                added = cleaning.clean_distinct(cleaning.with_row_key(new_rows.where(F.col("_run") == i)), keep_row_key=True)
+                silver_rows += lk.write_silver(added.withColumn("_load", F.lit(mark)), lake, mode="append")
             dates.update(days)
             silver = lk.read_stored_silver(spark, lake)
             if finishing:

@@ -136,6 +136,16 @@ def test_catch_up_reports_steps(spark):
     assert [s.silver_rows for s in steps] == full_silver
 
 
+def test_catch_up_looks_for_repeats_once(spark, monkeypatch):
+    """Made-up runs onto a lake that holds the first: no run looks its keys up in Silver, and repeats still add nothing."""
+    lake, bronze = new_lake(spark), bronze_of(spark, [B1, B2, B3, B1 + B2])
+    incremental.incremental_refresh(spark, bronze_of(spark, [B1]), lake)
+    monkeypatch.setattr(incremental, "append_to_silver", lambda *_: pytest.fail("a run's keys were looked up in Silver"))
+    steps = incremental.catch_up(spark, bronze, lake)
+    assert steps[-1].silver_rows == steps[-2].silver_rows == cleaning.clean(bronze).count()
+    assert_lakes_equal(spark, lake, full_build(spark, bronze))
+
+
 def test_backfill_replaces_only_range(spark):
     bronze = bronze_of(spark, [B1, B2, B4])
     lake = full_build(spark, bronze_of(spark, [B1]))

@@ -3,8 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from playtrail.functions import parse_event_time, read_number
+from playtrail.functions import TIME_LAYOUTS, parse_event_time, read_number
+from playtrail.functions.timeparse import may_fit
 from playtrail.operators import cleaning, metrics
 from tests.rows import raw_df
 
@@ -81,6 +83,20 @@ def test_parse_event_time(spark, text, expected):
     assert got == expected
 
 
+def test_each_time_is_tried_with_one_layout(spark):
+    """Made-up times, with signs, long years and letters in odd places, parse as when every layout is tried."""
+    texts = ["2024-02-29 10:00:00", "29/02/2024 10:00:00", "2024-02-29t10:00:00", "02-29-2024 10:00:00", "+12024-02-29 10:00:00",
+             "29/02/+12024 10:00:00", "02-29-+12024 10:00:00", "+12024-02-29T10:00:00", "2024-02-30 10:00:00", "29-02-2024 10:00:00", "2024-02-29 10:00", " ", "", None]
+    c = F.col("t")
+    tried = F.coalesce(*[F.try_to_timestamp(c, F.lit(p)) for p in TIME_LAYOUTS]).cast("string")
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = rows.select(parse_event_time("t").cast("string"), tried).collect()
+    assert [r[0] for r in got] == [r[1] for r in got] and sum(r[0] is not None for r in got) == 8
+    tries = sum((may_fit(c, p).cast("int") for p in TIME_LAYOUTS), F.lit(0))
+    assert rows.select(F.max(tries)).first()[0] == 1
+
+
+
 @pytest.mark.parametrize(
     "text,expected",
     [(" 12.5 ", 12.5), ("1e3", 1000.0), ("abc", None), ("1,5", None), ("", None), ("12d", 12.0), ("N/A", None)],

@@ -103,11 +103,14 @@ def daily_jobs(silver: DataFrame, lake: Lake, dates: list) -> list[Callable[[],
     ]
 
 
-def add_to_gold(spark: SparkSession, silver: DataFrame, lake: Lake, dates: list, load: str) -> None:
-    """Bring Gold up to date with one load, from the Silver partitions it touched and the stored totals (steps 5 and 6)."""
+def add_to_gold(spark: SparkSession, silver: DataFrame, lake: Lake, dates: list, load: str, add: Callable[..., None] = viewers.add_load) -> None:
+    """Bring Gold up to date with one load, from the Silver partitions it touched and the stored totals (steps 5 and 6).
+
+    ``add`` brings the stored totals up to date.
+    """
 
     def all_time() -> None:
-        viewers.add_load(spark, lake, load, dates, silver)
+        add(spark, lake, load, dates, silver)
         run_concurrently([lambda n=n, df=df: lk.write_gold(df, lake, n) for n, df in viewers.all_time_gold(spark, lake).items()])
 
     run_concurrently([all_time, *daily_jobs(silver, lake, dates)])
@@ -292,7 +295,7 @@ def catch_up(spark: SparkSession, bronze: DataFrame, lake: Lake, clock: Clock =
     While one run's Gold tables are written, the next run's rows are appended to
     Silver.  Gold reads the Silver files listed before that, and each run's mark
     is saved once its Gold is complete, so a failed catch-up goes on from there.
-    Which rows each run adds is worked out for all pending runs together.
+    Which rows and users each run adds is worked out for all pending runs together.
     """
     use_utc(spark)
     steps: list[CatchUpStep] = []
@@ -312,10 +315,17 @@ def catch_up(spark: SparkSession, bronze: DataFrame, lake: Lake, clock: Clock =
     sizes = run_sizes(pending)
     if not sizes:
         return steps
-    new_rows = first_deliveries(spark, pending, [run for run, _ in sizes], lake, sorted({d for days in touched.values() for d in days}))
+    all_days = sorted({d for days in touched.values() for d in days})
+    new_rows = first_deliveries(spark, pending, [run for run, _ in sizes], lake, all_days)
+    cleaned = cleaning.clean_distinct(cleaning.with_row_key(new_rows), keep_row_key=True, others=("_run",))
+    new_users = viewers.first_users(spark, lake, cleaned.withColumnRenamed("_run", "_n"), [mark, *[run for run, _ in sizes[:-1]]])
+
+    def finish(silver: DataFrame, i: int, run: str, load: str) -> None:
+        def add(spark: SparkSession, lake: Lake, load: str, dates: list, silver: DataFrame) -> None:
+            # An attempt at several runs in one load, broken off, leaves rows of all their dates under the first load.
+            viewers.add_counted(spark, lake, load, all_days if i == 1 else dates, silver, new_users.where(F.col("_n") == i))
 
-    def finish(silver: DataFrame, run: str, load: str) -> None:
-        add_to_gold(spark, silver, lake, touched.get(run, []), load)
+        add_to_gold(spark, silver, lake, touched.get(run, []), load, add)
         refresh.save_mark(spark, lake, run, clock)
 
     with ThreadPoolExecutor(max_workers=1) as background:
@@ -323,13 +333,13 @@ def catch_up(spark: SparkSession, bronze: DataFrame, lake: Lake, clock: Clock =
         for i, (run, rows) in enumerate(sizes, start=1):
             days = touched.get(run, [])
             if days:
-                added = cleaning.clean_distinct(cleaning.with_row_key(new_rows.where(F.col("_run") == i)), keep_row_key=True)
+                added = cleaned.where(F.col("_run") == i)
                 silver_rows += lk.write_silver(added.withColumn("_load", F.lit(mark)), lake, mode="append")
             dates.update(days)
             silver = lk.read_stored_silver(spark, lake)
             if finishing:
                 finishing.result()
-            finishing = background.submit(finish, silver, run, mark)
+            finishing = background.submit(finish, silver, i, run, mark)
             mark = run
             steps.append(CatchUpStep(i, run, rows, silver_rows, len(dates)))
         if finishing:

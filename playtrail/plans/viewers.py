@@ -12,6 +12,9 @@ A load is named by the mark it began from, which its Silver rows carry, too.  A
 repeated load has the same name and replaces its own part of both tables, so
 nothing counts twice, wherever the first attempt broke off.
 
+For several loads in a row, the users that each brings first are worked out once
+for all of them, so that neither they nor the stored users travel again per load.
+
 Jobs that rewrite Silver rows drop the state, and the next load builds it anew
 from Silver.  That also merges the parts of many loads into one.
 """
@@ -25,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrail.operators.metrics import PLAY
-from playtrail.session import run_concurrently, stored
+from playtrail.session import new_work_dir, stored
 from playtrail.sources.lake import Lake, read_or_empty, read_stored_silver
 
 USERS_SCHEMA = "metric string, item string, user_id string, _load string"
@@ -43,11 +46,11 @@ def totals_path(lake: Lake) -> str:
     return f"{lake.tables}/state/item_totals"
 
 
-def item_events(silver: DataFrame) -> DataFrame:
+def item_events(silver: DataFrame, *others: str) -> DataFrame:
     """Every event under its device, and every play also under its title."""
     item = lambda metric, name: F.struct(F.lit(metric).alias("metric"), F.col(name).alias("item"))
     items = F.array(item("device", "device"), F.when(F.col("event_type") == PLAY, item("content", "content_id")))
-    return silver.select(F.explode(F.array_compact(items)).alias("i"), "user_id", "watch_time").select("i.*", "user_id", "watch_time")
+    return silver.select(F.explode(F.array_compact(items)).alias("i"), "user_id", "watch_time", *others).select("i.*", "user_id", "watch_time", *others)
 
 
 def record(spark: SparkSession, rows: DataFrame, lake: Lake, load: str) -> None:
@@ -65,12 +68,48 @@ def record(spark: SparkSession, rows: DataFrame, lake: Lake, load: str) -> None:
         F.sum("n").alias("total_events"), F.count_if("first").alias("unique_users"), F.sum("watched").alias("total_watch_time")
     )
 
-    def replace(df: DataFrame, path: str) -> None:
+    replace_load(marked.where("first").select(*KEYS, "_load"), totals, lake)
+
+
+def replace_load(users: DataFrame, totals: DataFrame, lake: Lake) -> None:
+    """Replace a load's part of both tables.  The totals come last: only with them is a load complete."""
+    for df, path in ((users, users_path(lake)), (totals, totals_path(lake))):
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_load").parquet(path)
 
-    # The totals come last: only with them is a load complete.
-    replace(marked.where("first").select(*KEYS, "_load"), users_path(lake))
-    replace(totals, totals_path(lake))
+
+def first_users(spark: SparkSession, lake: Lake, rows: DataFrame, loads: list[str]) -> DataFrame:
+    """The users that each of the coming ``loads`` brings first to a title or device, with ``_n``: its position, from 1.
+
+    ``rows`` are the Silver rows that the loads are about to add, with ``_n``.  Rows that Silver holds of them from
+    an attempt that broke off count, too.  A state that is absent is built first, from all other Silver rows.
+    """
+    silver = read_stored_silver(spark, lake)
+    pending = lambda: F.coalesce(F.col("_load").isin(loads), F.lit(False))
+    if not exists(spark, lake):
+        record(spark, silver.where(~pending()), lake, BEFORE)
+    columns = ["event_type", "device", "content_id", "user_id", "watch_time", "_n"]
+    position = F.array_position(F.array(*map(F.lit, loads)), F.col("_load")).cast("int")
+    every = rows.select(*columns).unionByName(silver.where(pending()).withColumn("_n", position).select(*columns))
+    first = item_events(every, "_n").where("user_id IS NOT NULL").groupBy(*KEYS).agg(F.min("_n").alias("_n"))
+    counted = read_or_empty(spark, users_path(lake), USERS_SCHEMA).where(~pending()).select(*KEYS)
+    # Merged, as a broadcast would take the stored users through the driver.
+    new = first.join(counted.hint("merge"), reduce(and_, [first[k].eqNullSafe(counted[k]) for k in KEYS]), "left_anti")
+    path = new_work_dir(spark, "first-users")
+    new.hint("rebalance", "_n").write.partitionBy("_n").parquet(path)
+    return spark.read.schema(new.schema).parquet(path)
+
+
+def add_counted(spark: SparkSession, lake: Lake, load: str, dates: list, silver: DataFrame, users: DataFrame) -> None:
+    """As ``add_load``, where ``users`` are those that the load brings first."""
+    if not dates:
+        return
+    rows = silver.where(F.col("activity_date").isin(dates) & F.col("_load").eqNullSafe(load))
+    events = item_events(rows).select("metric", "item", F.lit(1).alias("n"), F.lit(0).alias("first"), "watch_time")
+    brought = users.select("metric", "item", F.lit(0).alias("n"), F.lit(1).alias("first"), F.lit(None).cast("double").alias("watch_time"))
+    totals = events.unionByName(brought).groupBy("metric", "item", F.lit(load).alias("_load")).agg(
+        F.sum("n").alias("total_events"), F.sum("first").alias("unique_users"), F.sum("watch_time").alias("total_watch_time")
+    )
+    replace_load(users.select(*KEYS, F.lit(load).alias("_load")), totals, lake)
 
 
 def exists(spark: SparkSession, lake: Lake) -> bool:

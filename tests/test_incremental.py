@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playtrail.operators import cleaning, metrics
 from playtrail.operators import incremental as inc
-from playtrail.plans import incremental, refresh
+from playtrail.plans import incremental, refresh, viewers
 from playtrail.schemas import BRONZE_SCHEMA, GOLD_TABLES
 from playtrail.sources import lake as lk
 from playtrail.sources.lake import Lake
@@ -146,6 +146,25 @@ def test_catch_up_looks_for_repeats_once(spark, monkeypatch):
     assert_lakes_equal(spark, lake, full_build(spark, bronze))
 
 
+def test_catch_up_looks_for_new_users_once(spark, monkeypatch):
+    """Made-up runs that break off in the second, while the third is in Silver already; no run looks its users up among those stored."""
+    lake, bronze = new_lake(spark), bronze_of(spark, [B1, B2, B3, B1 + B2])
+    incremental.incremental_refresh(spark, bronze_of(spark, [B1]), lake)
+    monkeypatch.setattr(viewers, "record", lambda *_: pytest.fail("a run's users were looked up"))
+    whole = viewers.add_counted
+
+    def stop(spark, lake, load, *rest):
+        if load == RUNS[1]:
+            raise RuntimeError("stopped")
+        whole(spark, lake, load, *rest)
+
+    with monkeypatch.context() as m, pytest.raises(RuntimeError, match="stopped"):
+        m.setattr(viewers, "add_counted", stop)
+        incremental.catch_up(spark, bronze, lake)
+    incremental.catch_up(spark, bronze, lake)
+    assert_lakes_equal(spark, lake, full_build(spark, bronze))
+
+
 def test_backfill_replaces_only_range(spark):
     bronze = bronze_of(spark, [B1, B2, B4])
     lake = full_build(spark, bronze_of(spark, [B1]))

@@ -36,6 +36,8 @@ TOTALS_SCHEMA = "metric string, item string, total_events bigint, unique_users b
 KEYS = ("metric", "item", "user_id")
 #: The part that stands for everything loaded before the state was built.
 BEFORE = "before"
+#: So many users of titles and devices may go through the driver.
+FEW_USERS = 100_000
 
 
 def users_path(lake: Lake) -> str:
@@ -56,14 +58,9 @@ def item_events(silver: DataFrame, *others: str) -> DataFrame:
 def record(spark: SparkSession, rows: DataFrame, lake: Lake, load: str) -> None:
     """Store what the Silver rows of one load add, replacing what that load stored before."""
     per_user = item_events(rows).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"), F.sum("watch_time").alias("watched"))
-    # Stored, so that Spark knows its size: the users of a small load go to where the stored ones lie.
     per_user = stored(per_user, "item-users")
     counted = read_or_empty(spark, users_path(lake), USERS_SCHEMA).where(F.col("_load") != load).select(*KEYS)
-    same = lambda a, b: reduce(and_, [a[k].eqNullSafe(b[k]) for k in KEYS])
-    returning = counted.join(per_user, same(counted, per_user), "left_semi").withColumn("returns", F.lit(True))
-    marked = per_user.join(returning, same(per_user, returning), "left").select(
-        *[per_user[k] for k in KEYS], "n", "watched", (F.col("returns").isNull() & per_user["user_id"].isNotNull()).alias("first"), F.lit(load).alias("_load")
-    )
+    marked = mark_first(per_user, counted).withColumn("_load", F.lit(load))
     totals = marked.groupBy("metric", "item", "_load").agg(
         F.sum("n").alias("total_events"), F.count_if("first").alias("unique_users"), F.sum("watched").alias("total_watch_time")
     )
@@ -71,6 +68,21 @@ def record(spark: SparkSession, rows: DataFrame, lake: Lake, load: str) -> None:
     replace_load(marked.where("first").select(*KEYS, "_load"), totals, lake)
 
 
+def mark_first(per_user: DataFrame, counted: DataFrame) -> DataFrame:
+    """The stored ``per_user`` with ``first``: whether the user isn't among those ``counted`` for the item.
+
+    The users of a small load go to where the counted ones lie, which then don't travel.  Those of a large
+    load are merged with them: few bytes on disk can be many in a broadcast, which goes through the driver.
+    """
+    same = lambda a, b: reduce(and_, [a[k].eqNullSafe(b[k]) for k in KEYS])
+    if per_user.count() <= FEW_USERS:
+        returning = counted.join(per_user, same(counted, per_user), "left_semi").withColumn("returns", F.lit(True))
+    else:
+        returning = counted.withColumn("returns", F.lit(True)).hint("merge")
+    first = returning["returns"].isNull() & per_user["user_id"].isNotNull()
+    return per_user.join(returning, same(per_user, returning), "left").select(*[per_user[c] for c in per_user.columns], first.alias("first"))
+
+
 def replace_load(users: DataFrame, totals: DataFrame, lake: Lake) -> None:
     """Replace a load's part of both tables.  The totals come last: only with them is a load complete."""
     for df, path in ((users, users_path(lake)), (totals, totals_path(lake))):

@@ -13,7 +13,7 @@ from playtrail.sources import lake as lk
 from playtrail.sources.feed import write_feed_csv
 from playtrail.sources.lake import Lake
 from playtrail.streaming.cleaning import SEEN_SCHEMA, apply_stream_batch, seen_path
-from tests.helpers import assert_same_rows, duck, duck_rows, spark_rows
+from tests.helpers import assert_same_rows, duck, duck_rows, explain, spark_rows
 from tests.rows import bronze_rows
 
 RUNS = [f"2026-06-0{i}T01:00:00" for i in (2, 3, 4)]
@@ -89,6 +89,19 @@ def test_a_load_reads_only_the_dates_it_touches(spark, tmp_path):
     assert not viewers.exists(spark, lake)
 
 
+def test_users_of_a_large_load_are_not_broadcast(spark, tmp_path, monkeypatch):
+    counted = spark.createDataFrame([("content", None, "u1"), ("device", "tv", "u1")], "metric string, item string, user_id string")
+    users = [("content", None, "u1", 2), ("content", "c1", "u1", 1), ("device", "tv", None, 1), ("device", "tv", "u2", 3)]
+    spark.createDataFrame(users, f"{counted.schema.simpleString()[7:-1]}, n int").write.parquet(f"{tmp_path}/users")
+    load = spark.read.parquet(f"{tmp_path}/users")
+    expected = [(*row, first) for row, first in zip(users, (False, True, False, True))]
+    for few, broadcast in ((len(users), True), (len(users) - 1, False)):
+        monkeypatch.setattr(viewers, "FEW_USERS", few)
+        marked = viewers.mark_first(load, counted)
+        assert ("Broadcast" in explain(marked)) == broadcast
+        assert_same_rows(spark_rows(marked), expected)
+
+
 def test_title_and_device_metrics_match_sql(spark, data_root):
     tables = f"{data_root}/odd"
     got = spark_rows(incremental_jobs.gold_changes(spark, tables))

@@ -70,14 +70,14 @@ class SilverCounts:
 
 
 def observed_cleaning(bronze: DataFrame) -> tuple[DataFrame, Observation]:
-    """Silver rows (with ``_row_key``) from raw rows, counting outcomes on the way.
+    """The distinct raw rows that Silver keeps, parsed, with ``activity_date``; outcomes are counted on the way.
 
     One grouped pass gives the distinct raw rows with their copies; the
     observation on it counts input, distinct, unparseable and negative rows
-    while the cleaned rows stream on to the writer.
+    while the rows that stay stream on to the writer.
     """
     grouped = cleaning.raw_row_counts(bronze.select(*RAW_COLUMNS))
-    grouped = cleaning.with_row_key(cleaning.with_measure(cleaning.with_parsed_time(grouped)))
+    grouped = cleaning.with_measure(cleaning.with_parsed_time(grouped))
     obs = Observation("cleaning")
     ts_missing = F.col(cleaning.PARSED_TS).isNull()
     grouped = grouped.observe(
@@ -87,8 +87,13 @@ def observed_cleaning(bronze: DataFrame) -> tuple[DataFrame, Observation]:
         F.count_if(ts_missing).alias("unparseable_rows"),
         F.count_if(~ts_missing & cleaning.negative_measure()).alias("negative_rows"),
     )
-    silver = cleaning.to_silver_columns(cleaning.drop_negative(cleaning.drop_unparsed(grouped)), keep_row_key=True)
-    return silver, obs
+    kept = cleaning.drop_negative(cleaning.drop_unparsed(grouped)).drop("copies")
+    return kept.withColumn("activity_date", F.to_date(cleaning.PARSED_TS)), obs
+
+
+def keyed_silver(parsed: DataFrame) -> DataFrame:
+    """Silver rows with ``_row_key`` from parsed distinct raw rows."""
+    return cleaning.to_silver_columns(cleaning.with_row_key(parsed), keep_row_key=True)
 
 
 def _silver_counts(obs: Observation) -> SilverCounts:
@@ -114,8 +119,8 @@ def silver_build(spark: SparkSession, bronze: DataFrame, lake: Lake, clock: Cloc
     lake = lk.pinned(spark, lake)
     lk.restore_interrupted(spark, lake)
     viewers.drop(spark, lake)
-    silver, obs = observed_cleaning(bronze)
-    lk.write_silver(silver, lake)
+    parsed, obs = observed_cleaning(bronze)
+    lk.write_silver(parsed, lake, finish=keyed_silver)
     counts = _silver_counts(obs)
     spark.createDataFrame([(iso_text(clock()), *dataclasses.astuple(counts))], SILVER_COUNTS_SCHEMA).write.mode(
         "append"

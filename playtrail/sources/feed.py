@@ -115,14 +115,19 @@ def add_lineage(feed: DataFrame, ingestion_ts: str) -> DataFrame:
     return feed.select(*cols, F.lit(ingestion_ts).alias("_ingestion_ts"), "_source_file")
 
 
-def write_feed_csv(df: DataFrame, path: str) -> None:
-    """Write raw rows as header CSV, keeping white space and NULL as an empty field."""
+def write_feed_csv(df: DataFrame, path: str, compression: str = "none", rows_per_file: int = 0) -> None:
+    """Write raw rows as header CSV, keeping white space and NULL as an empty field.
+
+    One task reads a whole compressed file, so ``rows_per_file`` bounds its rows (0: no bound).
+    """
     (
         df.select(*RAW_COLUMNS)
         .write.mode("overwrite")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("compression", compression)
+        .option("maxRecordsPerFile", rows_per_file)
         .csv(path)
     )
 

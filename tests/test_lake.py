@@ -16,6 +16,7 @@ from playtrail.sources.lake import Lake
 from playtrail.sources.tables import read_table
 from playtrail.sources.warehouse import ParquetWarehouse
 from tests.helpers import assert_same_rows, explain, spark_rows
+from tests.rows import raw_df
 
 def CLOCK():
     return dt.datetime(2026, 6, 2, 2, 12, 18, 8444)
@@ -177,3 +178,26 @@ def test_row_keys_take_little_more_than_their_bytes(spark, tmp_path):
     n = 20_000
     _silver_with_keys(spark, str(tmp_path), spark.range(n).select(F.sha2(F.col("id").cast("string"), 256).alias("_row_key")))
     assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < 48 * n
+
+
+def test_a_feed_is_landed_as_compressed_files_of_bounded_length(spark, tmp_path):
+    from playtrail.sources.feed import write_feed_csv
+
+    feed = raw_df(spark).coalesce(1)
+    write_feed_csv(feed, f"{tmp_path}/landing", "gzip", rows_per_file=4)
+    landed = list(tmp_path.glob("landing/part-*"))
+    assert len(landed) == 3 and all(f.name.endswith(".csv.gz") for f in landed)
+    assert_same_rows(spark_rows(read_feed_csv(spark, f"{tmp_path}/landing").select(*feed.columns)), spark_rows(feed))
+
+
+@pytest.mark.parametrize("layout", [("activity_date",), ("activity_date", "region")])
+def test_full_builds_work_out_row_keys_where_silver_is_written(spark, tmp_path, monkeypatch, layout):
+    """Half of a Silver row's bytes then don't travel, unless rows are dealt by columns that cleaning changes."""
+    dealt = []
+    with_row_key = cleaning.with_row_key
+    monkeypatch.setattr(cleaning, "with_row_key", lambda df: dealt.append("REBALANCE" in explain(df)) or with_row_key(df))
+    lake = Lake(str(tmp_path), layout)
+    assert refresh.silver_build(spark, raw_df(spark), lake).clean_rows == 7
+    assert dealt == [len(layout) == 1]
+    expected = cleaning.clean(raw_df(spark), keep_row_key=True)
+    assert_same_rows(spark_rows(lk.read_silver(spark, lake, with_key=True)), spark_rows(expected))
